@@ -61,12 +61,17 @@ def group_rows(df: DataFrame, key: str, order: str, value: str | None = None, na
 
 
 def pack_batches(df: DataFrame, order: Sequence[str], value: str, batch: str = "batch_id",
-                 name: str = "items") -> DataFrame:
-    """One row per batch: row count and its ``value`` items ordered by ``order`` columns."""
+                 name: str = "items", extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per batch: row count and its ``value`` items ordered by ``order`` columns.
+
+    A packed batch is one row, so it must fit in a task: use it for batches of
+    bounded size. Delivery streams batch members instead of packing them.
+    """
     key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)], F.col(value).alias("v"))
     return df.groupBy(batch).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.transform(F.sort_array(F.collect_list(key)), lambda s: s["v"]).alias(name),
+        *extra,
     )
 
 

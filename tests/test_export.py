@@ -25,3 +25,23 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck(sf001), sql)
+
+
+from ledgerline.plans import source_audits as sa
+
+AUDITS = [
+    (sa.property_type_recode_audit, sa.PROPERTY_TYPE_RECODE_AUDIT_SQL),
+    (sa.match_key_types, sa.MATCH_KEY_TYPES_SQL),
+    (sa.dangling_codes_audit, sa.DANGLING_CODES_AUDIT_SQL),
+    (sa.source_key_validation, sa.SOURCE_KEY_VALIDATION_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", AUDITS, ids=[f.__name__ for f, _ in AUDITS])
+def test_audits_match_sql(spark, sf001, fn, sql):
+    assert_same(fn(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("fn,sql", CASES + AUDITS, ids=[f.__name__ for f, _ in CASES + AUDITS])
+def test_odd_tables_match_sql(spark, odd_dir, fn, sql):
+    assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
