@@ -39,6 +39,10 @@ COMPANY_KEYS_SQL = sql_list(key_set(COMPANY_TYPES))
 PROPERTY_KEYS_SQL = sql_list(key_set(PROPERTY_TYPES))
 
 
+# Control characters the transport rejects, as a DuckDB regular expression literal.
+CTRL_SQL_PATTERN = r"'[\x00-\x08\x0B\x0C\x0E-\x1F]'"
+
+
 def mkey(expr: str) -> str:
     return f"lower(rtrim({expr}, ' '))"
 
