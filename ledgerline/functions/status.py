@@ -12,6 +12,11 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, with no zone shift."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+
+
 def is_ok(status: Column | str) -> Column:
     """A result succeeds when its status is non-empty after trimming white space (null is not)."""
     return F.coalesce(trim_ws(_col(status)) != "", F.lit(False))
@@ -61,7 +66,7 @@ def latest_result_key(run_seq="run_seq", logged_at="logged_at", status="status",
     s, e = _col(status), _col(error)
     return F.struct(
         (-_col(run_seq).cast("long")).alias("neg_run"),
-        (-F.unix_micros(F.to_timestamp(_col(logged_at)))).alias("neg_logged"),
+        (-micros_since_epoch(_col(logged_at))).alias("neg_logged"),
         F.when(s.isNotNull() & (s != ""), 0).otherwise(1).alias("status_rank"),
         s.isNull().alias("status_null"),
         s.alias("status"),
