@@ -353,3 +353,111 @@ def export_status_order(spark: SparkSession, root: str) -> DataFrame:
 EXPORT_STATUS_ORDER_SQL = f"""WITH core AS ({LIVE_PROPERTY_CORE_SQL})
 SELECT (row_number() OVER (ORDER BY {mkey('property_status')} ASC NULLS FIRST, client_id ASC) - 1)::BIGINT AS export_pos,
   client_id, property_status FROM core"""
+
+
+# ---------------------------------------------------------------- the full export (82 labelled columns)
+
+# Export labels in the target's import order, each with its source: a source column of
+# crm_client (pass-through), or one of the computed values below. Two labels repeat
+# ('TV Models', 'Notes'); the second copy is written as 'TV Models.1' and 'Notes.1'.
+EXPORT_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("CRM Client Id", "client_id"), ("Property Name", "client_name"), ("Company or Property?", "=class"),
+    ("Property Status", "=client_status_name"), ("Property Type", "=property_type"),
+    ("Phone Number", "phone"), ("Alternate Phone Number", "phone2"), ("Fax", "fax"),
+    ("Street", "=address1"), ("Street2", "=address2"), ("City", "=city"), ("State", "=state"), ("Zip", "=zip"),
+    ("Country", "=country"), ("Website", "website"), ("Contract Holder", "=contract_holder"),
+    ("Account Manager", "=account_manager"), ("Brand", "=brand"), ("Sub-brand", "=sub_brand"),
+    ("Solution Type", "=btv_type_name"), ("Number of Installed TVs", "number_of_tvs"),
+    ("STB Model", "=type_btv_stb_model_name"), ("Remote Model", "=type_remote_name"), ("TV Models", "btv_tv_models"),
+    ("Hibox Server", "=hibox_server"), ("PMS Type", "=pms_type"), ("Number of TV Channels", "btv_number_of_channels"),
+    ("TV Channel Provider", "btv_ftg_provider"), ("TV Channel Encryption Type", "encryption_type_used"),
+    ("System Notes", "btv_property_notes"), ("Brand Property Code", "=brand_property_code"),
+    ("Previous Names", "previous_names"), ("Total Number of Rooms", "number_of_rooms"),
+    ("TV Brand", "guestcast_tv_brands"), ("TV Models", "guestcast_tv_models"), ("Remote Type", "guestcast_remote_model"),
+    ("Installed By", "installed_by_subcontractor"), ("Notes", "guestcast_additional_notes"),
+    ("Set-top Box Type", "guestcast_type_of_set_top_box"), ("Chromecast HDMI Port", "guestcast_tv_hdmi_port"),
+    ("Chromecast SSID", "guestcast_ssid"), ("Chromecast SSID Passphrase", "guestcast_wifi_password"),
+    ("Google Home Username", "guestcast_google_account"), ("Google Home Password", "guestcast_google_account_password"),
+    ("Google Home Recovery Phone / Email", "guestcast_google_account_recovery_phone_email"),
+    ("Casting Receiver App ID", "guestcast_casting_app_id"), ("Casting Recieving App Name", "guestcast_casting_app_name"),
+    ("Chromecast Country Code", "guestcast_country_code"), ("Client Registration QR URL", "guestcast_casting_url_ip"),
+    ("Type", "=tent_type_name"), ("Custom Design", "tent_is_custom_design"),
+    ("Custom Design Replacement Cost", "replacement_tent_card_cost"),
+    ("Custom Design Details", "replacement_tent_card_notes"), ("Toll Free Number", "=toll_free_number"),
+    ("Time Zone", "time_zone"), ("CAS Property ID", "external_id_cas"), ("Nagios API User", "nagios_user_name"),
+    ("Nagios API Key", "nagios_auth_token"), ("Has Credit Card Transactions", "has_cc_transactions"),
+    ("Has PMS Transacations", "has_pms_transactions"), ("Using ViperNet Merchant Account", "viper_net"),
+    ("Fusion Merchant Account ID", "fusion_account_id"), ("Network Infrastructure Type", "=type_wifi_system_name"),
+    ("In-room Wired Ports", "has_wired_internet"), ("Nagios Property Name", "monitoring_name"),
+    ("System Summary", "tech_system_summary"), ("Device Locations", "tech_device_locations"),
+    ("Troubleshooting Notes", "troubleshooting_notes"), ("WAN IP Information", "tech_ip_info"),
+    ("ISP Information", "tech_isp_info"), ("Curcuit Size", "circuit_size"), ("Convention Details", "convention_details"),
+    ("Conference Tool URL", "conference_tool_url"), ("Conference Portal URL", "convention_portal_url"),
+    ("Notes", "convention_notes"), ("Authentication Notes", "auth_property_notes"),
+    ("Captive Portal URl", "portal_page_url"), ("Landing Page URL", "landing_page"),
+    ("PMS Integration", "has_pms_integration"), ("Chatter -- Created Date", "created_date"),
+    ("Chatter -- Last Updated Date", "last_updated_date"), ("Chatter -- Last Updated By", "last_updated_by_id"),
+)
+
+
+def export_labels() -> list[str]:
+    from ledgerline.sources.feeds import unique_headers
+
+    return unique_headers([label for label, _ in EXPORT_COLUMNS])
+
+
+def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: DataFrame, persons: DataFrame) -> DataFrame:
+    """The full export: live properties, 82 labelled columns, with ``export_pos`` (status order, nulls first).
+
+    Pass-through columns the client table does not carry are exported as null.
+    """
+    rows = lookup_labels(live_properties(clients, type_code), type_code,
+                         [lk for lk in CLIENT_LOOKUPS if lk[0] != "type_property_id"])
+    rows = with_address(rows, addresses)
+    rows = with_account_manager(rows, persons)
+    computed = {
+        "class": F.col("class"),
+        "client_status_name": F.col("client_status_name"),
+        "property_type": recode(F.col("type_property_name"), PROPERTY_TYPE_RECODES),
+        "country": canonical_country_col(F.col("country"), COUNTRY_ALIASES),
+        "contract_holder": contract_holder(),
+        "toll_free_number": toll_free_number(),
+        "brand": F.coalesce("type_hotel_brand_name", F.lit("")),
+        "sub_brand": F.coalesce("type_hotel_sub_brand_name", F.lit("")),
+        "hibox_server": F.coalesce("type_btv_hibox_server_name", F.lit("")),
+        "pms_type": F.coalesce("type_btv_pms_name", F.lit("")),
+        "brand_property_code": F.coalesce("custom_id", "import_id"),
+    }
+    present = set(rows.columns)
+    out = []
+    for (label, source), name in zip(EXPORT_COLUMNS, export_labels()):
+        if source.startswith("="):
+            key = source[1:]
+            expr = computed.get(key, F.col(key) if key in present else F.lit(None).cast("string"))
+        else:
+            expr = F.col(source) if source in present else F.lit(None).cast("string")
+        out.append(expr.alias(name))
+    flat = rows.select(*out, F.col("client_status_name").alias("__status"))
+    return with_positions(flat, [match_key("__status").asc_nulls_first(), F.col("`CRM Client Id`").asc()],
+                          "export_pos").drop("__status")
+
+
+def property_export(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
+    """The full live-property export, ordered by status with its position, keys validated first."""
+    if validate:
+        from ledgerline.plans.source_audits import validate_source_keys
+
+        validate_source_keys(spark, root)
+    out = property_export_frame(table(spark, root, "crm_client"), table(spark, root, "type_code"),
+                                table(spark, root, "crm_address"), table(spark, root, "crm_person"))
+    return out.select("export_pos", *[F.col(f"`{c}`") for c in out.columns if c != "export_pos"])
+
+
+def write_property_export(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the export as a headed CSV folder at ``path`` (a new path) for the properties load; return it read back."""
+    from ledgerline.sources.feeds import read_written_feed, write_feed
+
+    out = property_export(spark, root).orderBy("export_pos")
+    text = out.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in out.columns])
+    write_feed(text, path)
+    return read_written_feed(spark, path, text.columns)

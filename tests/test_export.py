@@ -45,3 +45,26 @@ def test_audits_match_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES + AUDITS, ids=[f.__name__ for f, _ in CASES + AUDITS])
 def test_odd_tables_match_sql(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_property_export_shape_and_core_agree(spark, sf001):
+    full = ex.property_export(spark, sf001)
+    assert len(full.columns) == 83
+    assert "TV Models.1" in full.columns and "Notes.1" in full.columns
+    core = {r.client_id: r for r in ex.live_property_core(spark, sf001).collect()}
+    order = {r.client_id: r.export_pos for r in ex.export_status_order(spark, sf001).collect()}
+    rows = full.collect()
+    assert len(rows) == len(core)
+    for r in rows:
+        d = r.asDict()
+        c = core[d["CRM Client Id"]]
+        assert d["export_pos"] == order[c.client_id]
+        assert d["Property Type"] == c.property_type and d["Country"] == c.country
+        assert d["Contract Holder"] == c.contract_holder and d["Account Manager"] == c.account_manager
+        assert d["Brand Property Code"] == c.brand_property_code and d["Company or Property?"] == "Property"
+
+
+def test_property_export_written_as_csv(spark, sf001, scratch):
+    back = ex.write_property_export(spark, sf001, f"{scratch}/export")
+    assert back.count() == ex.live_property_core(spark, sf001).count()
+    assert back.columns[0] == "export_pos" and "Notes.1" in back.columns
