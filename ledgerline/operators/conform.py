@@ -44,22 +44,51 @@ def lookup_table(type_code: DataFrame, lookup: str, code: str = "type_id") -> Da
             .groupBy(F.col(code).alias("__code")).agg(F.min("type_name").alias("__label")))
 
 
+def sql_string(value: str | None) -> str:
+    """A Spark SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Largest code table resolved through literal maps inside the plan (no join at all).
+MAX_LITERAL_CODES = 5_000
+
+
 def lookup_labels(df: DataFrame, type_code: DataFrame,
                   lookups: Sequence[tuple[str, str, str]] = CLIENT_LOOKUPS) -> DataFrame:
-    """Resolve code columns to labels with left joins; null or unmatched codes give null.
+    """Resolve code columns to labels; null or unmatched codes give null.
 
-    The code table is checked once to be small; then every lookup side is
-    broadcast, so the client table is scanned once and never shuffled for the
-    lookups. Above the bound the joins fall back to shuffles.
+    The needed lookup rows are read with a bound: up to ``MAX_LITERAL_CODES``
+    rows become literal maps evaluated inside whole-stage codegen (no join, no
+    shuffle, no broadcast exchange). Above that, each lookup is broadcast when
+    the code table is proven small, else joined by shuffle.
     """
+    wanted = sorted({lk for _, lk, _ in lookups})
+    dims = (type_code.where(F.col("lookup").isin(wanted)).where(F.col("type_id").isNotNull())
+            .groupBy("lookup", "type_id").agg(F.min("type_name").alias("type_name")))
+    rows = dims.limit(MAX_LITERAL_CODES + 1).collect()
+    if len(rows) <= MAX_LITERAL_CODES:
+        by_lookup: dict[str, list[str]] = {lk: [] for lk in wanted}
+        for r in rows:
+            by_lookup[r["lookup"]].append(f"{int(r['type_id'])}L, {sql_string(r['type_name'])}")
+        labels = {}
+        for code_col, lookup, label_col in lookups:
+            pairs = by_lookup[lookup]
+            if pairs:
+                mapping = F.expr(f"map({', '.join(pairs)})")
+                labels[label_col] = F.try_element_at(mapping, F.col(code_col).cast("long"))
+            else:
+                labels[label_col] = F.lit(None).cast("string")
+        return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in labels],
+                         *[v.alias(k) for k, v in labels.items()])
     out = df
     small = is_small(type_code)
-    for code_col, lookup, label_col in lookups:
-        dim = lookup_table(type_code, lookup)
+    for i, (code_col, lookup, label_col) in enumerate(lookups):
+        dim = lookup_table(type_code, lookup).select(F.col("__code").alias(f"__code{i}"), F.col("__label").alias(label_col))
         dim = F.broadcast(dim) if small else dim
-        out = (out.join(dim, out[code_col] == dim["__code"], "left")
-               .withColumn(label_col, F.col("__label")).drop("__code", "__label"))
-    return out
+        out = out.join(dim, out[code_col] == dim[f"__code{i}"], "left")
+    return out.drop(*[f"__code{i}" for i in range(len(lookups))])
 
 
 def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: Sequence[tuple[str, str]]) -> DataFrame:
@@ -69,9 +98,9 @@ def enrich(df: DataFrame, other: DataFrame, left_on: str, right_on: str, cols: S
     """
     right = other.select(F.col(right_on).alias("__rkey"), *[F.col(s).alias(f"__r_{o}") for s, o in cols])
     joined = df.join(right, df[left_on] == right["__rkey"], "left")
-    for _, o in cols:
-        joined = joined.withColumn(o, F.col(f"__r_{o}")).drop(f"__r_{o}")
-    return joined.drop("__rkey")
+    added = {o for _, o in cols}
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns if c not in added],
+                         *[F.col(f"__r_{o}").alias(o) for _, o in cols])
 
 
 def where_flags_unset(df: DataFrame, flags: Iterable[str]) -> DataFrame:

@@ -67,7 +67,7 @@ def live(clients: DataFrame, type_code: DataFrame, excluded=EXCLUDED_CLIENT_IDS)
 def live_properties(clients: DataFrame, type_code: DataFrame, excluded=EXCLUDED_CLIENT_IDS,
                     overrides=PROPERTY_OVERRIDE_IDS) -> DataFrame:
     """Live clients classed Property (classification and filters share one lookup join)."""
-    typed = with_type_name(clients, type_code)
+    typed = clients if "type_property_name" in clients.columns else with_type_name(clients, type_code)
     return classified(live(typed, type_code, excluded), type_code, overrides).where(F.col("class") == "Property")
 
 
@@ -141,8 +141,9 @@ def class_by_status_counts(spark: SparkSession, root: str) -> DataFrame:
         "client_id", "number_of_rooms", "type_property_id", "is_parent_company", "is_deleted", "is_prospect",
         "is_admin_company", "client_status_id")
     type_code = table(spark, root, "type_code")
-    rows = classified(live(with_type_name(clients, type_code), type_code), type_code)
-    rows = lookup_labels(rows, type_code, [("client_status_id", "client_status", "__status")])
+    rows = lookup_labels(clients, type_code, [("type_property_id", "property", "type_property_name"),
+                                              ("client_status_id", "client_status", "__status")])
+    rows = classified(live(rows, type_code), type_code)
     return rows.groupBy("class", match_key("__status").alias("status")).agg(F.count(F.lit(1)).alias("n_clients"))
 
 
@@ -284,12 +285,13 @@ CORE_COLUMNS = ("client_id", "property_name", "property_status", "property_type"
 
 def property_core_frame(clients: DataFrame, type_code: DataFrame, addresses: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per live property with the core export columns."""
-    rows = live_properties(clients, type_code)
-    rows = lookup_labels(rows, type_code, [
+    rows = lookup_labels(clients, type_code, [
+        ("type_property_id", "property", "type_property_name"),
         ("client_status_id", "client_status", "__status"),
         ("type_hotel_brand_id", "hotel_brand", "__brand"),
         ("type_hotel_sub_brand_id", "hotel_sub_brand", "__sub_brand"),
     ])
+    rows = live_properties(rows, type_code)
     rows = with_address(rows, addresses.select("address_id", "country"), ["country"], prefix="__addr_")
     rows = with_account_manager(rows, persons)
     return rows.select(
@@ -411,8 +413,7 @@ def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: D
 
     Pass-through columns the client table does not carry are exported as null.
     """
-    rows = lookup_labels(live_properties(clients, type_code), type_code,
-                         [lk for lk in CLIENT_LOOKUPS if lk[0] != "type_property_id"])
+    rows = live_properties(lookup_labels(clients, type_code, CLIENT_LOOKUPS), type_code)
     rows = with_address(rows, addresses)
     rows = with_account_manager(rows, persons)
     computed = {

@@ -281,7 +281,7 @@ def load_lead_history(spark: SparkSession, root: str, send: Send, out_path: str
     return out.select("line_no", "batch_id", "attempts", "import_status")
 
 
-def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm_proposal_id") -> DataFrame:
+def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm_proposal_id", **overrides) -> DataFrame:
     """Quote lines grouped by proposal: 100 whole proposals per call, seven calls in flight, three attempts."""
     spec = FEEDS["order_lines"]
     feed = table(spark, root, "proposal_line")
@@ -291,17 +291,17 @@ def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm
     rows = rank_by(feed.withColumn("__key", proposal_key(key)))
     rows = batch_by_group(rows, "__key", spec.batch_size)
     rows = records(rows, cols, spec.cell)
-    ledger = send_rows(rows, send, spec, keep=("group_seq",), order=("group_seq", "line_no"))
+    ledger = send_rows(rows, send, spec, keep=("group_seq",), order=("group_seq", "line_no"), **overrides)
     return ledger.select("line_no", "group_seq", "batch_id", "record", "attempts", "status", "error")
 
 
-def load_properties(spark: SparkSession, root: str, send: Send) -> DataFrame:
+def load_properties(spark: SparkSession, root: str, send: Send, **overrides) -> DataFrame:
     """Live properties from the export, from position 2000 in batches of 100, five calls in flight, with retry."""
     spec = FEEDS["properties"]
     core = export_order(live_property_core(spark, root))
     cols = [c for c in core.columns if c != "export_pos"]
     rows = records(batch_by_rows(core, spec.batch_size, spec.start, pos="export_pos"), cols, spec.cell)
-    ledger = send_rows(rows, send, spec, keys=("client_id",), keep=("export_pos",), order=("export_pos",))
+    ledger = send_rows(rows, send, spec, keys=("client_id",), keep=("export_pos",), order=("export_pos",), **overrides)
     return ledger.select("client_id", "export_pos", "batch_id", "record", "attempts", "status", "error")
 
 
