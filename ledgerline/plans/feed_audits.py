@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import (
@@ -21,6 +21,7 @@ from ledgerline.functions.text import (
     parse_mixed_date,
     trim_ws,
 )
+from ledgerline.operators.prefix import max_before
 from ledgerline.plans.common import CTRL_SQL_PATTERN, TOKENS_SQL, WS_SQL, table, trim_ws_sql
 from ledgerline.plans.feeds import (
     LEAD_CLIENT_COLUMNS,
@@ -221,11 +222,15 @@ FROM l LEFT JOIN p ON l.k = p.k LEFT JOIN s ON l.k = s.k LEFT JOIN n ON l.k = n.
 
 
 def lead_note_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Per lead: notes, undated notes, first and last date, and notes dated earlier than an earlier-filed note."""
+    """Per lead: notes, undated notes, first and last date, and notes dated earlier than an earlier-filed note.
+
+    The "earlier-filed" maximum is a prefix maximum that splits a hot lead
+    across tasks (see ``max_before``) instead of a window over each lead.
+    """
     df = table(spark, root, "lead_note").select(
         "line_no", id_key("crm_lead_id").alias("crm_lead_id"), parse_mixed_date("note_date").alias("note_day"))
-    before = Window.partitionBy("crm_lead_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    marked = df.withColumn("__late", F.coalesce(F.col("note_day") < F.max("note_day").over(before), F.lit(False)))
+    marked = max_before(df, "crm_lead_id", "line_no", "note_day", "__prev_max").withColumn(
+        "__late", F.coalesce(F.col("note_day") < F.col("__prev_max"), F.lit(False)))
     return marked.groupBy("crm_lead_id").agg(
         F.count(F.lit(1)).alias("n_notes"), F.count(F.when(F.col("note_day").isNull(), 1)).alias("n_undated"),
         F.min("note_day").alias("first_day"), F.max("note_day").alias("last_day"),

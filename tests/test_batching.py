@@ -50,3 +50,17 @@ def test_group_key_must_exist(spark):
         assert "absent" in str(exc)
     else:
         raise AssertionError("missing key column must fail")
+
+
+def test_max_before_splits_hot_keys(spark):
+    from ledgerline.operators.prefix import max_before
+
+    # One hot key with most rows, spread over many partitions, and a few small keys.
+    rows = [("hot", i, (i * 37) % 101) for i in range(3000)] + [("k", i, i % 5) for i in range(7)] + [("z", 0, None)]
+    df = spark.createDataFrame(rows, "key string, line_no long, v long").repartition(9)
+    got = {(r.key, r.line_no): r.max_before for r in max_before(df, "key", "line_no", "v").collect()}
+    best = {}
+    for key, line, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert got[(key, line)] == best.get(key), (key, line)
+        if v is not None:
+            best[key] = v if best.get(key) is None else max(best[key], v)
