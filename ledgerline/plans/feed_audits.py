@@ -97,16 +97,16 @@ def control_char_audit_sql(columns_by_table) -> str:
 
 
 def feed_profile_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values (HyperLogLog, ``rsd`` relative error) and exact nulls per order-line column."""
+    """Estimated distinct values (HyperLogLog, ``rsd`` relative error) and exact nulls per order-line column.
+
+    Cells are unpivoted to (column, text) so one sketch per column is kept in
+    a grouped aggregate, combined map-side; values compare as their text.
+    """
     df = table(spark, root, "proposal_line")
-    aggs = []
-    for c in df.columns:
-        aggs.append(F.approx_count_distinct(c, rsd).cast("double").alias(f"d__{c}"))
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n__{c}"))
-    one = df.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d__{c}").alias("approx_distinct"),
-                                        F.col(f"n__{c}").cast("long").alias("n_null")) for c in df.columns]))
-    return one.select(rows.alias("r")).select("r.*")
+    cells = unpivot(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), df.columns)
+    return cells.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"))
 
 
 FEED_PROFILE_APPROX_SQL = "\nUNION ALL\n".join(
