@@ -32,6 +32,8 @@ def keys_first_seen(df: DataFrame, key: str, pos: str = "row_pos", name: str = "
     of rows costs one partial row per task before the shuffle.
     """
     groups = df.groupBy(key).agg(F.min(pos).alias("first_row_pos"), F.count(F.lit(1)).alias("n_lines"))
+    # One row per key: pinning it once with a checkpoint is cheaper than recomputing the
+    # aggregate for the positions, the batch ids and the join back.
     return with_positions(groups, [F.col("first_row_pos").asc()], name)
 
 
@@ -39,9 +41,10 @@ def batch_by_group(df: DataFrame, key: str, groups_per_batch: int, pos: str = "r
                    seq: str = "group_seq", name: str = "batch_id") -> DataFrame:
     """Put ``groups_per_batch`` whole groups in each batch, in order of first appearance.
 
-    No group is split, so batch row counts vary. Rows are matched to their group
-    with a null-safe key join; a hot key's rows are spread by adaptive skew-join
-    splitting rather than landing in one task.
+    No group is split, so batch row counts vary. ``pos`` only has to order rows
+    like file order (``line_no`` itself will do). Rows are matched to their
+    group with a null-safe key join; a hot key's rows are spread by adaptive
+    skew-join splitting rather than landing in one task.
     """
     if key not in df.columns:
         raise ValueError(f"group key column {key!r} is absent; columns are {df.columns}")

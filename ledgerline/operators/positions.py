@@ -48,6 +48,35 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str], name: str =
     )
 
 
-def rank_by(df: DataFrame, col: str = "line_no", name: str = "row_pos") -> DataFrame:
-    """Position of each row in ascending order of a unique column (file order for feeds)."""
-    return with_positions(df, [F.col(col).asc()], name)
+def rank_by(df: DataFrame, col: str = "line_no", name: str = "row_pos", buckets: int | None = None) -> DataFrame:
+    """Position of each row in ascending order of a unique column (file order for feeds).
+
+    For an integral column no checkpoint is needed: approximate quantiles of
+    the column (one pass over that column alone) cut it into ``buckets``
+    ranges of similar size; each row's bucket comes from a binary search in
+    the JVM, the per-bucket row counts (one small row per bucket) give each
+    bucket's offset, and ``row_number`` runs inside each bucket. The bounds
+    are literals in the plan, so any recomputation gives the same positions.
+    Other column types fall back to ``with_positions``.
+    """
+    field = df.schema[col].dataType.typeName()
+    if field not in ("long", "integer", "short", "byte"):
+        return with_positions(df, [F.col(col).asc()], name)
+    from pyspark.ml.feature import Bucketizer
+
+    spark = df.sparkSession
+    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * n)))) if n > 1 else []
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    cols = list(df.columns)
+    keyed = df.withColumn("__pos_key", F.col(col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="__pos_key", outputCol="__pos_bucket",
+                          handleInvalid="keep").transform(keyed)
+    sizes = bucketed.groupBy("__pos_bucket").agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy("__pos_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pos_bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__pos_bucket").orderBy(F.col(col).asc())
+    ranked = bucketed.withColumn("__local", F.row_number().over(inside) - 1)
+    return ranked.join(F.broadcast(offsets), "__pos_bucket").select(
+        *[F.col(f"`{c}`") for c in cols], (F.col("__offset") + F.col("__local")).cast("long").alias(name))

@@ -288,8 +288,7 @@ def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm
     if key not in feed.columns:
         raise ValueError(f"group key column {key!r} is absent from the order-line feed; columns are {feed.columns}")
     cols = [c for c in feed.columns if c != "line_no"]
-    rows = rank_by(feed.withColumn("__key", proposal_key(key)))
-    rows = batch_by_group(rows, "__key", spec.batch_size)
+    rows = batch_by_group(feed.withColumn("__key", proposal_key(key)), "__key", spec.batch_size, pos="line_no")
     rows = records(rows, cols, spec.cell)
     ledger = send_rows(rows, send, spec, keep=("group_seq",), order=("group_seq", "line_no"), **overrides)
     return ledger.select("line_no", "group_seq", "batch_id", "record", "attempts", "status", "error")
