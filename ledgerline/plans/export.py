@@ -28,6 +28,7 @@ from ledgerline.operators.conform import (
     not_individual,
 )
 from ledgerline.operators.positions import with_positions
+from ledgerline.session import new_output_path
 from ledgerline.plans.common import (
     COMPANY_KEYS_SQL,
     EXCLUDED_SQL,
@@ -316,13 +317,20 @@ CORE_SOURCE_COLUMNS = ("client_id", "client_name", "legal_name", "custom_id", "i
                        "is_admin_company", "tent_toll_free_number", "call_center_phone_number")
 
 
-def live_property_core(spark: SparkSession, root: str) -> DataFrame:
-    """Core of the property export: one row per live property with its cleaned columns."""
+def property_core(spark: SparkSession, root: str) -> DataFrame:
+    """Core of the property export as a lazy plan over the four source tables."""
     return property_core_frame(
         table(spark, root, "crm_client").select(*CORE_SOURCE_COLUMNS), table(spark, root, "type_code"),
         table(spark, root, "crm_address"), table(spark, root, "crm_person"))
 
 
+def live_property_core(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Core of the property export, written as a table (new path) for the properties load and read back."""
+    target = path or new_output_path(spark, "property_core")
+    property_core(spark, root).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 LIVE_PROPERTY_CORE_SQL = f"""WITH {CLIENT_TYPED_SQL},
 st AS (SELECT type_id, min(type_name) AS type_name FROM type_code WHERE lookup = 'client_status' GROUP BY type_id),
 hb AS (SELECT type_id, min(type_name) AS type_name FROM type_code WHERE lookup = 'hotel_brand' GROUP BY type_id),
@@ -348,7 +356,7 @@ def export_order(core: DataFrame, name: str = "export_pos") -> DataFrame:
 
 def export_status_order(spark: SparkSession, root: str) -> DataFrame:
     """The property export's order: position, client and status, null statuses first."""
-    core = live_property_core(spark, root).select("client_id", "property_status")
+    core = property_core(spark, root).select("client_id", "property_status")
     return export_order(core).select("export_pos", "client_id", "property_status")
 
 

@@ -267,20 +267,26 @@ FROM lead_note n LEFT JOIN cur USING (line_no)"""
 
 
 def lead_state_updates(leads: DataFrame, results: DataFrame) -> DataFrame:
-    """One run's (or many runs') contribution to the migrated-lead state, keyed by lead id."""
+    """Each run's contribution to the migrated-lead state: one row per (lead id, run_seq).
+
+    Results are matched to leads through the lead client rows' line numbers.
+    """
     keyed = leads.select("line_no", id_key("crm_client_id").alias("crm_client_id")).where(F.col("crm_client_id") != "")
     res = results.where(F.col("feed") == "lead_client").select("line_no", "run_seq", is_ok("status").alias("__ok"))
-    per_line = res.groupBy("line_no").agg(
+    per_run = res.groupBy("line_no", "run_seq").agg(F.max("__ok").alias("__ok"))
+    return keyed.join(per_run, "line_no").groupBy("crm_client_id", "run_seq").agg(
         F.min(F.when(F.col("__ok"), F.col("run_seq"))).alias("first_ok_run"), F.max("run_seq").alias("last_run"),
-        F.max("__ok").alias("ok"))
-    return keyed.join(per_line, "line_no", "left").groupBy("crm_client_id").agg(
-        F.min("first_ok_run").alias("first_ok_run"), F.max("last_run").alias("last_run"),
-        F.max("ok").alias("ok"))
+        F.max("__ok").alias("ok")).drop("run_seq")
 
 
 def merge_lead_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Fold updates into the state; order-independent and idempotent (min, max and or only)."""
-    both = updates if state is None else state.select(*updates.columns).unionByName(updates)
+    """Merge run contributions into the state keyed by lead id.
+
+    Only min, max and logical or are used, so merging runs in any order, or the
+    same run twice, gives the same state.
+    """
+    cols = ["crm_client_id", "first_ok_run", "last_run", "ok"]
+    both = updates.select(*cols) if state is None else state.select(*cols).unionByName(updates.select(*cols))
     return both.groupBy("crm_client_id").agg(
         F.min("first_ok_run").alias("first_ok_run"), F.max("last_run").alias("last_run"),
         F.max("ok").alias("ok"))
@@ -290,6 +296,7 @@ def migrated_lead_state(spark: SparkSession, root: str, path: str | None = None)
     """State table of migrated leads keyed by lead id, merging every run of the lead client feed."""
     leads = table(spark, root, "lead_client")
     results = ledger(spark, root)
+    # Every run's contribution merged into one state; equal to merging the runs one by one.
     state = merge_lead_state(None, lead_state_updates(leads, results))
     n_rows = leads.select(id_key("crm_client_id").alias("crm_client_id")).where(F.col("crm_client_id") != "").groupBy(
         "crm_client_id").agg(F.count(F.lit(1)).alias("n_rows"))

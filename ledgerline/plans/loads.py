@@ -33,7 +33,7 @@ from ledgerline.operators.conform import is_individual
 from ledgerline.operators.delivery import DeliveryFailed, Send, append_run, deliver, next_run_seq, to_stored_ledger
 from ledgerline.operators.positions import rank_by, with_positions
 from ledgerline.plans.common import table
-from ledgerline.plans.export import classified, export_order, live, live_property_core, with_type_name
+from ledgerline.plans.export import classified, export_order, live, property_core, with_type_name
 from ledgerline.plans.feeds import proposal_key, send_order
 from ledgerline.plans.ledger import attach_status, pending
 from ledgerline.session import new_output_path
@@ -297,7 +297,7 @@ def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm
 def load_properties(spark: SparkSession, root: str, send: Send, **overrides) -> DataFrame:
     """Live properties from the export, from position 2000 in batches of 100, five calls in flight, with retry."""
     spec = FEEDS["properties"]
-    core = export_order(live_property_core(spark, root))
+    core = export_order(property_core(spark, root))
     cols = [c for c in core.columns if c != "export_pos"]
     rows = records(batch_by_rows(core, spec.batch_size, spec.start, pos="export_pos"), cols, spec.cell)
     ledger = send_rows(rows, send, spec, keys=("client_id",), keep=("export_pos",), order=("export_pos",), **overrides)

@@ -28,3 +28,25 @@ def test_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_odd_matches_sql(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_lead_state_merges_in_any_order_and_idempotently(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans.common import table
+
+    leads = table(spark, sf001, "lead_client")
+    results = table(spark, sf001, "load_result")
+    runs = sorted(r[0] for r in results.where("feed = 'lead_client'").select("run_seq").distinct().collect())
+    assert len(runs) >= 2
+    all_at_once = lg.merge_lead_state(None, lg.lead_state_updates(leads, results))
+
+    def fold(order):
+        state = None
+        for run in order:
+            state = lg.merge_lead_state(state, lg.lead_state_updates(leads, results.where(F.col("run_seq") == run)))
+        return sorted(tuple(r) for r in state.collect())
+
+    want = sorted(tuple(r) for r in all_at_once.collect())
+    assert fold(runs) == want
+    assert fold(list(reversed(runs)) + runs[:1]) == want
