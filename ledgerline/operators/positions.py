@@ -80,3 +80,22 @@ def rank_by(df: DataFrame, col: str = "line_no", name: str = "row_pos", buckets:
     ranked = bucketed.withColumn("__local", F.row_number().over(inside) - 1)
     return ranked.join(F.broadcast(offsets), "__pos_bucket").select(
         *[F.col(f"`{c}`") for c in cols], (F.col("__offset") + F.col("__local")).cast("long").alias(name))
+
+
+def with_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Number the rows of a file scan 0, 1, ... in file order: by file path, split start, then place in split.
+
+    Call it directly on ``spark.read...`` output, before any filter, so that the
+    numbers describe the files. Inside one split ``monotonically_increasing_id``
+    follows the file; the splits themselves are ordered by path and offset, so
+    the result does not depend on how files were packed into tasks.
+    """
+    cols = list(df.columns)
+    tagged = df.select(
+        *[F.col(f"`{c}`") for c in cols],
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__in_split"),
+    )
+    out = with_positions(tagged, [F.col("__file"), F.col("__block"), F.col("__in_split")], name)
+    return out.select(F.col(name), *[F.col(f"`{c}`") for c in cols])
