@@ -359,3 +359,58 @@ def union_ledgers(spark: SparkSession, root: str, send: Send) -> DataFrame:
     run_seq = next_run_seq(stored, "sale_order")
     new = to_stored_ledger(sale_order_ledger(spark, root, send), "sale_order", run_seq)
     return stored.unionByName(new)
+
+
+# ---------------------------------------------------------------- sizing loads before they run
+
+
+def _plan_row(loader: str, spec: FeedSpec, counts: DataFrame, n_rows: Column, max_rows: Column | None = None,
+              n_batches: Column | None = None) -> DataFrame:
+    """One plan row from a one-row aggregate of counts and the loader's settings."""
+    to_send = F.greatest(n_rows - F.lit(spec.start), F.lit(0))
+    if spec.batch_size > 0:
+        batches = n_batches if n_batches is not None else F.ceil(to_send / F.lit(spec.batch_size))
+        largest = max_rows if max_rows is not None else F.least(to_send, F.lit(spec.batch_size))
+    else:
+        batches = F.when(to_send > 0, 1).otherwise(0)
+        largest = to_send
+    return counts.select(
+        F.lit(loader).alias("loader"), F.lit(spec.feed).alias("feed"), n_rows.cast("long").alias("n_rows"),
+        to_send.cast("long").alias("n_to_send"), batches.cast("long").alias("n_batches"),
+        largest.cast("long").alias("max_batch_rows"), F.lit(spec.max_parallel).alias("max_parallel"),
+        F.lit(spec.max_attempts).alias("max_attempts"),
+        F.ceil(batches / F.lit(spec.max_parallel)).cast("long").alias("call_waves"))
+
+
+def load_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every loader sized before it runs: rows, rows to send, batches, largest batch, calls in flight, call waves.
+
+    Each part is a one-row, map-side combined aggregate; order lines are sized
+    from the per-proposal counts in first-seen order (whole proposals per batch).
+    """
+    from functools import reduce
+
+    from ledgerline.operators.batching import keys_first_seen
+
+    parts = []
+    for loader in ("lead_clients", "lead_persons", "lead_services", "lead_history", "opportunities", "sale_orders",
+                   "addresses", "lead_clients_whole_file"):
+        spec = FEEDS[loader]
+        counts = table(spark, root, spec.feed).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(_plan_row(loader, spec, counts, F.col("n")))
+    parts.append(_plan_row("companies", FEEDS["companies"], companies(spark, root).agg(F.count(F.lit(1)).alias("n")),
+                           F.col("n")))
+    clients = with_type_name(table(spark, root, "crm_client").select("type_property_id"), table(spark, root, "type_code"))
+    individuals = clients.agg(F.count(F.when(is_individual(F.col("type_property_name")), 1)).alias("n"))
+    parts.append(_plan_row("individuals", FEEDS["individuals"], individuals, F.col("n")))
+    parts.append(_plan_row("properties", FEEDS["properties"], property_core(spark, root).agg(F.count(F.lit(1)).alias("n")),
+                           F.col("n")))
+    spec = FEEDS["order_lines"]
+    lines = table(spark, root, spec.feed).select("line_no", proposal_key("crm_proposal_id").alias("__key"))
+    groups = keys_first_seen(lines, "__key", "line_no").withColumn(
+        "__batch", F.floor(F.col("group_seq") / spec.batch_size))
+    per_batch = groups.groupBy("__batch").agg(F.sum("n_lines").alias("rows"))
+    sized = per_batch.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("b"), F.max("rows").alias("m"))
+    parts.append(_plan_row("order_lines", replace(spec, start=0), sized, F.coalesce(F.col("n"), F.lit(0)),
+                           F.coalesce(F.col("m"), F.lit(0)), F.col("b")))
+    return reduce(DataFrame.unionByName, parts)

@@ -30,3 +30,24 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), duck(sf001), sql)
+
+
+def test_load_plan_matches_counts(spark, sf001):
+    import math
+
+    from ledgerline.plans.loads import load_plan
+    from tests.compare import duck
+
+    con = duck(sf001)
+    plan = {r.loader: r for r in load_plan(spark, sf001).collect()}
+    assert len(plan) == 12
+    n = con.execute("SELECT count(*) FROM sale_order").fetchone()[0]
+    assert (plan["sale_orders"].n_rows, plan["sale_orders"].n_batches) == (n, math.ceil(n / 100))
+    assert plan["sale_orders"].call_waves == math.ceil(math.ceil(n / 100) / 5)
+    n = con.execute("SELECT count(*) FROM lead_client").fetchone()[0]
+    assert plan["lead_clients"].n_to_send == max(n - 10, 0)
+    assert plan["lead_clients_whole_file"].n_batches == 1 and plan["lead_clients_whole_file"].max_batch_rows == n
+    skew = fd.order_line_batch_skew(spark, sf001).collect()[0]
+    assert plan["order_lines"].n_batches == skew.n_batches
+    assert plan["order_lines"].max_batch_rows == skew.max_batch_rows
+    assert plan["order_lines"].n_rows == skew.n_rows
