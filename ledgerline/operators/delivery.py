@@ -199,3 +199,13 @@ def next_run_seq(stored: DataFrame, feed: str) -> int:
 def append_run(stored_path: str, ledger: DataFrame, feed: str, run_seq: int, key: str = "line_no") -> None:
     """Append one run's results to a stored ledger table (Parquet folder)."""
     to_stored_ledger(ledger, feed, run_seq, key).write.mode("append").parquet(stored_path)
+
+
+def union_results(*ledgers: DataFrame) -> DataFrame:
+    """Concatenate ledgers of several batches, runs or feeds by column name, keeping every row."""
+    if not ledgers:
+        raise ValueError("no ledgers to combine")
+    out = ledgers[0]
+    for other in ledgers[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out

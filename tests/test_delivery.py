@@ -78,6 +78,43 @@ def test_reading_twice_does_not_send_twice(spark, scratch):
     assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["0", "1", "2"]
 
 
-def test_concurrency_cap(spark):
-    ledger = deliver(rows(spark, 1000, 10), FlakyTarget(), max_parallel=4)
+class TimedTarget:
+    """Made-up target for the tests: records when each call starts and ends, in marker files."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, batch_id, attempt, records):
+        import os
+        import time
+
+        start = time.time()
+        time.sleep(0.05)
+        with open(os.path.join(self.folder, f"{batch_id}-{attempt}"), "w") as f:
+            f.write(f"{start} {time.time()}")
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_concurrency_cap(spark, scratch):
+    import os
+
+    ledger = deliver(rows(spark, 1000, 10), TimedTarget(scratch), max_parallel=3)
     assert ledger.count() == 1000
+    spans = []
+    for name in os.listdir(scratch):
+        with open(os.path.join(scratch, name)) as f:
+            spans.append(tuple(float(x) for x in f.read().split()))
+    assert len(spans) == 100
+    events = sorted([(s, 1) for s, _ in spans] + [(e, -1) for _, e in spans])
+    live = peak = 0
+    for _, step in events:
+        live += step
+        peak = max(peak, live)
+    assert 1 < peak <= 3
+
+
+def test_union_results_keeps_repeats(spark):
+    from ledgerline.operators.delivery import union_results
+
+    a = deliver(rows(spark, 10, 5), FlakyTarget())
+    assert union_results(a, a, a).count() == 30
