@@ -84,7 +84,7 @@ def dangling_codes_audit(spark: SparkSession, root: str) -> DataFrame:
         type_code.where(F.col("lookup") == lead_lookup).select(
             F.lit(lead_lookup + ":old").alias("lookup_key"), F.col("old_type_id").alias("code"))
     ).where(F.col("code").isNotNull()).distinct()
-    known = F.broadcast(known) if is_small(type_code) else known
+    known = F.broadcast(known) if is_small(known) else known
     dangling = used.join(known, ["lookup_key", "code"], "left_anti")
     return dangling.groupBy("code_column", "code").agg(F.count(F.lit(1)).alias("n_clients"))
 

@@ -84,3 +84,25 @@ def test_mixed_dates(spark):
 def test_sql_string_escapes(spark):
     for text in ["it's", "back\\slash", "quote'\\'", "ünï"]:
         assert spark.sql(f"SELECT {sql_string(text)} AS v").collect()[0][0] == text
+
+
+def test_flag_filters(spark):
+    from ledgerline.operators.conform import where_flags_unset, where_not_value
+
+    df = spark.createDataFrame([(0,), (1,), (2,), (None,)], "f int")
+    assert sorted((r.f is None, r.f) for r in where_flags_unset(df, ["f"]).collect()) == [(False, 0), (True, None)]
+    assert sorted((r.f is None, r.f) for r in where_not_value(df, "f", 1).collect()) == [(False, 0), (False, 2), (True, None)]
+
+
+def test_statuses_land_on_their_rows_after_a_resume(spark):
+    from ledgerline.plans.ledger import attach_status
+
+    rows = spark.createDataFrame([(i, "old") for i in range(5)], "line_no long, import_status string")
+    # Made-up ledger for the test: a run resumed at row 2 sent rows 2 and 3.
+    results = spark.createDataFrame(
+        [("f", 1, 2, 0, 1, "created", None, None), ("f", 1, 3, 0, 1, None, "boom", None)],
+        "feed string, run_seq int, line_no long, batch_no long, attempts int, status string, error string, logged_at timestamp_ntz")
+    got = {r.line_no: r.import_status for r in attach_status(rows, results, "f").collect()}
+    assert got == {0: "old", 1: "old", 2: "created", 3: "Error: boom", 4: "old"}
+    blank = {r.line_no: r.import_status for r in attach_status(rows, results, "f", keep_previous=False).collect()}
+    assert blank[0] == "" and blank[2] == "created"
