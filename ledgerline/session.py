@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    # Checkpoint files of row positions are removed by Spark once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Streaming state (one row per delivered feed row) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
