@@ -68,11 +68,15 @@ def rank_by(df: DataFrame, col: str = "line_no", name: str = "row_pos", buckets:
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * n)))) if n > 1 else []
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
     cols = list(df.columns)
     keyed = df.withColumn("__pos_key", F.col(col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="__pos_key", outputCol="__pos_bucket",
-                          handleInvalid="keep").transform(keyed)
+    if bounds:
+        splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="__pos_key", outputCol="__pos_bucket",
+                              handleInvalid="keep").transform(keyed)
+    else:
+        # No inner bounds: the column is empty or holds a single value.
+        bucketed = keyed.withColumn("__pos_bucket", F.lit(0.0))
     sizes = bucketed.groupBy("__pos_bucket").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__pos_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pos_bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))

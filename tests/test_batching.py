@@ -64,3 +64,12 @@ def test_max_before_splits_hot_keys(spark):
         assert got[(key, line)] == best.get(key), (key, line)
         if v is not None:
             best[key] = v if best.get(key) is None else max(best[key], v)
+
+
+def test_positions_on_empty_and_single_rows(spark):
+    empty = spark.createDataFrame([], "line_no long")
+    assert rank_by(empty).count() == 0
+    assert with_positions(empty, [F.col("line_no")]).count() == 0
+    one = spark.createDataFrame([(42,)], "line_no long")
+    assert [tuple(r) for r in rank_by(one).collect()] == [(42, 0)]
+    assert [tuple(r) for r in rank_by(one, buckets=1).collect()] == [(42, 0)]
