@@ -22,10 +22,9 @@ from ledgerline.functions.text import (
     trim_ws,
 )
 from ledgerline.operators.prefix import max_before
-from ledgerline.plans.common import CTRL_SQL_PATTERN, TOKENS_SQL, WS_SQL, table, trim_ws_sql
+from ledgerline.plans.common import CTRL_SQL_PATTERN, TOKENS_SQL, table, trim_ws_sql
 from ledgerline.plans.feeds import (
     LEAD_CLIENT_COLUMNS,
-    PROPOSAL_KEY_SQL,
     PROPOSAL_LINE_COLUMNS,
     proposal_key,
     text_columns,

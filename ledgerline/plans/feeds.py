@@ -24,7 +24,7 @@ from ledgerline.operators.batching import batch_by_rows as batch_rows
 from ledgerline.operators.batching import keys_first_seen, pack_batches as pack
 from ledgerline.operators.batching import row_range as take_range
 from ledgerline.operators.positions import rank_by, with_positions
-from ledgerline.plans.common import TOKENS_SQL, WS_SQL, table, trim_ws_sql
+from ledgerline.plans.common import CTRL_SQL_PATTERN, TOKENS_SQL, table, trim_ws_sql
 
 LINE = "line_no"
 
@@ -102,11 +102,8 @@ def strip_control_chars(spark: SparkSession, root: str) -> DataFrame:
     return df.select(LINE, *[strip_col(c).alias(c) for c in ("subject", "author", "body")])
 
 
-CTRL_SQL = r"'[\x00-\x08\x0B\x0C\x0E-\x1F]'"
-
-
 def _strip_sql(c):
-    return f"regexp_replace({c}, {CTRL_SQL}, '', 'g')"
+    return f"regexp_replace({c}, {CTRL_SQL_PATTERN}, '', 'g')"
 
 
 STRIP_CONTROL_CHARS_SQL = "SELECT line_no, " + ", ".join(f"{_strip_sql(c)} AS {c}" for c in ("subject", "author", "body")) + " FROM lead_note"

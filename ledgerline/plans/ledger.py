@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.status import is_failed, is_ok, latest_result_key, micros_since_epoch, status_text
-from ledgerline.functions.text import id_key, trim_ws
+from ledgerline.functions.text import id_key
 from ledgerline.operators.positions import rank_by
-from ledgerline.plans.common import failed_sql, ok_sql, status_text_sql, table, trim_ws_sql
+from ledgerline.plans.common import failed_sql, ok_sql, status_text_sql, table
 from ledgerline.plans.feed_audits import FEED_TABLES, id_key_sql
 from ledgerline.sources.feeds import read_written_feed, write_feed
 from ledgerline.session import new_output_path

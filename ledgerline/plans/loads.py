@@ -35,7 +35,7 @@ from ledgerline.operators.positions import rank_by, with_positions
 from ledgerline.plans.common import table
 from ledgerline.plans.export import classified, export_order, live, property_core, with_type_name
 from ledgerline.plans.feeds import proposal_key, send_order
-from ledgerline.plans.ledger import attach_status, pending
+from ledgerline.plans.ledger import pending
 from ledgerline.session import new_output_path
 from ledgerline.sources.feeds import write_feed
 

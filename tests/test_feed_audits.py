@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerline.plans import feed_audits as fa
+from ledgerline.plans.feeds import PROPOSAL_KEY_SQL
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -37,7 +38,7 @@ def test_profile_approx_within_bounds(spark, sf001):
 
 def test_group_size_quantiles_within_rank_error(spark, sf001):
     sizes = sorted(r[0] for r in duck(sf001).execute(
-        f"SELECT count(*) FROM proposal_line GROUP BY {fa.PROPOSAL_KEY_SQL}").fetchall())
+        f"SELECT count(*) FROM proposal_line GROUP BY {PROPOSAL_KEY_SQL}").fetchall())
     g = len(sizes)
     rows = {r.q: r.lines for r in fa.group_size_quantiles_approx(spark, sf001).collect()}
     assert set(rows) == {0.5, 0.9, 0.99, 1.0}
@@ -50,7 +51,7 @@ def test_group_size_quantiles_within_rank_error(spark, sf001):
 def test_heavy_keys_bounds(spark, sf001):
     con = duck(sf001)
     n = con.execute("SELECT count(*) FROM proposal_line").fetchone()[0]
-    counts = dict(con.execute(f"SELECT {fa.PROPOSAL_KEY_SQL}, count(*) FROM proposal_line GROUP BY 1").fetchall())
+    counts = dict(con.execute(f"SELECT {PROPOSAL_KEY_SQL}, count(*) FROM proposal_line GROUP BY 1").fetchall())
     got = {r.proposal_key: r.approx_lines for r in fa.heavy_proposal_keys(spark, sf001).collect()}
     for k, c in counts.items():
         if c >= 0.01 * n:
