@@ -202,14 +202,18 @@ LEDGER_RECONCILIATION_SQL = "\nUNION ALL\n".join(
     for t in FEED_TABLES)
 
 
-def done_lines(results: DataFrame, feed: str) -> DataFrame:
-    """Distinct line numbers of ``feed`` with a successful result in any run."""
-    return results.where((F.col("feed") == feed) & is_ok("status")).select("line_no").distinct()
+def done_lines(results: DataFrame, feed: str, key: str = "line_no") -> DataFrame:
+    """Distinct row keys of ``feed`` with a successful result in any run."""
+    return results.where((F.col("feed") == feed) & is_ok("status")).select(key).distinct()
 
 
-def pending(rows: DataFrame, results: DataFrame, feed: str) -> DataFrame:
-    """Feed rows without a successful result in any earlier run."""
-    return rows.join(done_lines(results, feed), "line_no", "left_anti")
+def pending(rows: DataFrame, results: DataFrame, feed: str, key: str = "line_no") -> DataFrame:
+    """Feed rows without a successful result in any earlier run.
+
+    ``key`` is the column that identifies a row in both the feed and the ledger:
+    ``line_no`` within one export, or a business key that survives re-exports.
+    """
+    return rows.join(done_lines(results, feed, key), key, "left_anti")
 
 
 def pending_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -223,14 +227,17 @@ WHERE line_no NOT IN (SELECT line_no FROM load_result WHERE feed = 'lead_note' A
 
 
 def attach_status(rows: DataFrame, results: DataFrame, feed: str, keep_previous: bool = True,
-                  status_col: str = "import_status") -> DataFrame:
-    """Put each row's current result beside it as ``status_col``, matched by line_no.
+                  status_col: str = "import_status", key: str = "line_no") -> DataFrame:
+    """Put each row's current result beside it as ``status_col``, matched by ``key`` (never by position).
 
     Rows without a result keep their stored status (null as '') when
     ``keep_previous``, else get ''. The column is added when absent.
     """
-    cur = latest_per_row(results.where(F.col("feed") == feed)).select("line_no", F.col("import_status").alias("__new"))
-    joined = rows.join(cur, "line_no", "left")
+    mine = results.where(F.col("feed") == feed)
+    if key != "line_no":
+        mine = mine.drop("line_no").withColumnRenamed(key, "line_no")
+    cur = latest_per_row(mine).select(F.col("line_no").alias(key), F.col("import_status").alias("__new"))
+    joined = rows.join(cur, key, "left")
     previous = F.coalesce(F.col(status_col), F.lit("")) if (keep_previous and status_col in rows.columns) else F.lit("")
     value = F.coalesce(F.col("__new"), previous)
     if status_col in rows.columns:

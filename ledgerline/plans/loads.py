@@ -35,7 +35,7 @@ from ledgerline.operators.positions import rank_by, with_positions
 from ledgerline.plans.common import table
 from ledgerline.plans.export import classified, export_order, live, property_core, with_type_name
 from ledgerline.plans.feeds import proposal_key, send_order
-from ledgerline.plans.ledger import pending
+from ledgerline.plans.ledger import attach_status, pending
 from ledgerline.session import new_output_path
 from ledgerline.sources.feeds import write_feed
 
@@ -331,26 +331,10 @@ def load_opportunities(spark: SparkSession, root: str, send: Send, out_path: str
 def resume_lead_history(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None,
                         raise_on_failure: bool = True) -> DataFrame:
     """Restart the lead history load: send only rows without a successful result, as a new appended run."""
-    spec = FEEDS["lead_history"]
-    stored = table(spark, root, "load_result")
-    feed = table(spark, root, "lead_note")
-    run_seq = next_run_seq(stored, "lead_note")
-    cols = [c for c in feed.columns if c not in spec.exclude]
-    rows = with_positions(pending(feed, stored, "lead_note"), [F.col("line_no").asc()], "resume_pos")
-    rows = records(batch_by_rows(rows, spec.batch_size, 0, pos="resume_pos"), cols, spec.cell)
-    failure = None
-    try:
-        ledger = send_rows(rows, send, spec)
-    except DeliveryFailed as exc:
-        failure, ledger = exc, exc.ledger
-    target = ledger_path or new_output_path(spark, "load_result")
-    append_run(target, ledger, "lead_note", run_seq)
-    if failure is not None:
-        if raise_on_failure:
-            raise failure
-        log.error("resumed load of lead_note failed: %s", failure)
-    return ledger.select(F.lit(run_seq).cast("int").alias("run_seq"), "line_no", "batch_id", "record", "attempts",
-                         "status", "error")
+    ledger = resume_feed(spark, table(spark, root, "lead_note"), FEEDS["lead_history"], send,
+                         table(spark, root, "load_result"), ledger_path or new_output_path(spark, "load_result"),
+                         raise_on_failure=raise_on_failure)
+    return ledger.select("run_seq", "line_no", "batch_id", "record", "attempts", "status", "error")
 
 
 def union_ledgers(spark: SparkSession, root: str, send: Send) -> DataFrame:
@@ -414,3 +398,60 @@ def load_plan(spark: SparkSession, root: str) -> DataFrame:
     parts.append(_plan_row("order_lines", replace(spec, start=0), sized, F.coalesce(F.col("n"), F.lit(0)),
                            F.coalesce(F.col("m"), F.lit(0)), F.col("b")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- whole workflows over CSV files
+
+
+def load_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, out_path: str,
+                  ledger_path: str | None = None, multiline: bool = True, raise_on_failure: bool = True) -> DataFrame:
+    """Load a CSV export end to end and write it back with an import status beside every row.
+
+    The file is read as text with missing-value words as null and rows
+    numbered in file order; rows from ``spec.start`` are sent in batches; the
+    written ledger gives each row its status (rows not sent get ''); the rows
+    and statuses are written as a headed CSV at ``out_path`` (a new path).
+    Returns the ledger. The status column is never sent.
+    """
+    from ledgerline.sources.feeds import read_feed
+
+    feed = read_feed(spark, path, multiline=multiline, line_numbers=True)
+    failure = None
+    try:
+        ledger = load_feed(feed, spec, send, ledger_path=ledger_path)
+    except DeliveryFailed as exc:
+        failure, ledger = exc, exc.ledger
+    results = to_stored_ledger(ledger, spec.feed, 1)
+    out = attach_status(feed, results, spec.feed, keep_previous=False, status_col="Import Status")
+    write_feed(out.drop("line_no"), out_path)
+    if failure is not None:
+        if raise_on_failure:
+            raise failure
+        log.error("load of %s failed: %s", path, failure)
+    return ledger
+
+
+def resume_feed(spark: SparkSession, feed: DataFrame, spec: FeedSpec, send: Send, stored_ledger: DataFrame,
+                ledger_path: str, raise_on_failure: bool = True) -> DataFrame:
+    """Send only the rows of ``feed`` without a successful result in ``stored_ledger``, as a new run.
+
+    Rows are matched to results by ``line_no``. The new run (1 + the feed's
+    largest stored run) is appended to the ledger table at ``ledger_path``;
+    rows done in any earlier run are never resent. Pending rows are numbered
+    again from 0 (``resume_pos``) and batched from there.
+    """
+    run_seq = next_run_seq(stored_ledger, spec.feed)
+    cols = [c for c in feed.columns if c not in spec.exclude]
+    rows = rank_by(pending(feed, stored_ledger, spec.feed), "line_no", "resume_pos")
+    rows = records(batch_by_rows(rows, spec.batch_size, 0, pos="resume_pos"), cols, spec.cell)
+    failure = None
+    try:
+        ledger = send_rows(rows, send, spec)
+    except DeliveryFailed as exc:
+        failure, ledger = exc, exc.ledger
+    append_run(ledger_path, ledger, spec.feed, run_seq)
+    if failure is not None:
+        if raise_on_failure:
+            raise failure
+        log.error("resumed load of %s failed: %s", spec.feed, failure)
+    return ledger.withColumn("run_seq", F.lit(run_seq).cast("int"))
