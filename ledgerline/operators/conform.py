@@ -117,14 +117,45 @@ def where_not_value(df: DataFrame, col: str | Column, value) -> DataFrame:
     return df.where(~c.eqNullSafe(F.lit(value)))
 
 
-def exclude_keys(df: DataFrame, col: str, keys: Iterable[str]) -> DataFrame:
-    """Drop rows whose ``col`` is one of ``keys`` (a null key is dropped too, as with NOT IN)."""
+def exclude_keys(df: DataFrame, col: str, keys: Iterable[str] | DataFrame, key_col: str | None = None) -> DataFrame:
+    """Drop rows whose ``col`` is one of ``keys`` (a null key is dropped too, as with NOT IN).
+
+    ``keys`` is a list, or a DataFrame of keys (column ``key_col``, default
+    ``col``) for lists too long for the plan; that form is an anti join.
+    """
+    if isinstance(keys, DataFrame):
+        listed = keys.select(F.col(key_col or col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+        return df.where(F.col(col).isNotNull()).join(listed, df[col] == listed["__key"], "left_anti")
     keys = list(keys)
     if not keys:
         return df
     return df.where(~F.col(col).isin(keys))
 
 
+def mark_keys(df: DataFrame, col: str, keys: Iterable[str] | DataFrame, name: str, key_col: str | None = None) -> DataFrame:
+    """Add boolean ``name``: whether ``col`` is one of ``keys`` (a list, or a DataFrame of keys joined once)."""
+    if isinstance(keys, DataFrame):
+        listed = (keys.select(F.col(key_col or col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+                  .withColumn("__hit", F.lit(True)))
+        joined = df.join(listed, df[col] == listed["__key"], "left")
+        return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce("__hit", F.lit(False)).alias(name))
+    return df.withColumn(name, F.coalesce(F.col(col).isin(list(keys)), F.lit(False)))
+
+
+def join_derived(df: DataFrame, derived: DataFrame, key: str, keep: Column | None = None) -> DataFrame:
+    """Attach a separately computed table (such as a class per client) by key, keeping only rows it passes."""
+    side = derived if keep is None else derived.where(keep)
+    return df.join(side, key, "inner")
+
+
+def project_as(df: DataFrame, columns: Sequence[tuple[str, Column | str]]) -> DataFrame:
+    """Project expressions under display labels in one select; a repeated label becomes 'label.1', 'label.2'."""
+    from ledgerline.sources.feeds import unique_headers
+
+    names = unique_headers([label for label, _ in columns])
+    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(n) for (_, e), n in zip(columns, names)])
+
+
 def where_value(df: DataFrame, col: str | Column, value) -> DataFrame:
     c = F.col(col) if isinstance(col, str) else col
     return df.where(c == value)

@@ -24,6 +24,7 @@ from ledgerline.operators.conform import (
     client_class,
     enrich,
     live_client_condition,
+    project_as,
     lookup_labels,
     not_individual,
 )
@@ -438,15 +439,16 @@ def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: D
         "brand_property_code": F.coalesce("custom_id", "import_id"),
     }
     present = set(rows.columns)
-    out = []
-    for (label, source), name in zip(EXPORT_COLUMNS, export_labels()):
+    labelled = []
+    for label, source in EXPORT_COLUMNS:
         if source.startswith("="):
             key = source[1:]
             expr = computed.get(key, F.col(key) if key in present else F.lit(None).cast("string"))
         else:
             expr = F.col(source) if source in present else F.lit(None).cast("string")
-        out.append(expr.alias(name))
-    flat = rows.select(*out, F.col("client_status_name").alias("__status"))
+        labelled.append((label, expr))
+    labelled.append(("__status", F.col("client_status_name")))
+    flat = project_as(rows, labelled)
     return with_positions(flat, [match_key("__status").asc_nulls_first(), F.col("`CRM Client Id`").asc()],
                           "export_pos").drop("__status")
 

@@ -106,3 +106,18 @@ def test_statuses_land_on_their_rows_after_a_resume(spark):
     assert got == {0: "old", 1: "old", 2: "created", 3: "Error: boom", 4: "old"}
     blank = {r.line_no: r.import_status for r in attach_status(rows, results, "f", keep_previous=False).collect()}
     assert blank[0] == "" and blank[2] == "created"
+
+
+def test_key_tables_mark_exclude_and_label(spark):
+    from ledgerline.operators.conform import exclude_keys, join_derived, mark_keys, project_as
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, n int")
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    assert sorted(r.n for r in exclude_keys(df, "id", keys).collect()) == [2]
+    assert sorted(r.n for r in exclude_keys(df, "id", ["a"]).collect()) == [2]
+    assert {r.n: r.hit for r in mark_keys(df, "id", keys, "hit").collect()} == {1: True, 2: False, 3: False}
+    assert {r.n: r.hit for r in mark_keys(df, "id", ["b"], "hit").collect()} == {1: False, 2: True, 3: False}
+    classes = spark.createDataFrame([("a", "Property"), ("b", "Company")], "id string, class string")
+    assert [r.n for r in join_derived(df, classes, "id", F.col("class") == "Property").collect()] == [1]
+    out = project_as(df, [("Notes", "id"), ("Count", F.col("n") * 2), ("Notes", F.lit("x"))])
+    assert out.columns == ["Notes", "Count", "Notes.1"]
