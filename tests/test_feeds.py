@@ -51,3 +51,17 @@ def test_load_plan_matches_counts(spark, sf001):
     assert plan["order_lines"].n_batches == skew.n_batches
     assert plan["order_lines"].max_batch_rows == skew.max_batch_rows
     assert plan["order_lines"].n_rows == skew.n_rows
+
+
+def test_cleaners_are_idempotent_on_the_feeds(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.text import missing_to_empty, strip_control_chars, trim_unicode
+    from ledgerline.plans.common import table
+
+    notes = table(spark, sf001, "lead_note")
+    cols = [c for c in notes.columns if c != "line_no"]
+    for fn in (missing_to_empty, strip_control_chars, trim_unicode, lambda c: fd.clean_cell(c)):
+        once = notes.select("line_no", *[fn(F.col(c)).alias(c) for c in cols])
+        twice = once.select("line_no", *[fn(F.col(c)).alias(c) for c in cols])
+        assert once.exceptAll(twice).count() == 0
