@@ -30,7 +30,7 @@ def sql_list(values) -> str:
     return "(" + ", ".join(sql_str(v) for v in values) + ")"
 
 
-# SQL fragments (DuckDB dialect) that mirror the Column functions, used by the reference queries.
+# SQL fragments (DuckDB dialect) that mirror the Column functions, used by the SQL checks.
 WS_SQL = sql_str(WHITESPACE)
 TOKENS_SQL = sql_list(MISSING_TOKENS)
 OVERRIDES_SQL = sql_list(PROPERTY_OVERRIDE_IDS)

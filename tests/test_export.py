@@ -1,4 +1,4 @@
-"""The property export jobs against their reference SQL, on the sf0.01 and odd tables."""
+"""The property export jobs against their DuckDB SQL, on the sf0.01 and odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Feed audits against reference SQL, and the approximate profiles against exact counts."""
+"""Feed audits against their DuckDB SQL, and the approximate profiles against exact counts."""
 
 import pytest
 

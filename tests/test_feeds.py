@@ -1,4 +1,4 @@
-"""Feed cleaning, positions and batching jobs against their reference SQL."""
+"""Feed cleaning, positions and batching jobs against their DuckDB SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Ledger views against reference SQL on sf0.01 and the odd tables."""
+"""Ledger views against their DuckDB SQL on sf0.01 and the odd tables."""
 
 import pytest
 
