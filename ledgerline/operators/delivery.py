@@ -7,7 +7,9 @@ function, from Spark tasks:
   id and streamed to the task in (batch, order) order as Arrow record batches,
   so no batch is packed into a single row.
 * The number of calls in flight is at most the number of tasks of the
-  delivery stage, i.e. ``max_parallel``.
+  delivery stage, i.e. ``max_parallel``; every stage before it (cleaning,
+  numbering, batching) runs at full parallelism. With ``max_parallel=1`` the
+  batches are range-sorted by all tasks and read in order by the one sender.
 * Failed calls are retried inside the task, ``retry_delay`` seconds apart.
 * A failed batch gives every one of its rows the same error. With
   ``stop_on_failure`` a task stops sending after its first failed batch
@@ -157,8 +159,13 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     out_names = tuple(dict.fromkeys([*keys, *keep, batch_col, record]))
     needed = list(dict.fromkeys([*out_names, *order]))
     staged = rows.where(F.col(batch_col).isNotNull()).select(*needed)
-    staged = staged.repartition(max_parallel, batch_col) if max_parallel > 1 else staged.repartition(1)
-    staged = staged.sortWithinPartitions(batch_col, *order)
+    if max_parallel > 1:
+        # Exactly max_parallel delivery tasks, so at most that many calls are in flight.
+        staged = staged.repartition(max_parallel, batch_col).sortWithinPartitions(batch_col, *order)
+    else:
+        # Ranges of batches are shuffled and sorted by all tasks; the single sending task then
+        # reads them in batch order, so calls go one at a time without one task sorting everything.
+        staged = staged.repartitionByRange(batch_col).sortWithinPartitions(batch_col, *order).coalesce(1)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
     plan = _Plan(send, batch_col, out_names, max_attempts, retry_delay, stop_on_failure)
     # Ship the task code with the job, so executors need not have this package installed.
