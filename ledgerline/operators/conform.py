@@ -51,27 +51,32 @@ def sql_string(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# Largest code table resolved through literal maps inside the plan (no join at all).
+# Largest code table resolved through literal maps inside the plan (no join at all), and the
+# largest single lookup: a map literal is searched key by key (a few hundred long compares at
+# most), so bigger lookups use hash joins.
 MAX_LITERAL_CODES = 5_000
+MAX_LITERAL_PER_LOOKUP = 256
 
 
 def lookup_labels(df: DataFrame, type_code: DataFrame,
                   lookups: Sequence[tuple[str, str, str]] = CLIENT_LOOKUPS) -> DataFrame:
     """Resolve code columns to labels; null or unmatched codes give null.
 
-    The needed lookup rows are read with a bound: up to ``MAX_LITERAL_CODES``
-    rows become literal maps evaluated inside whole-stage codegen (no join, no
-    shuffle, no broadcast exchange). Above that, each lookup is broadcast when
-    the code table is proven small, else joined by shuffle.
+    The needed lookup rows are read with a bound: when there are at most
+    ``MAX_LITERAL_CODES`` of them and no lookup has more than
+    ``MAX_LITERAL_PER_LOOKUP`` codes, they become literal maps evaluated inside
+    whole-stage codegen (no join, no shuffle, no broadcast exchange). Otherwise
+    each lookup is a broadcast hash join when the code table is proven small,
+    else a shuffle join.
     """
     wanted = sorted({lk for _, lk, _ in lookups})
     dims = (type_code.where(F.col("lookup").isin(wanted)).where(F.col("type_id").isNotNull())
             .groupBy("lookup", "type_id").agg(F.min("type_name").alias("type_name")))
     rows = dims.limit(MAX_LITERAL_CODES + 1).collect()
-    if len(rows) <= MAX_LITERAL_CODES:
-        by_lookup: dict[str, list[str]] = {lk: [] for lk in wanted}
-        for r in rows:
-            by_lookup[r["lookup"]].append(f"{int(r['type_id'])}L, {sql_string(r['type_name'])}")
+    by_lookup: dict[str, list[str]] = {lk: [] for lk in wanted}
+    for r in rows:
+        by_lookup[r["lookup"]].append(f"{int(r['type_id'])}L, {sql_string(r['type_name'])}")
+    if len(rows) <= MAX_LITERAL_CODES and max(map(len, by_lookup.values()), default=0) <= MAX_LITERAL_PER_LOOKUP:
         labels = {}
         for code_col, lookup, label_col in lookups:
             pairs = by_lookup[lookup]

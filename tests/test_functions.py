@@ -121,3 +121,20 @@ def test_key_tables_mark_exclude_and_label(spark):
     assert [r.n for r in join_derived(df, classes, "id", F.col("class") == "Property").collect()] == [1]
     out = project_as(df, [("Notes", "id"), ("Count", F.col("n") * 2), ("Notes", F.lit("x"))])
     assert out.columns == ["Notes", "Count", "Notes.1"]
+
+
+def test_lookup_labels_same_result_by_map_and_by_join(spark):
+    from ledgerline.operators import conform
+
+    # Made-up code table for the test: one lookup with many codes, one with few, a repeated code.
+    codes = [(i, "big", f"label {i}", None, 1) for i in range(300)] + [(1000, "small", "x", None, 1),
+                                                                      (1000, "small", "a", None, 1)]
+    type_code = spark.createDataFrame(codes, "type_id long, lookup string, type_name string, old_type_id long, is_active int")
+    df = spark.createDataFrame([(5, 1000), (None, 7), (299, None), (400, 1000)], "b long, s long")
+    lookups = [("b", "big", "b_name"), ("s", "small", "s_name")]
+    by_join = {(r.b, r.s): (r.b_name, r.s_name) for r in conform.lookup_labels(df, type_code, lookups).collect()}
+    assert by_join == {(5, 1000): ("label 5", "a"), (None, 7): (None, None), (299, None): ("label 299", None),
+                       (400, 1000): (None, "a")}
+    few = conform.lookup_labels(df, type_code.where("lookup = 'small' OR type_id < 50"), lookups)
+    assert "Join" not in few._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.b, r.b_name) for r in few.collect() if r.b is not None and r.b < 50) == [(5, "label 5")]
