@@ -56,3 +56,40 @@ def test_outcome_restart(spark, sf001, scratch):
     shutil.copytree(f"{scratch}/staged/part1", f"{src}/part1")
     got = run_outcome_stream(spark, src + "/*", table, ckpt)
     assert_same(got, duck(sf001), streams.DELIVERY_OUTCOME_STREAM_SQL)
+
+
+class FailFirstRun:
+    """Made-up target for the tests: refuses batch 1 on the first run only (marker file in a scratch folder)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, batch_id, attempt, records):
+        import os
+
+        marker = os.path.join(self.folder, "second-run")
+        if batch_id == 1 and not os.path.exists(marker):
+            raise RuntimeError("refused")
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_stream_follows_runs_appended_by_loads(spark, scratch):
+    import os
+
+    from ledgerline.plans.loads import FeedSpec, resume_feed
+
+    feed = spark.range(25).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("name"))
+    spec = FeedSpec("contacts", "res.partner", "import_contacts", batch_size=10, stop_on_failure=False)
+    stored = f"{scratch}/ledger"
+    empty = spark.createDataFrame([], "feed string, run_seq int, line_no long, batch_no long, attempts int, "
+                                      "status string, error string, logged_at timestamp_ntz")
+    target = FailFirstRun(scratch)
+    resume_feed(spark, feed, spec, target, empty, stored)
+    table, ckpt = f"{scratch}/status", f"{scratch}/ckpt"
+    first = {r.line_no: r for r in run_status_stream(spark, stored, table, ckpt).collect()}
+    assert len(first) == 25 and first[12].import_status == "Error: refused" and not first[12].ever_ok
+    open(os.path.join(scratch, "second-run"), "w").close()
+    resume_feed(spark, feed, spec, target, spark.read.parquet(stored), stored)
+    second = {r.line_no: r for r in run_status_stream(spark, stored, table, ckpt).collect()}
+    assert second[12].import_status == "created" and second[12].ever_ok and second[12].last_run == 2
+    assert second[12].n_results == 2 and second[3].n_results == 1 and second[3].last_run == 1
