@@ -182,14 +182,6 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     return ledger
 
 
-def deliver_or_ledger(rows: DataFrame, send: Send, **kwargs) -> tuple[DataFrame, DeliveryFailed | None]:
-    """``deliver``, returning the ledger and the failure (if any) instead of raising."""
-    try:
-        return deliver(rows, send, **kwargs), None
-    except DeliveryFailed as failure:
-        return failure.ledger, failure
-
-
 def to_stored_ledger(ledger: DataFrame, feed: str, run_seq: int, key: str = "line_no", batch_col: str = "batch_id") -> DataFrame:
     """A delivery ledger in the stored ledger's layout (feed, run_seq, line_no, batch_no, ...)."""
     return ledger.select(F.lit(feed).alias("feed"), F.lit(run_seq).cast("int").alias("run_seq"),

@@ -411,12 +411,6 @@ EXPORT_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
-def export_labels() -> list[str]:
-    from ledgerline.sources.feeds import unique_headers
-
-    return unique_headers([label for label, _ in EXPORT_COLUMNS])
-
-
 def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: DataFrame, persons: DataFrame) -> DataFrame:
     """The full export: live properties, 82 labelled columns, with ``export_pos`` (status order, nulls first).
 

@@ -91,10 +91,6 @@ FROM {t} WHERE regexp_matches({c}, {CTRL_SQL_PATTERN}) HAVING count(*) > 0""")
     return "\nUNION ALL\n".join(parts)
 
 
-def control_char_audit_sql(columns_by_table) -> str:
-    return _control_char_sql(columns_by_table)
-
-
 def feed_profile_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct values (HyperLogLog, ``rsd`` relative error) and exact nulls per order-line column.
 

@@ -21,7 +21,7 @@ from ledgerline.functions.text import (
 )
 from ledgerline.operators.batching import batch_by_group as batch_groups
 from ledgerline.operators.batching import batch_by_rows as batch_rows
-from ledgerline.operators.batching import keys_first_seen, pack_batches as pack
+from ledgerline.operators.batching import group_rows, keys_first_seen, pack_batches as pack
 from ledgerline.operators.batching import row_range as take_range
 from ledgerline.operators.positions import rank_by, with_positions
 from ledgerline.plans.common import CTRL_SQL_PATTERN, TOKENS_SQL, table, trim_ws_sql
@@ -257,7 +257,7 @@ FROM r JOIN gs USING (proposal_key)"""
 def group_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each proposal key with the line numbers of all its order lines, ascending."""
     df = table(spark, root, "proposal_line").select(LINE, proposal_key().alias("proposal_key"))
-    return df.groupBy("proposal_key").agg(F.array_sort(F.collect_list(LINE)).alias("line_nos"))
+    return group_rows(df, "proposal_key", LINE, name="line_nos")
 
 
 GROUP_ORDER_LINES_SQL = f"""SELECT {PROPOSAL_KEY_SQL} AS proposal_key, list_sort(list(line_no)) AS line_nos

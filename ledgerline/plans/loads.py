@@ -136,10 +136,6 @@ def load_feed(df: DataFrame, spec: FeedSpec, send: Send, *, ledger_path: str | N
                      raise_on_failure=raise_on_failure, **overrides)
 
 
-def result_columns(ledger: DataFrame, *cols: str) -> DataFrame:
-    return ledger.select(*cols)
-
-
 # ---------------------------------------------------------------- one function per loader
 
 

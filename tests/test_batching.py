@@ -73,3 +73,11 @@ def test_positions_on_empty_and_single_rows(spark):
     one = spark.createDataFrame([(42,)], "line_no long")
     assert [tuple(r) for r in rank_by(one).collect()] == [(42, 0)]
     assert [tuple(r) for r in rank_by(one, buckets=1).collect()] == [(42, 0)]
+
+
+def test_null_ordered_sorts(spark):
+    from ledgerline.operators.batching import sort_nulls_first, sort_nulls_last
+
+    df = spark.createDataFrame([(0, "b"), (1, None), (2, "a")], "line_no long, k string")
+    assert [r.k for r in sort_nulls_first(df, F.col("k"), "line_no").collect()] == [None, "a", "b"]
+    assert [r.k for r in sort_nulls_last(df, F.col("k"), "line_no").collect()] == ["a", "b", None]

@@ -87,11 +87,12 @@ def test_sql_string_escapes(spark):
 
 
 def test_flag_filters(spark):
-    from ledgerline.operators.conform import where_flags_unset, where_not_value
+    from ledgerline.operators.conform import where_flags_unset, where_not_value, where_value
 
     df = spark.createDataFrame([(0,), (1,), (2,), (None,)], "f int")
     assert sorted((r.f is None, r.f) for r in where_flags_unset(df, ["f"]).collect()) == [(False, 0), (True, None)]
     assert sorted((r.f is None, r.f) for r in where_not_value(df, "f", 1).collect()) == [(False, 0), (False, 2), (True, None)]
+    assert [r.f for r in where_value(df, "f", 2).collect()] == [2]
 
 
 def test_statuses_land_on_their_rows_after_a_resume(spark):
