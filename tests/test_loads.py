@@ -66,3 +66,13 @@ def test_every_loader_has_settings():
             "lead_services", "lead_history", "opportunities", "sale_orders", "order_lines"} <= set(FEEDS)
     assert FEEDS["order_lines"].max_parallel == 7 and FEEDS["order_lines"].max_attempts == 3
     assert FEEDS["addresses"].batch_size == 1000 and not FEEDS["addresses"].stop_on_failure
+
+
+def test_command_line_runner_writes_a_job(spark, sf001, scratch):
+    from ledgerline.cli import JOBS, run
+
+    assert "property_export" in JOBS and "load_plan" in JOBS
+    run(spark, "run_summary", sf001, f"{scratch}/summary")
+    assert spark.read.parquet(f"{scratch}/summary").count() > 0
+    run(spark, "lead_client_repeats", sf001, f"{scratch}/repeats", "csv")
+    assert spark.read.option("header", True).csv(f"{scratch}/repeats").columns[0] == "crm_client_id"
