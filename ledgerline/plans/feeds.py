@@ -245,7 +245,7 @@ PROPOSAL_FIRST_SEEN_SQL = f"{GROUPS_SQL} SELECT proposal_key, group_seq, first_r
 
 def batch_by_group(spark: SparkSession, root: str, groups_per_batch: int = 100) -> DataFrame:
     """Order lines in batches of ``groups_per_batch`` whole proposals, in first-seen order."""
-    rows = batch_groups(proposal_rows(spark, root), "proposal_key", groups_per_batch)
+    rows = batch_groups(proposal_rows(spark, root), "proposal_key", groups_per_batch, pos=LINE)
     return rows.select(LINE, "row_pos", "proposal_key", "group_seq", "batch_id")
 
 
@@ -266,7 +266,8 @@ FROM proposal_line GROUP BY 1"""
 
 def pack_batches(spark: SparkSession, root: str, groups_per_batch: int = 100) -> DataFrame:
     """Each order-line batch with its group and row counts and line numbers by group, then file order."""
-    rows = batch_groups(proposal_rows(spark, root), "proposal_key", groups_per_batch)
+    lines = table(spark, root, "proposal_line").select(LINE, proposal_key().alias("proposal_key"))
+    rows = batch_groups(lines, "proposal_key", groups_per_batch, pos=LINE)
     packed = pack(rows, ["group_seq", LINE], LINE, name="line_nos",
                   extra=[(F.max("group_seq") - F.min("group_seq") + 1).cast("long").alias("n_groups")])
     return packed.select("batch_id", "n_groups", "n_rows", "line_nos")
@@ -281,9 +282,11 @@ def order_line_batch_skew(spark: SparkSession, root: str, groups_per_batch: int
     """How uneven whole-proposal batches are: sizes of the smallest and largest batch and the largest proposal.
 
     Computed from the per-proposal counts alone (one row per proposal), then
-    per batch, then once overall; rows are never joined back.
+    per batch, then once overall; rows are never joined back. First appearance
+    is the smallest line_no, which orders proposals like their first position.
     """
-    groups = keys_first_seen(proposal_rows(spark, root), "proposal_key").withColumn(
+    lines = table(spark, root, "proposal_line").select(LINE, proposal_key().alias("proposal_key"))
+    groups = keys_first_seen(lines, "proposal_key", LINE).withColumn(
         "batch_id", F.floor(F.col("group_seq") / groups_per_batch).cast("long"))
     biggest_group = F.struct((-F.col("n_lines")).alias("neg_lines"), F.col("first_row_pos").alias("first"),
                              F.col("proposal_key").alias("key"), F.col("n_lines").alias("lines"))
