@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import sys
@@ -72,17 +72,31 @@ class _Plan:
     stop_on_failure: bool
 
 
+def _text(value) -> str | None:
+    return None if value is None else str(value)
+
+
+def _parse_results(results, n: int) -> list[tuple[str | None, str | None]]:
+    """(status, error) per record; a reply of the wrong shape or length is an error of the whole call."""
+    results = list(results)
+    if len(results) != n:
+        raise ValueError(f"target returned {len(results)} results for {n} records")
+    parsed = []
+    for r in results:
+        if not isinstance(r, Mapping):
+            raise ValueError(f"target returned a result that is not a record: {r!r:.200}")
+        parsed.append((_text(r.get("status")), _text(r.get("error"))))
+    return parsed
+
+
 def _call_with_retry(plan: _Plan, batch_id: int, records: pa.Table):
-    """Returns (attempts, results or None, error text or None)."""
+    """Returns (attempts, [(status, error)] or None, error text or None)."""
     error = None
     for attempt in range(1, plan.max_attempts + 1):
         try:
-            results = list(plan.send(batch_id, attempt, records))
-            if len(results) != records.num_rows:
-                raise ValueError(f"target returned {len(results)} results for {records.num_rows} records")
-            return attempt, results, None
+            return attempt, _parse_results(plan.send(batch_id, attempt, records), records.num_rows), None
         except Exception as exc:  # any failure of the call counts, as with a lost connection
-            error = f"{type(exc).__name__}: {exc}" if not str(exc) else str(exc)
+            error = str(exc) or type(exc).__name__
             if attempt < plan.max_attempts and plan.retry_delay > 0:
                 time.sleep(plan.retry_delay)
     return plan.max_attempts, None, error
@@ -95,8 +109,8 @@ def _ledger_batch(plan: _Plan, rows: pa.Table, attempts: int, results, error) ->
         status = pa.array([None] * n, pa.string())
         errors = pa.array([error] * n, pa.string())
     else:
-        status = pa.array([r.get("status") for r in results], pa.string())
-        errors = pa.array([r.get("error") for r in results], pa.string())
+        status = pa.array([s for s, _ in results], pa.string())
+        errors = pa.array([e for _, e in results], pa.string())
     cols = [rows.column(name).combine_chunks() for name in plan.out_names]
     cols += [pa.array([attempts] * n, pa.int32()), status, errors, pa.array([now] * n, pa.timestamp("us"))]
     names = list(plan.out_names) + ["attempts", "status", "error", "logged_at"]

@@ -118,3 +118,22 @@ def test_union_results_keeps_repeats(spark):
 
     a = deliver(rows(spark, 10, 5), FlakyTarget())
     assert union_results(a, a, a).count() == 30
+
+
+class OddReplies:
+    """Made-up target for the tests: batch 0 gets too few results, batch 1 non-record results, batch 2 is fine."""
+
+    def __call__(self, batch_id, attempt, records):
+        if batch_id == 0:
+            return [{"status": "created"}]
+        if batch_id == 1:
+            return list(range(records.num_rows))
+        return [{"status": 1, "error": None}] * records.num_rows
+
+
+def test_bad_replies_become_batch_errors(spark):
+    got = {r.line_no: r for r in deliver(rows(spark), OddReplies(), max_attempts=2).collect()}
+    assert len(got) == 250
+    assert got[0].status is None and "1 results for 100 records" in got[0].error and got[0].attempts == 2
+    assert got[150].status is None and "not a record" in got[150].error
+    assert got[249].status == "1" and got[249].error is None
