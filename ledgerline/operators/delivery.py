@@ -222,3 +222,16 @@ def union_results(*ledgers: DataFrame) -> DataFrame:
     for other in ledgers[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+def batch_records(records: pa.Table, column: str = "record", null_as=None) -> list[dict]:
+    """The records of one batch as header-keyed dicts, in send order, for a target client.
+
+    A null cell is sent as ``null_as`` (``False`` for targets that read a missing
+    value as false). Runs inside the sending task, on one batch at a time.
+    """
+    out = []
+    for entries in records.column(column).to_pylist():
+        items = entries.items() if isinstance(entries, dict) else entries
+        out.append({k: (null_as if v is None else v) for k, v in items})
+    return out

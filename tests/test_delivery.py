@@ -137,3 +137,24 @@ def test_bad_replies_become_batch_errors(spark):
     assert got[0].status is None and "1 results for 100 records" in got[0].error and got[0].attempts == 2
     assert got[150].status is None and "not a record" in got[150].error
     assert got[249].status == "1" and got[249].error is None
+
+
+class RecordingTarget:
+    """Made-up target for the tests: checks the records it would send, with missing values as false."""
+
+    def __call__(self, batch_id, attempt, records):
+        from ledgerline.operators.delivery import batch_records
+
+        sent = batch_records(records, null_as=False)
+        assert all(set(r) == {"k", "maybe"} for r in sent)
+        assert all(r["maybe"] is False for r in sent if int(r["k"]) % 2)
+        return [{"status": "created"}] * len(sent)
+
+
+def test_batch_records_send_missing_as_false(spark):
+    df = spark.range(20).select(
+        F.col("id").alias("line_no"), (F.col("id") / 10).cast("long").alias("batch_id"),
+        F.create_map(F.lit("k"), F.col("id").cast("string"), F.lit("maybe"),
+                     F.when(F.col("id") % 2 == 0, F.lit("yes"))).alias("record"))
+    got = deliver(df, RecordingTarget()).collect()
+    assert len(got) == 20 and {r.status for r in got} == {"created"}
