@@ -277,16 +277,26 @@ def load_lead_history(spark: SparkSession, root: str, send: Send, out_path: str
     return out.select("line_no", "batch_id", "attempts", "import_status")
 
 
+def load_grouped_feed(df: DataFrame, spec: FeedSpec, send: Send, key: str, *, key_cell: Cell = trim_unicode,
+                      ledger_path: str | None = None, raise_on_failure: bool = True, **overrides) -> DataFrame:
+    """The grouped loader: ``spec.batch_size`` whole groups per call, in order of first appearance.
+
+    Groups are rows sharing ``key_cell(key)`` (by default trimmed, null as ''),
+    never split across calls; a call's rows go by group, then by line_no.
+    Fails clearly when the key column is absent.
+    """
+    if key not in df.columns:
+        raise ValueError(f"group key column {key!r} is absent from the feed; columns are {df.columns}")
+    cols = [c for c in df.columns if c not in spec.exclude]
+    rows = batch_by_group(df.withColumn("__key", key_cell(F.col(key))), "__key", spec.batch_size, pos="line_no")
+    rows = records(rows, cols, spec.cell)
+    return send_rows(rows, send, spec, keep=("group_seq",), order=("group_seq", "line_no"), ledger_path=ledger_path,
+                     raise_on_failure=raise_on_failure, **overrides)
+
+
 def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm_proposal_id", **overrides) -> DataFrame:
     """Quote lines grouped by proposal: 100 whole proposals per call, seven calls in flight, three attempts."""
-    spec = FEEDS["order_lines"]
-    feed = table(spark, root, "proposal_line")
-    if key not in feed.columns:
-        raise ValueError(f"group key column {key!r} is absent from the order-line feed; columns are {feed.columns}")
-    cols = [c for c in feed.columns if c != "line_no"]
-    rows = batch_by_group(feed.withColumn("__key", proposal_key(key)), "__key", spec.batch_size, pos="line_no")
-    rows = records(rows, cols, spec.cell)
-    ledger = send_rows(rows, send, spec, keep=("group_seq",), order=("group_seq", "line_no"), **overrides)
+    ledger = load_grouped_feed(table(spark, root, "proposal_line"), FEEDS["order_lines"], send, key, **overrides)
     return ledger.select("line_no", "group_seq", "batch_id", "record", "attempts", "status", "error")
 
 

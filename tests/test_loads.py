@@ -76,3 +76,21 @@ def test_command_line_runner_writes_a_job(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/summary").count() > 0
     run(spark, "lead_client_repeats", sf001, f"{scratch}/repeats", "csv")
     assert spark.read.option("header", True).csv(f"{scratch}/repeats").columns[0] == "crm_client_id"
+
+
+def test_grouped_loader_keeps_groups_whole(spark):
+    from ledgerline.plans.loads import load_grouped_feed
+
+    # Made-up order lines for the test: scattered keys, padded and blank ids.
+    keys = ["B", "A", " B ", "", None, "C", "A", "b"]
+    df = spark.createDataFrame([(i, k, f"item {i}") for i, k in enumerate(keys)], "line_no long, key string, item string")
+    spec = FeedSpec("lines", "sale.order", "import_lines", batch_size=2, stop_on_failure=False, exclude=("line_no",))
+    got = {r.line_no: r for r in load_grouped_feed(df, spec, RefuseBatches(), "key").collect()}
+    assert {i: (got[i].group_seq, got[i].batch_id) for i in got} == {
+        0: (0, 0), 1: (1, 0), 2: (0, 0), 3: (2, 1), 4: (2, 1), 5: (3, 1), 6: (1, 0), 7: (4, 2)}
+    try:
+        load_grouped_feed(df, spec, RefuseBatches(), "missing")
+    except ValueError as exc:
+        assert "absent" in str(exc)
+    else:
+        raise AssertionError("a missing key column must fail")
