@@ -81,3 +81,20 @@ def test_null_ordered_sorts(spark):
     df = spark.createDataFrame([(0, "b"), (1, None), (2, "a")], "line_no long, k string")
     assert [r.k for r in sort_nulls_first(df, F.col("k"), "line_no").collect()] == [None, "a", "b"]
     assert [r.k for r in sort_nulls_last(df, F.col("k"), "line_no").collect()] == ["a", "b", None]
+
+
+def test_rank_by_matches_sorted_order_on_clumped_values(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.one_of(st.integers(-10**12, 10**12), st.integers(0, 50), st.integers(10**15, 10**15 + 30))
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.sets(values, max_size=300), st.integers(1, 9))
+    def check(keys, parts):
+        df = spark.createDataFrame([(k,) for k in keys], "line_no long").repartition(parts)
+        got = sorted((r.row_pos, r.line_no) for r in rank_by(df, buckets=5).collect())
+        assert [k for _, k in got] == sorted(keys)
+        assert [p for p, _ in got] == list(range(len(keys)))
+
+    check()
