@@ -74,9 +74,10 @@ def rank_by(df: DataFrame, col: str = "line_no", name: str = "row_pos", buckets:
         splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol="__pos_key", outputCol="__pos_bucket",
                               handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn("__pos_bucket", F.col("__pos_bucket").cast("int"))
     else:
         # No inner bounds: the column is empty or holds a single value.
-        bucketed = keyed.withColumn("__pos_bucket", F.lit(0.0))
+        bucketed = keyed.withColumn("__pos_bucket", F.lit(0))
     sizes = bucketed.groupBy("__pos_bucket").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__pos_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pos_bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))

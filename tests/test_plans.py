@@ -29,3 +29,16 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_aggregates_combine_map_side(spark, sf001):
     for fn in (feed_audits.proposal_lines_without_order, feed_audits.feed_token_profile, ledger.run_summary):
         assert "partial_count" in plan(fn(spark, sf001)) or "partial_sum" in plan(fn(spark, sf001)), fn.__name__
+
+
+def test_row_numbers_use_partitioned_windows(spark, sf001):
+    import re
+
+    from ledgerline.plans import feeds
+
+    text = plan(feeds.feed_row_ids(spark, sf001))
+    assert re.search(r"Window \[row_number\(\) windowspecdefinition\(__pos_bucket", text)
+    lines = text.splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert len(singles) == 1
+    assert "HashAggregate" in lines[singles[0] + 1] and "count(1)" in lines[singles[0] + 1]
