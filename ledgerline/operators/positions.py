@@ -1,12 +1,20 @@
 """Gap-free row positions without moving all rows into one task.
 
 ``row_number()`` over an unpartitioned window sends every row to a single
-task. Instead the rows are globally sorted (a range shuffle spread over all
-tasks), the sorted result is pinned with a reliable checkpoint so that a lost
-executor recomputes exactly the same partitions, each partition is counted,
-and the running totals of those counts (one small row per partition, so the
-broadcast is bounded by the partition count) are added to the position inside
-each partition.
+task. Two ways avoid that here:
+
+* ``rank_by`` (a numeric, unique order column such as ``line_no``): quantile
+  bounds of that column cut it into ranges of similar size, ``row_number``
+  runs inside each range, and per-range counts give each range's offset. The
+  bounds are literals, so recomputation after a lost executor is identical;
+  no checkpoint is written.
+* ``with_positions`` (any order): the rows are globally sorted (a range
+  shuffle spread over all tasks), pinned with a reliable checkpoint so that a
+  lost executor recomputes exactly the same partitions, each partition is
+  counted, and the running totals are added to the position inside each
+  partition.
+
+Either way the broadcast offsets hold one small row per range or partition.
 """
 
 from __future__ import annotations
