@@ -28,11 +28,11 @@ MIN_PRECISION = 0.85
 
 # What the rules may refer to: counts of a text, per word, per character or per line.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.greatest("n_words", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_lines_per_word": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "marks_per_word": "n_marks / greatest(n_words, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
 }
 
 
@@ -153,7 +153,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
               .orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows))
     # The sample is broadcast: max_rows bounds its size.
     rows = (text_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-            .select("doc_id", *[c.alias(name) for name, c in FEATURES.items()],
+            .select("doc_id", *[F.expr(e).alias(name) for name, e in FEATURES.items()],
                     (F.col("quality") == 0).cast("int").alias("bad")))
     return learn_rules([r.asDict() for r in sorted(rows.collect(), key=lambda r: (r.doc_id, r.bad))])
 
@@ -165,7 +165,7 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     more than 20 of 100 words are in repeated windows. Other texts are kept unless a rule holds.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (text_statistics(docs).withColumns({**FEATURES, "base_failed": failed})
+    return (text_statistics(docs).withColumns({**{name: F.expr(e) for name, e in FEATURES.items()}, "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 
 

@@ -81,8 +81,9 @@ class Segmenter:
             ahead[i] = sum([e[0] for e in out])
             states[i] = out
         for out in states:
-            self.edges += out
-            self.first.append(len(self.edges))
+            for edge in out:
+                self.edges += edge
+            self.first.append(self.first[-1] + len(out))
         return base
 
     def states(self, text: str) -> list[int]:
@@ -99,7 +100,7 @@ class Segmenter:
     def _arrays(self) -> tuple[np.ndarray, ...]:
         """For each edge its log-probability, the share of its state's edges up to it, piece and next state; for each state its first edge."""
         if self.arrays is None:
-            edges, first = np.array(self.edges), np.array(self.first)
+            edges, first = np.array(self.edges).reshape(-1, 3), np.array(self.first)
             weight, sizes = edges[:, 0], np.diff(first)
             p = weight / np.repeat(np.add.reduceat(weight, first[:-1]), sizes)
             sums = np.cumsum(p)
@@ -196,12 +197,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, see
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _segmenter(model)
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame.iloc[start:start + 1000]
-                if len(own.words) > MAX_WORDS:
-                    own.forget()
-                starts = [own.states(text or "") for text in part["text"]]  # all words before the first sample
-                rows = [(doc_id, i, *found) for doc_id, words in zip(part["doc_id"].astype(object), starts)
+            if len(own.words) > MAX_WORDS:
+                own.forget()
+            starts = [own.states(text or "") for text in frame["text"]]  # all words before the first sample
+            ids = frame["doc_id"].astype(object).tolist()
+            for begin in range(0, len(ids), 500):
+                rows = [(doc_id, i, *found) for doc_id, words in zip(ids[begin:begin + 500], starts[begin:begin + 500])
                         for i, found in enumerate(own.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
                 yield pd.DataFrame(rows, columns=["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
 
