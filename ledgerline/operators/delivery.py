@@ -6,17 +6,20 @@ function, from Spark tasks:
 * The rows of one batch are brought together by a hash shuffle on the batch
   id and streamed to the task in (batch, order) order as Arrow record batches,
   so no batch is packed into a single row.
-* The number of calls in flight is at most the number of tasks of the
-  delivery stage, i.e. ``max_parallel``; every stage before it (cleaning,
-  numbering, batching) runs at full parallelism. With ``max_parallel=1`` the
-  batches are range-sorted by all tasks and read in order by the one sender.
+* The prepared rows are written once. Ranges of batches are then sent one after
+  the other, and each range's results are committed to the ledger before the next
+  range begins. A lost executor resends at most the batches of one range, and a
+  failed job leaves the results of all earlier ranges in the ledger.
+* The number of calls in flight is at most the number of tasks that send a range,
+  i.e. ``max_parallel``, and batches are dealt to them in turn. With ``max_parallel=1``
+  one task sorts the range and sends its batches in order.
 * Failed calls are retried inside the task, ``retry_delay`` seconds apart.
-* A failed batch gives every one of its rows the same error. With
-  ``stop_on_failure`` a task stops sending after its first failed batch
-  (batches already sent stay sent) and ``deliver`` raises ``DeliveryFailed``
-  on the driver only after the ledger has been written.
-* The ledger is written once, to a new path, and read back: reading the
-  returned DataFrame again never sends again.
+* A failed call gives every row of its batch the same error and ``call_failed``. An
+  error that the target returns for single rows is an ordinary result. With
+  ``stop_on_failure`` a task stops sending after its first failed call, no later
+  range is sent, and ``deliver`` raises ``DeliveryFailed`` after the ledger has been written.
+* The ledger is written to a new path and read back: reading the returned
+  DataFrame again never sends again.
 
 Delivery is at least once: if an executor is lost mid-task, Spark re-runs the
 task and its batches are sent again. Keep speculation off and give the target
@@ -50,6 +53,7 @@ RESULT_FIELDS = (
     T.StructField("status", T.StringType(), True),
     T.StructField("error", T.StringType(), True),
     T.StructField("logged_at", T.TimestampNTZType(), True),
+    T.StructField("call_failed", T.BooleanType(), True),
 )
 
 
@@ -84,7 +88,7 @@ def _parse_results(results, n: int) -> list[tuple[str | None, str | None]]:
     parsed = []
     for r in results:
         if not isinstance(r, Mapping):
-            raise ValueError(f"target returned a result that is not a record: {r!r:.200}")
+            raise ValueError(f"target returned a result that is not a record: {r!r}")
         parsed.append((_text(r.get("status")), _text(r.get("error"))))
     return parsed
 
@@ -112,8 +116,9 @@ def _ledger_batch(plan: _Plan, rows: pa.Table, attempts: int, results, error) ->
         status = pa.array([s for s, _ in results], pa.string())
         errors = pa.array([e for _, e in results], pa.string())
     cols = [rows.column(name).combine_chunks() for name in plan.out_names]
-    cols += [pa.array([attempts] * n, pa.int32()), status, errors, pa.array([now] * n, pa.timestamp("us"))]
-    names = list(plan.out_names) + ["attempts", "status", "error", "logged_at"]
+    cols += [pa.array([attempts] * n, pa.int32()), status, errors, pa.array([now] * n, pa.timestamp("us")),
+             pa.array([results is None] * n, pa.bool_())]
+    names = list(plan.out_names) + [f.name for f in RESULT_FIELDS]
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
@@ -158,13 +163,15 @@ def _sender(plan: _Plan):
 def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",), order: Sequence[str] = ("line_no",),
             record: str = "record", batch_col: str = "batch_id", keep: Sequence[str] = (), max_parallel: int = 1,
             max_attempts: int = 1, retry_delay: float = 0.0, stop_on_failure: bool = False,
-            ledger_path: str | None = None) -> DataFrame:
+            ledger_path: str | None = None, commit_batches: int = 100) -> DataFrame:
     """Send ``rows`` batch by batch and return the written ledger.
 
+    The ledger is committed after every ``commit_batches`` batches of each sender.
+
     ``rows`` needs ``batch_col``, the ``keys`` that identify a row, the ``order``
     columns that order rows inside a batch, and the ``record`` column that is
     sent. The ledger has the keys, the ``keep`` columns, the batch id, the
-    record, and attempts, status, error and logged_at: one row per row sent.
+    record, and attempts, status, error, logged_at and call_failed: one row per row sent.
     Rows of batches never sent (after a stop) are absent.
     """
     if max_parallel < 1 or max_attempts < 1:
@@ -172,28 +179,29 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     spark = rows.sparkSession
     out_names = tuple(dict.fromkeys([*keys, *keep, batch_col, record]))
     needed = list(dict.fromkeys([*out_names, *order]))
-    staged = rows.where(F.col(batch_col).isNotNull()).select(*needed)
-    if max_parallel > 1:
-        # Exactly max_parallel delivery tasks, so at most that many calls are in flight.
-        staged = staged.repartition(max_parallel, batch_col).sortWithinPartitions(batch_col, *order)
-    else:
-        # Ranges of batches are shuffled and sorted by all tasks; the single sending task then
-        # reads them in batch order, so calls go one at a time without one task sorting everything.
-        staged = staged.repartitionByRange(batch_col).sortWithinPartitions(batch_col, *order).coalesce(1)
+    prepared = new_output_path(spark, "prepared_rows")
+    rows.where(F.col(batch_col).isNotNull()).select(*needed).write.parquet(prepared)
+    staged = spark.read.parquet(prepared)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
     plan = _Plan(send, batch_col, out_names, max_attempts, retry_delay, stop_on_failure)
     # Ship the task code with the job, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    sent = staged.mapInArrow(_sender(plan), schema)
     path = ledger_path or new_output_path(spark, "ledger")
-    sent.write.mode("errorifexists").parquet(path)
-    ledger = spark.read.parquet(path)
-    if stop_on_failure:
-        failed = ledger.where(F.col("error").isNotNull()).select(batch_col).distinct().orderBy(batch_col).limit(1).collect()
-        if failed:
-            raise DeliveryFailed(f"batch {failed[0][0]} failed; the run stopped after writing the ledger to {path}",
-                                 ledger, path)
-    return ledger
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    first, last = staged.agg(F.min(batch_col), F.max(batch_col)).first()
+    step = commit_batches * max_parallel
+    for begin in range(first, last + 1, step) if first is not None else ():
+        part = staged.where(F.col(batch_col).between(begin, begin + step - 1))
+        dealt = part.repartitionById(max_parallel, F.pmod(F.col(batch_col), F.lit(max_parallel)).cast("int"))
+        sent = dealt.sortWithinPartitions(batch_col, *order).mapInArrow(_sender(plan), schema)
+        sent.write.mode("append").parquet(path)
+        if stop_on_failure:
+            failed = (spark.read.schema(schema).parquet(path).where(F.col("call_failed") & (F.col(batch_col) >= begin))
+                      .agg(F.min(batch_col)).first()[0])
+            if failed is not None:
+                raise DeliveryFailed(f"batch {failed} failed; the run stopped after writing the ledger to {path}",
+                                     spark.read.schema(schema).parquet(path), path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def to_stored_ledger(ledger: DataFrame, feed: str, run_seq: int, key: str = "line_no", batch_col: str = "batch_id") -> DataFrame:

@@ -158,3 +158,56 @@ def test_batch_records_send_missing_as_false(spark):
                      F.when(F.col("id") % 2 == 0, F.lit("yes"))).alias("record"))
     got = deliver(df, RecordingTarget()).collect()
     assert len(got) == 20 and {r.status for r in got} == {"created"}
+
+
+class RowReplies:
+    """Made-up target for the tests: accepts rows with an empty error, and rejects line 5 only."""
+
+    def __call__(self, batch_id, attempt, records):
+        lines = records.column("line_no").to_pylist()
+        return [{"error": "no such client"} if n == 5 else {"status": "created", "error": ""} for n in lines]
+
+
+def test_errors_of_rows_do_not_stop_a_run(spark):
+    got = deliver(rows(spark), RowReplies(), stop_on_failure=True).collect()
+    assert len(got) == 250 and not any(r.call_failed for r in got)
+    assert [r.line_no for r in got if r.error] == [5]
+
+
+class FailsAt(MarkingTarget):
+    """Made-up target for the tests: fails one batch and notes the time of each call."""
+
+    def __init__(self, folder, batch):
+        super().__init__(folder)
+        self.batch = batch
+
+    def __call__(self, batch_id, attempt, records):
+        import os
+        import time
+
+        if batch_id == self.batch:
+            raise RuntimeError("lost connection")
+        with open(os.path.join(self.folder, str(batch_id)), "w") as f:
+            f.write(f"{time.time()} {os.getpid()}")
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_stopped_run_keeps_the_ranges_before_it(spark, scratch):
+    import os
+
+    import pytest
+
+    from ledgerline.operators.delivery import DeliveryFailed
+
+    with pytest.raises(DeliveryFailed, match="batch 17 failed") as stopped:
+        deliver(rows(spark, 300, 10), FailsAt(scratch, 17), stop_on_failure=True, commit_batches=5)
+    sent = {r.batch_id for r in stopped.value.ledger.where("NOT call_failed").collect()}
+    assert sent == set(range(17)) == set(map(int, os.listdir(scratch)))
+    times = [float(open(os.path.join(scratch, str(i))).read().split()[0]) for i in range(17)]
+    assert times == sorted(times)  # one at a time, in order
+
+
+def test_senders_get_even_shares(spark, scratch):
+    ledger = deliver(rows(spark, 800, 10), MarkingTarget(scratch), max_parallel=5)
+    files = ledger.select("batch_id", F.input_file_name().alias("f")).distinct().groupBy("f").count().collect()
+    assert [r["count"] for r in files] == [16] * 5
