@@ -9,7 +9,8 @@ from ledgerline.plans.ledger import LATEST_STATUS_PER_ROW_SQL
 from ledgerline.session import new_output_path
 from ledgerline.streaming.ledger_stream import run_outcome_stream, run_status_stream
 
-LEDGER_FILE = "load_result.parquet"
+# A pattern, since a stream can not read a path that is a single file. It matches a file and a folder alike.
+LEDGER_TABLE = "load_result.parque[t]"
 
 
 def ledger_status_stream(spark: SparkSession, root: str, table_path: str | None = None,
@@ -17,7 +18,7 @@ def ledger_status_stream(spark: SparkSession, root: str, table_path: str | None
     """Each delivered row's current status, maintained from the ledger read as a stream."""
     table_path = table_path or new_output_path(spark, "ledger_status")
     checkpoint_path = checkpoint_path or new_output_path(spark, "ledger_status_checkpoint")
-    return run_status_stream(spark, root, table_path, checkpoint_path, file_glob=LEDGER_FILE)
+    return run_status_stream(spark, f"{root}/{LEDGER_TABLE}", table_path, checkpoint_path)
 
 
 LEDGER_STATUS_STREAM_SQL = LATEST_STATUS_PER_ROW_SQL
@@ -28,7 +29,7 @@ def delivery_outcome_stream(spark: SparkSession, root: str, table_path: str | No
     """Delivery results per feed and hour of recording, from the ledger read as a stream."""
     table_path = table_path or new_output_path(spark, "delivery_outcomes")
     checkpoint_path = checkpoint_path or new_output_path(spark, "delivery_outcomes_checkpoint")
-    return run_outcome_stream(spark, root, table_path, checkpoint_path, file_glob=LEDGER_FILE)
+    return run_outcome_stream(spark, f"{root}/{LEDGER_TABLE}", table_path, checkpoint_path)
 
 
 DELIVERY_OUTCOME_STREAM_SQL = f"""SELECT feed, date_trunc('hour', logged_at) AS window_start, count(*)::BIGINT AS n_results,

@@ -93,3 +93,12 @@ def test_stream_follows_runs_appended_by_loads(spark, scratch):
     second = {r.line_no: r for r in run_status_stream(spark, stored, table, ckpt).collect()}
     assert second[12].import_status == "created" and second[12].ever_ok and second[12].last_run == 2
     assert second[12].n_results == 2 and second[3].n_results == 1 and second[3].last_run == 1
+
+
+def test_registered_streams_read_a_ledger_folder(spark, sf0001, scratch):
+    from ledgerline.plans import streams
+
+    spark.read.parquet(f"{sf0001}/load_result.parquet").repartition(3).write.parquet(f"{scratch}/load_result.parquet")
+    for stream in (streams.ledger_status_stream, streams.delivery_outcome_stream):
+        from_file, from_folder = (sorted(map(str, stream(spark, root).collect())) for root in (sf0001, scratch))
+        assert from_file == from_folder and from_file
