@@ -17,7 +17,6 @@ from ledgerline.functions.rules import (
     in_names,
 )
 from ledgerline.functions.text import match_key
-from ledgerline.operators.joins import is_small
 
 # Client code columns, the lookup each one points into, and the label column it resolves to.
 CLIENT_LOOKUPS: tuple[tuple[str, str, str], ...] = (
@@ -44,54 +43,16 @@ def lookup_table(type_code: DataFrame, lookup: str, code: str = "type_id") -> Da
             .groupBy(F.col(code).alias("__code")).agg(F.min("type_name").alias("__label")))
 
 
-def sql_string(value: str | None) -> str:
-    """A Spark SQL string literal (or NULL) for ``value``."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-# Largest code table resolved through literal maps inside the plan (no join at all), and the
-# largest single lookup: a map literal is searched key by key (a few hundred long compares at
-# most), so bigger lookups use hash joins.
-MAX_LITERAL_CODES = 5_000
-MAX_LITERAL_PER_LOOKUP = 256
-
-
 def lookup_labels(df: DataFrame, type_code: DataFrame,
                   lookups: Sequence[tuple[str, str, str]] = CLIENT_LOOKUPS) -> DataFrame:
     """Resolve code columns to labels; null or unmatched codes give null.
 
-    The needed lookup rows are read with a bound: when there are at most
-    ``MAX_LITERAL_CODES`` of them and no lookup has more than
-    ``MAX_LITERAL_PER_LOOKUP`` codes, they become literal maps evaluated inside
-    whole-stage codegen (no join, no shuffle, no broadcast exchange). Otherwise
-    each lookup is a broadcast hash join when the code table is proven small,
-    else a shuffle join.
+    Each lookup is a left join without a hint, so Spark picks the join from measured
+    sizes. A column of ``df`` with a label's name is replaced.
     """
-    wanted = sorted({lk for _, lk, _ in lookups})
-    dims = (type_code.where(F.col("lookup").isin(wanted)).where(F.col("type_id").isNotNull())
-            .groupBy("lookup", "type_id").agg(F.min("type_name").alias("type_name")))
-    rows = dims.limit(MAX_LITERAL_CODES + 1).collect()
-    by_lookup: dict[str, list[str]] = {lk: [] for lk in wanted}
-    for r in rows:
-        by_lookup[r["lookup"]].append(f"{int(r['type_id'])}L, {sql_string(r['type_name'])}")
-    if len(rows) <= MAX_LITERAL_CODES and max(map(len, by_lookup.values()), default=0) <= MAX_LITERAL_PER_LOOKUP:
-        labels = {}
-        for code_col, lookup, label_col in lookups:
-            pairs = by_lookup[lookup]
-            if pairs:
-                mapping = F.expr(f"map({', '.join(pairs)})")
-                labels[label_col] = F.try_element_at(mapping, F.col(code_col).cast("long"))
-            else:
-                labels[label_col] = F.lit(None).cast("string")
-        return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in labels],
-                         *[v.alias(k) for k, v in labels.items()])
-    out = df
-    small = is_small(type_code)
+    out = df.drop(*[label for _, _, label in lookups])
     for i, (code_col, lookup, label_col) in enumerate(lookups):
         dim = lookup_table(type_code, lookup).select(F.col("__code").alias(f"__code{i}"), F.col("__label").alias(label_col))
-        dim = F.broadcast(dim) if small else dim
         out = out.join(dim, out[code_col] == dim[f"__code{i}"], "left")
     return out.drop(*[f"__code{i}" for i in range(len(lookups))])
 

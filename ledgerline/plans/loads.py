@@ -37,7 +37,7 @@ from ledgerline.plans.export import classified, export_order, live, property_cor
 from ledgerline.plans.feeds import proposal_key, send_order
 from ledgerline.plans.ledger import attach_status, pending
 from ledgerline.session import new_output_path
-from ledgerline.sources.feeds import write_feed
+from ledgerline.sources.feeds import CORRUPT_COLUMN, write_feed
 
 log = logging.getLogger("ledgerline.loads")
 
@@ -190,9 +190,10 @@ def companies(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("class") == "Company").select(*COMPANY_FIELDS)
 
 
-def load_companies(spark: SparkSession, root: str, send: Send, out_path: str | None = None) -> DataFrame:
-    """Live companies by client_id from row 4550 in batches of 100; each row's status written as a CSV."""
-    spec = FEEDS["companies"]
+def load_companies(spark: SparkSession, root: str, send: Send, out_path: str | None = None,
+                   size: int = FEEDS["companies"].batch_size, start: int = FEEDS["companies"].start) -> DataFrame:
+    """Live companies by client_id from row ``start`` in batches of ``size``; each row's status written as a CSV."""
+    spec = replace(FEEDS["companies"], batch_size=size, start=start)
     rows = with_positions(companies(spark, root), [F.col("client_id").asc()])
     batched = rows.withColumn("batch_id", F.when(F.col("row_pos") >= spec.start, F.floor(
         (F.col("row_pos") - spec.start) / spec.batch_size).cast("long")))
@@ -256,9 +257,10 @@ def load_lead_services(spark: SparkSession, root: str, send: Send, raise_on_fail
 
 
 def load_lead_history(spark: SparkSession, root: str, send: Send, out_path: str | None = None,
-                      raise_on_failure: bool = True) -> DataFrame:
-    """Lead history from row 10900 in batches of 100, one call at a time; statuses written beside every row."""
-    spec = FEEDS["lead_history"]
+                      raise_on_failure: bool = True, size: int = FEEDS["lead_history"].batch_size,
+                      start: int = FEEDS["lead_history"].start) -> DataFrame:
+    """Lead history from row ``start`` in batches of ``size``, one call at a time; statuses written beside every row."""
+    spec = replace(FEEDS["lead_history"], batch_size=size, start=start)
     feed = table(spark, root, "lead_note")
     failure = None
     try:
@@ -283,10 +285,16 @@ def load_grouped_feed(df: DataFrame, spec: FeedSpec, send: Send, key: str, *, ke
 
     Groups are rows sharing ``key_cell(key)`` (by default trimmed, null as ''),
     never split across calls; a call's rows go by group, then by line_no.
-    Fails clearly when the key column is absent.
+    Fails clearly when the key column is absent. Rows that a verbatim read marked
+    as having too many cells are counted in the log and not sent.
     """
     if key not in df.columns:
         raise ValueError(f"group key column {key!r} is absent from the feed; columns are {df.columns}")
+    if CORRUPT_COLUMN in df.columns:
+        too_long = df.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
+        if too_long:
+            log.warning("%s: %d rows have more cells than the header and are not sent", spec.feed, too_long)
+        df = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     cols = [c for c in df.columns if c not in spec.exclude]
     rows = batch_by_group(df.withColumn("__key", key_cell(F.col(key))), "__key", spec.batch_size, pos="line_no")
     rows = records(rows, cols, spec.cell)
@@ -300,9 +308,10 @@ def load_order_lines(spark: SparkSession, root: str, send: Send, key: str = "crm
     return ledger.select("line_no", "group_seq", "batch_id", "record", "attempts", "status", "error")
 
 
-def load_properties(spark: SparkSession, root: str, send: Send, **overrides) -> DataFrame:
-    """Live properties from the export, from position 2000 in batches of 100, five calls in flight, with retry."""
-    spec = FEEDS["properties"]
+def load_properties(spark: SparkSession, root: str, send: Send, size: int = FEEDS["properties"].batch_size,
+                    start: int = FEEDS["properties"].start, **overrides) -> DataFrame:
+    """Live properties from the export, from position ``start`` in batches of ``size``, five calls in flight, with retry."""
+    spec = replace(FEEDS["properties"], batch_size=size, start=start)
     core = export_order(property_core(spark, root))
     cols = [c for c in core.columns if c != "export_pos"]
     rows = records(batch_by_rows(core, spec.batch_size, spec.start, pos="export_pos"), cols, spec.cell)
@@ -410,26 +419,33 @@ def load_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, out_path: str,
-                  ledger_path: str | None = None, multiline: bool = True, raise_on_failure: bool = True) -> DataFrame:
+                  ledger_path: str | None = None, multiline: bool = True, raise_on_failure: bool = True,
+                  order: Sequence[Column] | None = None, keep_statuses: bool = False,
+                  status_col: str = "Import Status") -> DataFrame:
     """Load a CSV export end to end and write it back with an import status beside every row.
 
     The file is read as text with missing-value words as null and rows
     numbered in file order; rows from ``spec.start`` are sent in batches; the
-    written ledger gives each row its status (rows not sent get ''); the rows
-    and statuses are written as a headed CSV at ``out_path`` (a new path).
-    Returns the ledger. The status column is never sent.
+    written ledger gives each row its status; the rows and statuses are written
+    as a headed CSV at ``out_path`` (a new path) in the order they were sent in. That is
+    file order, or ``order`` if given, with ``line_no`` then numbering the sorted rows. Rows
+    not sent get '', or with ``keep_statuses`` the status they had. Returns the ledger.
+    The status column is never sent.
     """
     from ledgerline.sources.feeds import read_feed
 
     feed = read_feed(spark, path, multiline=multiline, line_numbers=True)
+    if order:
+        feed = with_positions(feed, [*order, F.col("line_no")]).drop("line_no").withColumnRenamed("row_pos", "line_no")
+    spec = replace(spec, exclude=(*spec.exclude, status_col))
     failure = None
     try:
         ledger = load_feed(feed, spec, send, ledger_path=ledger_path)
     except DeliveryFailed as exc:
         failure, ledger = exc, exc.ledger
     results = to_stored_ledger(ledger, spec.feed, 1)
-    out = attach_status(feed, results, spec.feed, keep_previous=False, status_col="Import Status")
-    write_feed(out.drop("line_no"), out_path)
+    out = attach_status(feed, results, spec.feed, keep_previous=keep_statuses, status_col=status_col)
+    write_feed(out.orderBy("line_no").drop("line_no"), out_path)
     if failure is not None:
         if raise_on_failure:
             raise failure

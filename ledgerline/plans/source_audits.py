@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.rules import PROPERTY_TYPE_RECODES, recode
 from ledgerline.functions.text import match_key
 from ledgerline.operators.conform import CLIENT_LOOKUPS, LEAD_SOURCE
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans.common import recode_sql, table
 from ledgerline.plans.export import (
     CLASS_CASE_SQL,
@@ -51,7 +50,6 @@ def match_key_types(spark: SparkSession, root: str) -> DataFrame:
              .select("type_id", match_key("type_name").alias("match_key")))
     groups = types.groupBy("match_key").agg(F.array_sort(F.collect_list("type_id")).alias("type_ids"))
     pairs = types.where(F.col("type_id").isNotNull()).distinct()
-    pairs = broadcast_if_small(pairs)
     clients = table(spark, root, "crm_client").select("type_property_id")
     counts = clients.join(pairs, clients["type_property_id"] == pairs["type_id"]).groupBy("match_key").agg(
         F.count(F.lit(1)).alias("n_clients"))
@@ -84,7 +82,6 @@ def dangling_codes_audit(spark: SparkSession, root: str) -> DataFrame:
         type_code.where(F.col("lookup") == lead_lookup).select(
             F.lit(lead_lookup + ":old").alias("lookup_key"), F.col("old_type_id").alias("code"))
     ).where(F.col("code").isNotNull()).distinct()
-    known = broadcast_if_small(known)
     dangling = used.join(known, ["lookup_key", "code"], "left_anti")
     return dangling.groupBy("code_column", "code").agg(F.count(F.lit(1)).alias("n_clients"))
 

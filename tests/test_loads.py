@@ -2,8 +2,12 @@
 
 import os
 
-from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, resume_feed
-from ledgerline.sources import read_feed, read_written_feed
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.functions.text import trim_unicode
+from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, load_grouped_feed, resume_feed
+from ledgerline.sources import read_feed, read_feed_verbatim, read_written_feed
 
 
 class RefuseBatches:
@@ -79,8 +83,6 @@ def test_command_line_runner_writes_a_job(spark, sf001, scratch):
 
 
 def test_grouped_loader_keeps_groups_whole(spark):
-    from ledgerline.plans.loads import load_grouped_feed
-
     # Made-up order lines for the test: scattered keys, padded and blank ids.
     keys = ["B", "A", " B ", "", None, "C", "A", "b"]
     df = spark.createDataFrame([(i, k, f"item {i}") for i, k in enumerate(keys)], "line_no long, key string, item string")
@@ -94,3 +96,41 @@ def test_grouped_loader_keeps_groups_whole(spark):
         assert "absent" in str(exc)
     else:
         raise AssertionError("a missing key column must fail")
+
+
+def test_written_file_loads_again_without_its_statuses(spark, scratch):
+    # Made-up export for the test.
+    write_csv(f"{scratch}/in/feed.csv", [(f"n{i:03}", "1", "x") for i in range(40)])
+    spec = FeedSpec("contacts", "res.partner", "import_contacts", batch_size=10, stop_on_failure=False)
+    load_csv_feed(spark, f"{scratch}/in", spec, RefuseBatches({1}), f"{scratch}/out")
+    columns = ["Name", "Zip", "Note", "Import Status"]
+    assert [r.Name for r in read_written_feed(spark, f"{scratch}/out", columns).collect()] == [f"n{i:03}" for i in range(40)]
+    later = FeedSpec("contacts", "res.partner", "import_contacts", batch_size=10, start=30, stop_on_failure=False)
+    again = load_csv_feed(spark, f"{scratch}/out", later, RefuseBatches(), f"{scratch}/again",
+                          order=[F.col("Name").desc()], keep_statuses=True).collect()
+    assert len(again) == 10 and all(set(r.record) == {"Name", "Zip", "Note"} for r in again)
+    back = read_written_feed(spark, f"{scratch}/again", columns).collect()
+    assert [r.Name for r in back] == [f"n{i:03}" for i in reversed(range(40))]
+    assert {r.Name for r in back if r["Import Status"] == "Error: refused"} == {f"n{i:03}" for i in range(10, 20)}
+
+
+def test_files_with_other_columns_fail(spark, scratch):
+    # Made-up exports for the test: the second has its columns in another order.
+    os.makedirs(f"{scratch}/in")
+    for name, header in (("a", "id,city,zip"), ("b", "id,zip,city")):
+        with open(f"{scratch}/in/{name}.csv", "w") as f:
+            f.write(header + "\n1,2,3\n")
+    with pytest.raises(Exception, match="header"):
+        read_feed(spark, f"{scratch}/in").collect()
+
+
+def test_grouped_csv_to_ledger(spark, scratch):
+    # Made-up order lines for the test: one row has a cell too many.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/lines.csv", "w") as f:
+        f.write("key,item\nB,1\nA,NULL\nB,3\nA,4,extra\nC,5\n")
+    feed = read_feed_verbatim(spark, f"{scratch}/in", line_numbers=True)
+    spec = FeedSpec("lines", "sale.order", "import_lines", batch_size=2, stop_on_failure=False, exclude=("line_no",), cell=trim_unicode)
+    got = {r.line_no: (r.batch_id, r.record) for r in load_grouped_feed(feed, spec, RefuseBatches(), "key").collect()}
+    assert got == {0: (0, {"key": "B", "item": "1"}), 1: (0, {"key": "A", "item": "NULL"}), 2: (0, {"key": "B", "item": "3"}),
+                   4: (1, {"key": "C", "item": "5"})}
