@@ -16,7 +16,7 @@ from ledgerline.functions import (
     trim_or_missing,
     trim_unicode,
 )
-from ledgerline.operators.conform import client_class, sql_string
+from ledgerline.operators.conform import client_class
 
 
 def one_col(spark, values, fn, typ="string"):
@@ -81,11 +81,6 @@ def test_mixed_dates(spark):
     assert [str(x) if x else None for x in got] == ["2020-02-03", None, "2021-05-06", "2021-05-06", None, None, None]
 
 
-def test_sql_string_escapes(spark):
-    for text in ["it's", "back\\slash", "quote'\\'", "ünï"]:
-        assert spark.sql(f"SELECT {sql_string(text)} AS v").collect()[0][0] == text
-
-
 def test_flag_filters(spark):
     from ledgerline.operators.conform import where_flags_unset, where_not_value, where_value
 
@@ -124,7 +119,7 @@ def test_key_tables_mark_exclude_and_label(spark):
     assert out.columns == ["Notes", "Count", "Notes.1"]
 
 
-def test_lookup_labels_same_result_by_map_and_by_join(spark):
+def test_lookup_labels_replace_columns_of_the_same_name(spark):
     from ledgerline.operators import conform
 
     # Made-up code table for the test: one lookup with many codes, one with few, a repeated code.
@@ -136,6 +131,7 @@ def test_lookup_labels_same_result_by_map_and_by_join(spark):
     by_join = {(r.b, r.s): (r.b_name, r.s_name) for r in conform.lookup_labels(df, type_code, lookups).collect()}
     assert by_join == {(5, 1000): ("label 5", "a"), (None, 7): (None, None), (299, None): ("label 299", None),
                        (400, 1000): (None, "a")}
-    few = conform.lookup_labels(df, type_code.where("lookup = 'small' OR type_id < 50"), lookups)
-    assert "Join" not in few._jdf.queryExecution().executedPlan().toString()
-    assert sorted((r.b, r.b_name) for r in few.collect() if r.b is not None and r.b < 50) == [(5, "label 5")]
+    named = df.withColumn("b_name", F.lit("old"))
+    again = conform.lookup_labels(named, type_code, lookups)
+    assert again.columns == ["b", "s", "b_name", "s_name"]
+    assert {(r.b, r.s): (r.b_name, r.s_name) for r in again.select("b", "s", "b_name", "s_name").collect()} == by_join

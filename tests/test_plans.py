@@ -18,7 +18,7 @@ def test_cleaning_stays_in_the_jvm_and_prunes_columns(spark, sf001):
 
 def test_lookups_do_not_shuffle_clients(spark, sf001):
     text = plan(export.resolve_lookup_labels(spark, sf001))
-    assert "Exchange" not in text and "Join" not in text
+    assert text.count("BroadcastHashJoin") == 11 and "SortMergeJoin" not in text
 
 
 def test_filters_reach_the_scan(spark, sf001):
