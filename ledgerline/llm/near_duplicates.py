@@ -13,8 +13,10 @@ all that links connect. The steps:
    signatures that match often enough must share one of those.
 3. In each posting list, all classes are compared with the most typical one. That
    joins large groups of copies without comparing all their pairs.
-4. Classes in one posting list that are still in different groups are compared
-   with each other, unless their counts of shared shingles rule a link out.
+4. Classes that share a posting list but are still in different groups are compared
+   with each other where they share one of their rarest shingles, and only if enough
+   shingles are left after that one. So a large group of loosely similar texts does
+   not give all its pairs.
 
 Every comparison is made on full shingle sets. Signatures can miss a link only
 when two sets linked at 0.85 match in under 55 of 100 coordinates, which has a
@@ -113,24 +115,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _across(posts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` in one posting list but in different groups, that their shared shingles allow to be linked."""
+    """Pairs ``a < b`` of different groups that may be linked, among classes whose posting lists span groups."""
     placed = posts.join(groups, "node", "left").select(
         "node", "n", "value", F.coalesce("component", "node").alias("component"))
     mixed = (placed.groupBy("value").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").select("value"))
-    open_posts = placed.join(mixed, "value", "left_semi")
-    # A shingle that no other class here has cannot be in an intersection.
-    spread = sets.join(open_posts.select("node").distinct(), "node", "left_semi").select(
-        "node", F.explode("shingles").alias("shingle"))
-    seen = spread.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1").select("shingle")
-    common = spread.join(seen, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
-    side = pinned(open_posts.join(common, "node"))
-    a, b = (side.select(F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("common").alias(f"c{x}"),
-                        F.col("component").alias(f"g{x}"), "value") for x in "ab")
-    most = F.least("ca", "cb")
-    return (a.join(b, "value").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb"))
-                                     & (100 * most >= percent * (F.col("na") + F.col("nb") - most)))
-            .select("a", "b").distinct())
+    open_nodes = placed.join(mixed, "value", "left_semi").select("node", "component").distinct()
+    spread = sets.join(open_nodes, "node").select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = spread.groupBy("shingle").agg(F.count("*").alias("df"))
+    # Each set in one common order, the rarest shingles first, and of that as many as two linked sets can't both miss.
+    ordered = (spread.join(counts, "shingle").groupBy("node", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("s")))
+    first = F.slice("s", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    side = pinned(ordered.select("node", "component", "n", F.posexplode(first).alias("at", "s"))
+                  .where("s.df > 1").select("node", "component", "n", "at", F.col("s.shingle").alias("shingle")))
+    a, b = (side.select("shingle", F.col("node").alias(x), F.col("component").alias(f"g{x}"), F.col("n").alias(f"n{x}"),
+                        (F.col("n") - F.col("at")).alias(f"left{x}")) for x in "ab")
+    # If this is the first shingle that both have, no more than what is left from here on can be common.
+    enough = (100 + percent) * F.least("lefta", "leftb") >= percent * (F.col("na") + F.col("nb"))
+    return a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & enough).select("a", "b").distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
