@@ -16,6 +16,7 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from math import exp
@@ -31,8 +32,8 @@ SAMPLES = 2
 #: A vocabulary made by merges ranks its pieces instead of weighing them: piece r then weighs 1 / (r + RANK_SHIFT), as word counts do.
 RANK_SHIFT = 10
 BYTE_WEIGHT = 1e-5
-#: Lattices of words are kept between texts, up to this many words.
-MAX_WORDS = 150_000
+#: Lattices of words are kept between texts, up to this many words; texts are taken in parts of about this many characters.
+MAX_WORDS, PART_CHARS = 60_000, 2_000_000
 #: Beginnings less likely than this beside the most likely one can't hold the next segmentation.
 NEGLIGIBLE = -50.0
 _SPACE = "▁"
@@ -58,7 +59,7 @@ class Segmenter:
     def forget(self) -> None:
         """Start with no words. A word's places are states; a state's edges are pieces, the likeliest first."""
         self.words: dict[str, int] = {}
-        self.first, self.edges, self.arrays = [0], [], None
+        self.first, self.edges, self.arrays = array("q", [0]), array("d"), None
 
     def _add(self, word: str) -> int:
         """Add the lattice of a word and return its first state."""
@@ -82,7 +83,7 @@ class Segmenter:
             states[i] = out
         for out in states:
             for edge in out:
-                self.edges += edge
+                self.edges.extend(edge)
             self.first.append(self.first[-1] + len(out))
         return base
 
@@ -197,12 +198,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, see
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _segmenter(model)
         for frame in frames:
-            if len(own.words) > MAX_WORDS:
-                own.forget()
-            starts = [own.states(text or "") for text in frame["text"]]  # all words before the first sample
-            ids = frame["doc_id"].astype(object).tolist()
-            for begin in range(0, len(ids), 500):
-                rows = [(doc_id, i, *found) for doc_id, words in zip(ids[begin:begin + 500], starts[begin:begin + 500])
+            sizes = frame["text"].str.len().fillna(0).cumsum() // PART_CHARS
+            for _, part in frame.groupby(sizes.to_numpy()):
+                if len(own.words) > MAX_WORDS:
+                    own.forget()
+                starts = [own.states(text or "") for text in part["text"]]  # all words before the first sample
+                rows = [(doc_id, i, *found) for doc_id, words in zip(part["doc_id"].astype(object), starts)
                         for i, found in enumerate(own.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
                 yield pd.DataFrame(rows, columns=["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
 
