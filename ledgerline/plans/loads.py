@@ -256,6 +256,13 @@ def load_lead_services(spark: SparkSession, root: str, send: Send, raise_on_fail
     return ledger.select("line_no", "batch_id", "record", "attempts", "status", "error")
 
 
+def load_site_surveys(spark: SparkSession, root: str, send: Send, raise_on_failure: bool = True) -> DataFrame:
+    """Site surveys in batches of 100, one call at a time, control characters removed."""
+    ledger = load_feed(table(spark, root, "site_survey"), FEEDS["site_surveys"], send,
+                       raise_on_failure=raise_on_failure)
+    return ledger.select("line_no", "batch_id", "record", "attempts", "status", "error")
+
+
 def load_lead_history(spark: SparkSession, root: str, send: Send, out_path: str | None = None,
                       raise_on_failure: bool = True, size: int = FEEDS["lead_history"].batch_size,
                       start: int = FEEDS["lead_history"].start) -> DataFrame:

@@ -134,3 +134,11 @@ def test_grouped_csv_to_ledger(spark, scratch):
     got = {r.line_no: (r.batch_id, r.record) for r in load_grouped_feed(feed, spec, RefuseBatches(), "key").collect()}
     assert got == {0: (0, {"key": "B", "item": "1"}), 1: (0, {"key": "A", "item": "NULL"}), 2: (0, {"key": "B", "item": "3"}),
                    4: (1, {"key": "C", "item": "5"})}
+
+
+def test_site_surveys_are_sent_without_control_characters(spark, sf001):
+    from ledgerline.plans.loads import load_site_surveys
+
+    rows = load_site_surveys(spark, sf001, RefuseBatches()).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/site_survey.parquet").count() > 0
+    assert not any(c < " " and c not in "\t\n\r" for r in rows for text in r.record.values() for c in text)
