@@ -16,9 +16,9 @@ import heapq
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 from math import exp
 
 import numpy as np
@@ -32,16 +32,18 @@ SAMPLES = 2
 #: A vocabulary made by merges ranks its pieces instead of weighing them: piece r then weighs 1 / (r + RANK_SHIFT), as word counts do.
 RANK_SHIFT = 10
 BYTE_WEIGHT = 1e-5
-#: Lattices of words are kept between texts, up to this many words; texts are taken in parts of about this many characters.
-MAX_WORDS, PART_CHARS = 60_000, 2_000_000
+#: Texts are taken in parts of about this many characters, which share the lattices of their words.
+PART_CHARS = 4_000_000
 #: Beginnings less likely than this beside the most likely one can't hold the next segmentation.
 NEGLIGIBLE = -50.0
-_SPACE = "▁"
+_SPACE, _CHAR_BITS = "▁", 21
 #: A word with the spaces before it. Runs of more than 32 characters are cut there, which keeps weights within what a float holds.
 _WORD = re.compile(f"{_SPACE}{{0,16}}[^{_SPACE}\n]{{1,32}}|{_SPACE}{{1,16}}|\n")
 
 
 class Segmenter:
+    """The pieces of a vocabulary with their weights, as a tree of characters in arrays."""
+
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = [i for i in range(self.processor.get_piece_size()) if not (
@@ -52,87 +54,139 @@ class Segmenter:
             weights = {i: 1 / (RANK_SHIFT - s) / total for i, s in scores.items()}
         else:
             weights = {i: exp(s) for i, s in scores.items()}
-        self.pieces = {self.processor.id_to_piece(i): (i, w) for i, w in weights.items()}
-        self.longest = max(map(len, self.pieces))
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with no words. A word's places are states; a state's edges are pieces, the likeliest first."""
-        self.words: dict[str, int] = {}
-        self.first, self.edges, self.arrays = array("q", [0]), array("d"), None
-
-    def _add(self, word: str) -> int:
-        """Add the lattice of a word and return its first state."""
-        n, base, pieces = len(word), len(self.first) - 1, self.pieces
-        ahead = [1.0] * (n + 1)  # the weight of all ways from a place to the end
-        states: list = [None] * n
-        for i in range(n - 1, -1, -1):
-            out = []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = pieces.get(word[i:j])
-                if found:
-                    out.append((found[1] * ahead[j], found[0], base + j if j < n else -1))
-            if word[i] not in pieces:  # spelled in bytes, each but the last leading to a state of its own
-                codes = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in word[i].encode("utf-8", "replace")]
-                more, after = base + len(states), base + i + 1 if i + 1 < n else -1
-                out.append((BYTE_WEIGHT * ahead[i + 1], codes[0], more if len(codes) > 1 else after))
-                states += [[(1.0, c, more + k if k < len(codes) - 1 else after)] for k, c in enumerate(codes[1:], 1)]
-            if len(out) > 1:
-                out.sort(reverse=True)
-            ahead[i] = sum([e[0] for e in out])
-            states[i] = out
-        for out in states:
-            for edge in out:
-                self.edges.extend(edge)
-            self.first.append(self.first[-1] + len(out))
-        return base
-
-    def states(self, text: str) -> list[int]:
-        """The first state of each word of a text, with a space before it as the vocabulary expects."""
-        found, words = [], self.words
-        for word in _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else ():
-            state = words.get(word)
-            if state is None:
-                state = words[word] = self._add(word)
-                self.arrays = None
-            found.append(state)
-        return found
-
-    def _arrays(self) -> tuple[np.ndarray, ...]:
-        """For each edge its log-probability, the share of its state's edges up to it, piece and next state; for each state its first edge."""
-        if self.arrays is None:
-            edges, first = np.array(self.edges).reshape(-1, 3), np.array(self.first)
-            weight, sizes = edges[:, 0], np.diff(first)
-            p = weight / np.repeat(np.add.reduceat(weight, first[:-1]), sizes)
-            sums = np.cumsum(p)
-            share = sums - np.repeat(np.concatenate(([0.0], sums[first[1:-1] - 1])), sizes)
-            share[first[1:] - 1] = 2.0
-            self.arrays = np.log(p), share, edges[:, 1].astype(np.int32), edges[:, 2].astype(np.int64), first
-        return self.arrays
+        nodes, links = {"": 0}, []
+        for piece in map(self.processor.id_to_piece, ids):
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    links.append((nodes[piece[:end - 1]] << _CHAR_BITS | ord(piece[end - 1]), len(nodes)))
+                    nodes[piece[:end]] = len(nodes)
+        self.links, self.children = np.array(sorted(links)).T.copy()
+        self.piece, self.weight = np.full(len(nodes), -1, dtype=np.int32), np.zeros(len(nodes))
+        for i in ids:
+            node = nodes[self.processor.id_to_piece(i)]
+            self.piece[node], self.weight[node] = i, weights[i]
+        self.inner = np.zeros(len(nodes), dtype=bool)  # nodes that longer pieces pass through
+        self.inner[self.links >> _CHAR_BITS] = True
+        self.byte_ids = np.array([self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
+
+    def matches(self, chars: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 1 on: the places where a piece of that length begins, its id and its weight.
+
+        ``left`` counts the characters from a place to its word's end. A character that is no piece is spelled in bytes:
+        its id is that of the byte, or the negative of its code point where it takes several bytes.
+        """
+        at, node, length = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), dtype=np.int64), 1
+        while len(at):
+            wanted = node << _CHAR_BITS | chars[at + length - 1]
+            link = np.minimum(np.searchsorted(self.links, wanted), len(self.links) - 1)
+            known = self.links[link] == wanted
+            at, node = at[known], self.children[link[known]]
+            whole = self.piece[node] >= 0
+            places, ids, weights = at[whole], self.piece[node[whole]], self.weight[node[whole]]
+            if length == 1:
+                spelled = np.ones(len(chars), dtype=bool)
+                spelled[places] = False
+                spelled = np.flatnonzero(spelled)
+                codes = chars[spelled]
+                places, weights = np.concatenate((places, spelled)), np.concatenate((weights, np.full(len(spelled), BYTE_WEIGHT)))
+                ids = np.concatenate((ids, np.where(codes < 128, self.byte_ids[codes & 127], -codes)))
+            yield places, ids, weights
+            more = self.inner[node] & (left[at] > length)
+            at, node, length = at[more], node[more], length + 1
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """``ids`` with each negative code point replaced by the ids of its bytes."""
+        odd = ids < 0
+        if not odd.any():
+            return ids
+        spelled = [chr(-i).encode("utf-8", "replace") for i in ids[odd].tolist()]
+        sizes = np.ones(len(ids), dtype=np.int64)
+        sizes[odd] = [len(s) for s in spelled]
+        out = np.repeat(ids, sizes)
+        out[np.repeat(odd, sizes)] = self.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
+        return out
+
+    def decode(self, ids: list[int]) -> str:
+        return self.processor.decode(ids)
+
+
+class Lattice:
+    """All ways to cut the words of some texts into pieces.
+
+    Each place in a distinct word is a state, and each piece that can begin there an edge to a later state, or to -1 at the
+    word's end. States are numbered by their distance from that end, so the weights of all ways onward are summed for one distance at a time.
+    """
+
+    def __init__(self, segmenter: Segmenter, texts: Iterable[str | None]):
+        # A space goes before each text, as the vocabulary expects.
+        cut = [_WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else [] for text in texts]
+        distinct = dict.fromkeys(chain.from_iterable(cut))
+        self.segmenter = segmenter
+        sizes = np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct))
+        ends = np.cumsum(sizes)
+        chars = np.frombuffer("".join(distinct).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
+        left = np.repeat(ends, sizes) - np.arange(len(chars))
+        state = np.empty(len(chars), dtype=np.int32)
+        state[np.argsort(left.astype(np.uint8), kind="stable")] = np.arange(len(chars), dtype=np.int32)
+        #: The first state of each word of each text.
+        begins = dict(zip(distinct, state[ends - sizes].tolist()))
+        self.starts = [np.array([begins[word] for word in words], dtype=np.int32) for words in cut]
+
+        found = list(segmenter.matches(chars, left))
+        count = np.zeros(len(chars), dtype=np.int64)
+        for places, _, _ in found:
+            count[state[places]] += 1
+        self.first = np.concatenate(([0], np.cumsum(count)))
+        free, total = self.first[:-1].copy(), int(self.first[-1])
+        weight, self.piece, self.onward = np.empty(total), np.empty(total, dtype=np.int32), np.full(total, -1, dtype=np.int32)
+        while found:  # the longest pieces, which are mostly the likeliest, come first
+            length = len(found)
+            places, ids, weights = found.pop()
+            own = state[places]
+            edge = free[own]
+            free[own] += 1
+            weight[edge], self.piece[edge] = weights, ids
+            inner = left[places] > length
+            self.onward[edge[inner]] = state[places[inner] + length]
+
+        ahead = np.ones(len(chars) + 1)  # the weight of all ways from a state to the end; the last is that of the end itself
+        begin = 0
+        for end in np.cumsum(np.bincount(left)[1:]).tolist():
+            edges = slice(self.first[begin], self.first[end])
+            weight[edges] *= ahead[self.onward[edges]]
+            ahead[begin:end] = np.add.reduceat(weight[edges], self.first[begin:end] - self.first[begin])
+            begin = end
+        weight /= np.repeat(ahead[:-1], count)
+        self.log_p = np.log(weight)
+        #: The share of a state's edges up to each edge.
+        sums = np.concatenate(([0.0], np.cumsum(weight)))
+        self.share = sums[1:] - np.repeat(sums[self.first[:-1]], count)
+        self.share[self.first[1:] - 1] = 2.0
 
     def _walk(self, states: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Random edges from each state to the end of its word, word after word."""
-        _, share, _, onward, first = self._arrays()
-        words, edges, at = [], [np.empty(0, dtype=np.int64)], np.arange(len(states))
+        share, onward, first = self.share, self.onward, self.first
+        words, edges, at = [], [], np.arange(len(states), dtype=np.int32)
         while len(at):
             chosen, u = first[states], rng.random(len(at))
-            over = np.flatnonzero(share[chosen] < u)
+            over = (share[chosen] < u).nonzero()[0]
             while len(over):
-                chosen[over] += 1
-                over = over[share[chosen[over]] < u[over]]
+                further = chosen[over] + 1
+                chosen[over] = further
+                over = over[share[further] < u[over]]
             words.append(at)
             edges.append(chosen)
             states = onward[chosen]
-            going = np.flatnonzero(states >= 0)
+            going = states >= 0
             at, states = at[going], states[going]
-        return np.concatenate(edges)[np.argsort(np.concatenate(words), kind="stable")] if words else edges[0]
+        return np.concatenate(edges)[np.concatenate(words).argsort(kind="stable")] if words else np.empty(0, dtype=np.int64)
 
-    def sample(self, starts: list[int], k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+    def sample(self, words: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
         """At most ``k`` distinct segmentations of a text, given by its states: piece ids, log-probability and log inclusion score."""
-        if not starts:
+        if not len(words):
             return [(np.empty(0, dtype=np.int32), 0.0, 0.0)]
-        rng, words = np.random.default_rng(seed), np.array(starts)
-        log_p, _, piece, onward, first = self._arrays()
+        rng = np.random.default_rng(seed)
+        log_p, onward, first = self.log_p, self.onward, self.first
         queue: list[tuple] = []
 
         def bound(log_mass: np.ndarray, most: float) -> np.ndarray:
@@ -158,7 +212,7 @@ class Segmenter:
             negative, _, step, used, old = heapq.heappop(queue)
             value = -negative
             state = int(np.searchsorted(first, used[0], side="right")) - 1
-            others = np.setdiff1d(np.arange(first[state], first[state + 1]), used)
+            others = np.array([e for e in range(first[state], first[state + 1]) if e not in used])
             p = np.exp(log_p[others])
             edge = int(rng.choice(others, p=p / p.sum()))
             if len(others) > 1:
@@ -170,10 +224,7 @@ class Segmenter:
         # A segmentation is included if its perturbed value exceeds that of the first one left out.
         least = -queue[0][0] if queue else -np.inf
         included = lambda p: p - least if p - least < -30 else float(np.log(-np.expm1(-np.exp(p - least))))
-        return [(piece[path], p, included(p) if queue else 0.0) for path, p in found]
-
-    def decode(self, ids: list[int]) -> str:
-        return self.processor.decode(ids)
+        return [(self.segmenter.spell(self.piece[path]), p, included(p) if queue else 0.0) for path, p in found]
 
 
 @cache
@@ -200,11 +251,9 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, see
         for frame in frames:
             sizes = frame["text"].str.len().fillna(0).cumsum() // PART_CHARS
             for _, part in frame.groupby(sizes.to_numpy()):
-                if len(own.words) > MAX_WORDS:
-                    own.forget()
-                starts = [own.states(text or "") for text in part["text"]]  # all words before the first sample
-                rows = [(doc_id, i, *found) for doc_id, words in zip(part["doc_id"].astype(object), starts)
-                        for i, found in enumerate(own.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
+                lattice = Lattice(own, part["text"])
+                rows = [(doc_id, i, *found) for doc_id, words in zip(part["doc_id"].astype(object), lattice.starts)
+                        for i, found in enumerate(lattice.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
                 yield pd.DataFrame(rows, columns=["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
