@@ -369,7 +369,7 @@ SELECT (row_number() OVER (ORDER BY {mkey('property_status')} ASC NULLS FIRST, c
 # ---------------------------------------------------------------- the full export (82 labelled columns)
 
 # Export labels in the target's import order, each with its source: a source column of
-# crm_client (pass-through), or one of the computed values below. Two labels repeat
+# crm_client or crm_client_detail (pass-through), or one of the computed values below. Two labels repeat
 # ('TV Models', 'Notes'); the second copy is written as 'TV Models.1' and 'Notes.1'.
 EXPORT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("CRM Client Id", "client_id"), ("Property Name", "client_name"), ("Company or Property?", "=class"),
@@ -380,43 +380,45 @@ EXPORT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("Account Manager", "=account_manager"), ("Brand", "=brand"), ("Sub-brand", "=sub_brand"),
     ("Solution Type", "=btv_type_name"), ("Number of Installed TVs", "number_of_tvs"),
     ("STB Model", "=type_btv_stb_model_name"), ("Remote Model", "=type_remote_name"), ("TV Models", "btv_tv_models"),
-    ("Hibox Server", "=hibox_server"), ("PMS Type", "=pms_type"), ("Number of TV Channels", "btv_number_of_channels"),
-    ("TV Channel Provider", "btv_ftg_provider"), ("TV Channel Encryption Type", "encryption_type_used"),
+    ("Hibox Server", "=hibox_server"), ("PMS Type", "=pms_type"), ("Number of TV Channels", "number_of_channels"),
+    ("TV Channel Provider", "channel_provider"), ("TV Channel Encryption Type", "channel_encryption"),
     ("System Notes", "btv_property_notes"), ("Brand Property Code", "=brand_property_code"),
     ("Previous Names", "previous_names"), ("Total Number of Rooms", "number_of_rooms"),
-    ("TV Brand", "guestcast_tv_brands"), ("TV Models", "guestcast_tv_models"), ("Remote Type", "guestcast_remote_model"),
-    ("Installed By", "installed_by_subcontractor"), ("Notes", "guestcast_additional_notes"),
-    ("Set-top Box Type", "guestcast_type_of_set_top_box"), ("Chromecast HDMI Port", "guestcast_tv_hdmi_port"),
-    ("Chromecast SSID", "guestcast_ssid"), ("Chromecast SSID Passphrase", "guestcast_wifi_password"),
-    ("Google Home Username", "guestcast_google_account"), ("Google Home Password", "guestcast_google_account_password"),
-    ("Google Home Recovery Phone / Email", "guestcast_google_account_recovery_phone_email"),
-    ("Casting Receiver App ID", "guestcast_casting_app_id"), ("Casting Recieving App Name", "guestcast_casting_app_name"),
-    ("Chromecast Country Code", "guestcast_country_code"), ("Client Registration QR URL", "guestcast_casting_url_ip"),
+    ("TV Brand", "cast_tv_brands"), ("TV Models", "cast_tv_models"), ("Remote Type", "cast_remote_model"),
+    ("Installed By", "installed_by"), ("Notes", "cast_notes"),
+    ("Set-top Box Type", "cast_set_top_box"), ("Chromecast HDMI Port", "cast_hdmi_port"),
+    ("Chromecast SSID", "cast_ssid"), ("Chromecast SSID Passphrase", "guestcast_wifi_password"),
+    ("Google Home Username", "cast_account"), ("Google Home Password", "cast_account_password"),
+    ("Google Home Recovery Phone / Email", "cast_account_recovery"),
+    ("Casting Receiver App ID", "cast_app_id"), ("Casting Recieving App Name", "cast_app_name"),
+    ("Chromecast Country Code", "cast_country_code"), ("Client Registration QR URL", "cast_url"),
     ("Type", "=tent_type_name"), ("Custom Design", "tent_is_custom_design"),
     ("Custom Design Replacement Cost", "replacement_tent_card_cost"),
     ("Custom Design Details", "replacement_tent_card_notes"), ("Toll Free Number", "=toll_free_number"),
-    ("Time Zone", "time_zone"), ("CAS Property ID", "external_id_cas"), ("Nagios API User", "nagios_user_name"),
-    ("Nagios API Key", "nagios_auth_token"), ("Has Credit Card Transactions", "has_cc_transactions"),
-    ("Has PMS Transacations", "has_pms_transactions"), ("Using ViperNet Merchant Account", "viper_net"),
-    ("Fusion Merchant Account ID", "fusion_account_id"), ("Network Infrastructure Type", "=type_wifi_system_name"),
+    ("Time Zone", "time_zone"), ("CAS Property ID", "cas_property_id"), ("Nagios API User", "monitoring_user"),
+    ("Nagios API Key", "monitoring_token"), ("Has Credit Card Transactions", "has_card_transactions"),
+    ("Has PMS Transacations", "has_pms_transactions"), ("Using ViperNet Merchant Account", "uses_own_merchant_account"),
+    ("Fusion Merchant Account ID", "merchant_account_id"), ("Network Infrastructure Type", "=type_wifi_system_name"),
     ("In-room Wired Ports", "has_wired_internet"), ("Nagios Property Name", "monitoring_name"),
-    ("System Summary", "tech_system_summary"), ("Device Locations", "tech_device_locations"),
-    ("Troubleshooting Notes", "troubleshooting_notes"), ("WAN IP Information", "tech_ip_info"),
-    ("ISP Information", "tech_isp_info"), ("Curcuit Size", "circuit_size"), ("Convention Details", "convention_details"),
+    ("System Summary", "system_summary"), ("Device Locations", "device_locations"),
+    ("Troubleshooting Notes", "troubleshooting_notes"), ("WAN IP Information", "ip_info"),
+    ("ISP Information", "isp_info"), ("Curcuit Size", "circuit_size"), ("Convention Details", "convention_details"),
     ("Conference Tool URL", "conference_tool_url"), ("Conference Portal URL", "convention_portal_url"),
-    ("Notes", "convention_notes"), ("Authentication Notes", "auth_property_notes"),
-    ("Captive Portal URl", "portal_page_url"), ("Landing Page URL", "landing_page"),
+    ("Notes", "convention_notes"), ("Authentication Notes", "auth_notes"),
+    ("Captive Portal URl", "portal_page_url"), ("Landing Page URL", "landing_page_url"),
     ("PMS Integration", "has_pms_integration"), ("Chatter -- Created Date", "created_date"),
     ("Chatter -- Last Updated Date", "last_updated_date"), ("Chatter -- Last Updated By", "last_updated_by_id"),
 )
 
 
-def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: DataFrame, persons: DataFrame) -> DataFrame:
-    """The full export: live properties, 82 labelled columns, with ``export_pos`` (status order, nulls first).
+def labelled_properties(clients: DataFrame, details: DataFrame, type_code: DataFrame, addresses: DataFrame,
+                        persons: DataFrame) -> DataFrame:
+    """Live properties with the 82 labelled columns, in no order.
 
-    Pass-through columns the client table does not carry are exported as null.
+    A client without a row in ``details`` has nulls in the columns taken from there. A source column that neither
+    table has raises an error.
     """
-    rows = live_properties(lookup_labels(clients, type_code, CLIENT_LOOKUPS), type_code)
+    rows = live_properties(lookup_labels(clients, type_code, CLIENT_LOOKUPS), type_code).join(details, "client_id", "left")
     rows = with_address(rows, addresses)
     rows = with_account_manager(rows, persons)
     computed = {
@@ -432,19 +434,14 @@ def property_export_frame(clients: DataFrame, type_code: DataFrame, addresses: D
         "pms_type": F.coalesce("type_btv_pms_name", F.lit("")),
         "brand_property_code": F.coalesce("custom_id", "import_id"),
     }
-    present = set(rows.columns)
-    labelled = []
-    for label, source in EXPORT_COLUMNS:
-        if source.startswith("="):
-            key = source[1:]
-            expr = computed.get(key, F.col(key) if key in present else F.lit(None).cast("string"))
-        else:
-            expr = F.col(source) if source in present else F.lit(None).cast("string")
-        labelled.append((label, expr))
-    labelled.append(("__status", F.col("client_status_name")))
-    flat = project_as(rows, labelled)
-    return with_positions(flat, [match_key("__status").asc_nulls_first(), F.col("`CRM Client Id`").asc()],
-                          "export_pos").drop("__status")
+    return project_as(rows, [
+        (label, computed.get(source[1:], F.col(source[1:])) if source.startswith("=") else F.col(source))
+        for label, source in EXPORT_COLUMNS])
+
+
+def _labelled(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    return labelled_properties(*[table(spark, root, name) for name in (
+        f"crm_client{suffix}", f"crm_client_detail{suffix}", "type_code", "crm_address", "crm_person")])
 
 
 def property_export(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
@@ -453,8 +450,8 @@ def property_export(spark: SparkSession, root: str, validate: bool = True) -> Da
         from ledgerline.plans.source_audits import validate_source_keys
 
         validate_source_keys(spark, root)
-    out = property_export_frame(table(spark, root, "crm_client"), table(spark, root, "type_code"),
-                                table(spark, root, "crm_address"), table(spark, root, "crm_person"))
+    out = with_positions(_labelled(spark, root), [match_key("Property Status").asc_nulls_first(), F.col("`CRM Client Id`").asc()],
+                         "export_pos")
     return out.select("export_pos", *[F.col(f"`{c}`") for c in out.columns if c != "export_pos"])
 
 
@@ -466,3 +463,26 @@ def write_property_export(spark: SparkSession, root: str, path: str) -> DataFram
     text = out.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in out.columns])
     write_feed(text, path)
     return read_written_feed(spark, path, text.columns)
+
+
+def compare_exports(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Properties whose exported values differ: ``client_id``, ``change`` ('added', 'removed' or 'changed') and ``row``, the current values."""
+    def keyed(export: DataFrame, name: str) -> DataFrame:
+        return export.select(F.col("`CRM Client Id`").alias("client_id"), F.struct(*[F.col(f"`{c}`") for c in export.columns]).alias(name))
+
+    both = keyed(current, "row").join(keyed(previous, "before"), "client_id", "full_outer")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("row").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("row").eqNullSafe(F.col("before"))).select("client_id", change.alias("change"), "row")
+
+
+def export_changes(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """What changed since the previous export. Added and changed rows are written as a headed CSV at ``path`` (a new path)."""
+    from ledgerline.sources.feeds import write_feed
+
+    found = new_output_path(spark, "export_changes")
+    compare_exports(_labelled(spark, root), _labelled(spark, root, "_prior")).write.parquet(found)
+    changes = spark.read.parquet(found)
+    rows = changes.where("change <> 'removed'").select("row.*")
+    write_feed(rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in rows.columns]),
+               path or new_output_path(spark, "export_changes_csv"))
+    return changes.select("client_id", "change")

@@ -178,13 +178,16 @@ def reconcile(feeds: dict[str, DataFrame], results: DataFrame) -> DataFrame:
     joined = lines.join(per_line, ["feed", "line_no"], "full_outer")
     in_feed = F.col("__rows").isNotNull()
     sent = F.col("__results").isNotNull()
-    return joined.groupBy("feed").agg(
+    counts = joined.groupBy("feed").agg(
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_feed_rows"),
         F.coalesce(F.sum(F.when(in_feed & sent, F.col("__rows"))), F.lit(0)).cast("long").alias("n_with_result"),
         F.coalesce(F.sum(F.when(in_feed & F.coalesce(F.col("__ok"), F.lit(False)), F.col("__rows"))), F.lit(0)).cast("long").alias("n_done"),
         F.coalesce(F.sum(F.when(in_feed & ~sent, F.col("__rows"))), F.lit(0)).cast("long").alias("n_never_sent"),
         F.coalesce(F.sum(F.when(~in_feed, F.col("__results"))), F.lit(0)).cast("long").alias("n_orphan_results"),
     )
+    # An empty feed without results has a row of zeros.
+    names = results.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, feeds))).alias("feed"))
+    return names.join(counts, "feed", "left").fillna(0)
 
 
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def dangling_codes_audit(spark: SparkSession, root: str) -> DataFrame:
     """Lookup codes used by clients that match no lookup value, per code column, with client counts.
 
     The client table is read once: its code columns are unpivoted into
-    (column, lookup, code) rows, then anti-joined with the known codes.
+    (column, lookup, code) rows and counted; only the counts are joined with the known codes.
     """
     code_col, lead_lookup = LEAD_SOURCE
     specs = [(c, lk) for c, lk, _ in CLIENT_LOOKUPS] + [(code_col, lead_lookup + ":old")]
@@ -82,8 +82,8 @@ def dangling_codes_audit(spark: SparkSession, root: str) -> DataFrame:
         type_code.where(F.col("lookup") == lead_lookup).select(
             F.lit(lead_lookup + ":old").alias("lookup_key"), F.col("old_type_id").alias("code"))
     ).where(F.col("code").isNotNull()).distinct()
-    dangling = used.join(known, ["lookup_key", "code"], "left_anti")
-    return dangling.groupBy("code_column", "code").agg(F.count(F.lit(1)).alias("n_clients"))
+    counts = used.groupBy("code_column", "lookup_key", "code").agg(F.count(F.lit(1)).alias("n_clients"))
+    return counts.join(known, ["lookup_key", "code"], "left_anti").select("code_column", "code", "n_clients")
 
 
 def _dangling_sql():

@@ -67,3 +67,23 @@ def test_property_export_written_as_csv(spark, sf001, scratch):
     back = ex.write_property_export(spark, sf001, f"{scratch}/export")
     assert back.count() == ex.live_property_core(spark, sf001).count()
     assert back.columns[0] == "export_pos" and "Notes.1" in back.columns
+
+
+def test_export_changes(spark, sf001, scratch):
+    now, before = ex._labelled(spark, sf001), ex._labelled(spark, sf001, "_prior")
+    forth = {r.client_id: r.change for r in ex.export_changes(spark, sf001, f"{scratch}/changes").collect()}
+    back = {r.client_id: r.change for r in ex.compare_exports(before, now).collect()}
+    other = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert set(forth.values()) == set(other) and back == {k: other[v] for k, v in forth.items()}
+    assert ex.compare_exports(now, now).count() == 0
+    old, new = ({r["CRM Client Id"]: tuple(r) for r in df.collect()} for df in (before, now))
+    assert set(forth) == {k for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    sent = spark.read.csv(f"{scratch}/changes", header=True, multiLine=True, escape='"')
+    assert len(sent.columns) == 82 and sent.count() == sum(v != "removed" for v in forth.values())
+
+
+def test_export_fails_without_a_source_column(spark, sf001):
+    tables = [ex.table(spark, sf001, t) for t in ("crm_client", "crm_client_detail", "type_code", "crm_address", "crm_person")]
+    tables[1] = tables[1].drop("circuit_size")
+    with pytest.raises(Exception, match="circuit_size"):
+        ex.labelled_properties(*tables)

@@ -50,3 +50,10 @@ def test_lead_state_merges_in_any_order_and_idempotently(spark, sf001):
     want = sorted(tuple(r) for r in all_at_once.collect())
     assert fold(runs) == want
     assert fold(list(reversed(runs)) + runs[:1]) == want
+
+
+def test_empty_feed_is_reconciled(spark):
+    lines = spark.range(3).withColumnRenamed("id", "line_no")
+    results = spark.createDataFrame([("full", 0, "created")], "feed string, line_no long, status string")
+    rows = lg.reconcile({"full": lines, "empty": lines.where("line_no < 0")}, results).collect()
+    assert sorted(map(tuple, rows)) == [("empty", 0, 0, 0, 0, 0), ("full", 3, 1, 1, 2, 0)]
