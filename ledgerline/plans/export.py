@@ -1,8 +1,8 @@
 """The property export: classify clients, resolve lookups, enrich, filter, recode and order.
 
 Every job here is one lazy plan over the CRM's source tables (``crm_client``,
-``type_code``, ``crm_address``, ``crm_person``). Lookups are broadcast after a
-size check; the address and staff joins are left to adaptive execution.
+``crm_client_detail``, ``type_code``, ``crm_address``, ``crm_person``). All joins
+are without hints, so Spark picks their method by measured size.
 """
 
 from __future__ import annotations

@@ -33,10 +33,12 @@ from ledgerline.plans.feeds import (
 FEED_TABLES = ("lead_client", "lead_person", "lead_service", "lead_note", "sale_order", "proposal_line")
 
 
-def unpivot(df: DataFrame, columns, keep=()) -> DataFrame:
-    """Rows of (kept columns..., column_name, value) for every listed column, in one pass."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
-    return df.select(*keep, cells.alias("__cell")).select(*keep, "__cell.column_name", "__cell.value")
+def unpivot(df: DataFrame, columns, keep=(), where=None) -> DataFrame:
+    """Rows of (kept columns..., column_name, value) for every listed column, or its cells that pass ``where``, in one pass."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    if where is not None:
+        cells = F.filter(cells, lambda cell: where(cell["value"]))
+    return df.select(*keep, F.explode(cells).alias("__cell")).select(*keep, "__cell.column_name", "__cell.value")
 
 
 def feed_token_profile(spark: SparkSession, root: str, tokens=MISSING_TOKENS) -> DataFrame:
@@ -71,7 +73,7 @@ def control_char_audit(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in FEED_TABLES:
         df = table(spark, root, name)
-        cells = unpivot(df, text_columns(df), keep=["line_no"]).where(has_control_chars("value"))
+        cells = unpivot(df, text_columns(df), keep=["line_no"], where=has_control_chars)
         parts.append(cells.select(F.lit(name).alias("feed"), "column_name", "line_no",
                                   count_control_chars("value").alias("n")))
     cells = reduce(DataFrame.unionByName, parts)
@@ -144,10 +146,12 @@ def lead_client_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Leads exported more than once, their line numbers, and whether all copies agree cell for cell."""
     df = table(spark, root, "lead_client")
     body = F.struct(*[F.col(c) for c in df.columns if c != "line_no"])
-    return df.groupBy("crm_client_id").agg(
+    # Only the few repeated leads are read in full width.
+    repeated = df.groupBy(F.col("crm_client_id").alias("__id")).count().where("count > 1")
+    return df.join(repeated, F.col("crm_client_id").eqNullSafe(F.col("__id")), "left_semi").groupBy("crm_client_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("line_no")).alias("line_nos"),
         F.min(body).alias("__lo"), F.max(body).alias("__hi"),
-    ).where(F.col("n_rows") >= 2).select(
+    ).select(
         "crm_client_id", "n_rows", "line_nos", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"))
 
 

@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -352,9 +353,19 @@ def load_opportunities(spark: SparkSession, root: str, send: Send, out_path: str
 
 def resume_lead_history(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None,
                         raise_on_failure: bool = True) -> DataFrame:
-    """Restart the lead history load: send only rows without a successful result, as a new appended run."""
+    """Restart the lead history load: send only rows without a successful result, as a new appended run.
+
+    Results count as earlier ones whether they are in the ``load_result`` table or in runs appended to ``ledger_path`` before.
+    """
+    stored = table(spark, root, "load_result")
+    if ledger_path:
+        try:
+            stored = stored.unionByName(spark.read.parquet(ledger_path))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
     ledger = resume_feed(spark, table(spark, root, "lead_note"), FEEDS["lead_history"], send,
-                         table(spark, root, "load_result"), ledger_path or new_output_path(spark, "load_result"),
+                         stored, ledger_path or new_output_path(spark, "load_result"),
                          raise_on_failure=raise_on_failure)
     return ledger.select("run_seq", "line_no", "batch_id", "record", "attempts", "status", "error")
 

@@ -7,16 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.rules import PROPERTY_TYPE_RECODES, recode
+from ledgerline.functions.rules import PROPERTY_OVERRIDE_IDS, PROPERTY_TYPE_RECODES, recode
 from ledgerline.functions.text import match_key
-from ledgerline.operators.conform import CLIENT_LOOKUPS, LEAD_SOURCE
+from ledgerline.operators.conform import CLIENT_LOOKUPS, LEAD_SOURCE, client_class, live_client_condition
 from ledgerline.plans.common import recode_sql, table
 from ledgerline.plans.export import (
     CLASS_CASE_SQL,
     CLIENT_TYPED_SQL,
     LIVE_SQL,
-    classified,
-    live,
     with_type_name,
 )
 
@@ -27,13 +25,11 @@ def property_type_recode_audit(spark: SparkSession, root: str) -> DataFrame:
         "client_id", "number_of_rooms", "type_property_id", "is_parent_company", "is_deleted", "is_prospect",
         "is_admin_company")
     type_code = table(spark, root, "type_code")
-    typed = with_type_name(clients, type_code)
-    props = (classified(live(typed, type_code), type_code).where(F.col("class") == "Property")
-             .select("client_id", F.lit(1).alias("__live_property")))
-    rows = typed.join(props, "client_id", "left")
-    return rows.groupBy(F.col("type_property_name").alias("raw_type")).agg(
+    client_id, type_name = F.col("client_id"), F.col("type_property_name")
+    is_property = client_class(client_id, F.col("number_of_rooms"), type_name, F.col("is_parent_company"), PROPERTY_OVERRIDE_IDS) == "Property"
+    return with_type_name(clients, type_code).groupBy(type_name.alias("raw_type")).agg(
         F.count(F.lit(1)).alias("n_clients"),
-        F.coalesce(F.sum("__live_property"), F.lit(0)).cast("long").alias("n_live_property"),
+        F.count_if(live_client_condition(client_id, type_name) & is_property).alias("n_live_property"),
     ).select("raw_type", recode(F.col("raw_type"), PROPERTY_TYPE_RECODES).alias("property_type"), "n_clients",
              "n_live_property")
 

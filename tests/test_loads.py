@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import trim_unicode
-from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, load_grouped_feed, resume_feed
+from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, load_grouped_feed, resume_feed, resume_lead_history
 from ledgerline.sources import read_feed, read_feed_verbatim, read_written_feed
 
 
@@ -65,6 +65,14 @@ def test_resume_sends_only_pending_rows(spark, scratch):
     assert ledger.count() == 40 and ledger.where("status IS NOT NULL").count() == 30
 
 
+def test_resumed_history_load_continues_from_its_own_runs(spark, sf0001, scratch):
+    run = lambda refused: [r.line_no for r in resume_lead_history(
+        spark, sf0001, RefuseBatches(refused), f"{scratch}/ledger", raise_on_failure=False).where("status IS NOT NULL").collect()]
+    first, second = run({1}), run(())
+    assert len(first) == 100 and second and not set(first) & set(second)
+    assert run(()) == []
+
+
 def test_every_loader_has_settings():
     assert {"companies", "addresses", "individuals", "properties", "site_surveys", "lead_clients", "lead_persons",
             "lead_services", "lead_history", "opportunities", "sale_orders", "order_lines"} <= set(FEEDS)
