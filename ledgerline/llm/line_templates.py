@@ -5,10 +5,14 @@ tokens, then by the leading tokens. Runs of digits stand for any number, and the
 quarter of a line's tokens is a variable field, so notices that differ in a date, a version
 or a closing name share one template.
 
-A template is boilerplate when it is found in at least ``MIN_CONTEXTS`` different
-surroundings, and in at least half as many surroundings as documents. The surroundings of a
-line are the opening words of the longest other line in its document. Copies of one document
-have the same surroundings, so their lines stay for the removal of near duplicates to judge.
+A template is boilerplate when at least ``MIN_CONTEXTS`` unrelated texts have it. To count these, texts are
+taken in a fixed order, and one is unrelated to those before it if at least an eighth of it is lines of which
+neither the opening nor the closing words were seen before. So a group of copies counts about once, however large it is,
+and its own lines stay for the removal of near duplicates to judge; and other boilerplate in a text, however long
+its lines are, doesn't hide what is new in it.
+
+About one in 40 edited copies looks new by chance. So unrelated texts must also be a twentieth of all different texts that
+have the template; exact copies are one text.
 """
 
 from __future__ import annotations
@@ -16,44 +20,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, written
 from ledgerline.llm.words import let
 
 MIN_TOKENS = 4
 MIN_CONTEXTS = 3
+#: The least part of a text that must be new, and of a template's texts that must be unrelated, as one in so many.
+NEW_PART, UNRELATED_PART = 8, 20
+
+
+def _masked(line: Column) -> Column:
+    return F.regexp_replace(F.btrim(line), "[0-9]+", "0")
+
+
+def _tokens(masked: Column) -> Column:
+    return F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
+
+
+def _first(masked: Column, n: Column) -> Column:
+    """The first ``n`` tokens, or the last ones if ``n`` is negative."""
+    return F.call_function("substring_index", masked, F.lit(" "), n.cast("int"))
+
+
+def _key(masked: Column, n: Column) -> Column:
+    return F.when(n >= MIN_TOKENS, F.xxhash64(n, _first(masked, F.ceil(n * 0.75))))
 
 
 def template_key(line: Column) -> Column:
     """The hash of a line's path in the tree, or null for a line of fewer than ``MIN_TOKENS`` tokens."""
-    masked = F.regexp_replace(F.btrim(line), "[0-9]+", "0")
-    return let(masked, lambda m: let(F.length(m) - F.length(F.replace(m, F.lit(" "), F.lit(""))) + 1, lambda n: F.when(
-        n >= MIN_TOKENS,
-        F.xxhash64(n, F.call_function("substring_index", m, F.lit(" "), F.ceil(n * 0.75).cast("int"))))))
+    return let(_masked(line), lambda m: let(_tokens(m), lambda n: _key(m, n)))
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _keys_in_context(text: Column) -> Column:
-    """``key, context`` of each distinct template of a text."""
-    def with_context(lines: Column) -> Column:
-        sized = F.transform(lines, lambda x, i: F.struct(
-            F.length(x).alias("size"), (-i).alias("at"), F.xxhash64(F.substring_index(x, " ", 3)).alias("opening")))
-        return let(F.slice(F.sort_array(sized, asc=False), 1, 2), lambda top: F.transform(
-            lines, lambda x, i: F.struct(
-                template_key(x).alias("key"),
-                F.when(F.get(top, F.lit(0))["at"] == -i, F.get(top, F.lit(1))["opening"])
-                .otherwise(F.get(top, F.lit(0))["opening"]).alias("context"))))
+def _parsed_lines(text: Column) -> Column:
+    """``at, size, key, opening, closing`` of each line that is not empty; the last three are hashes."""
+    def parsed(line: Column, at: Column) -> Column:
+        def of(m: Column, n: Column) -> Column:
+            width = F.when(n >= 16, 8).when(n >= 8, 4).otherwise(F.greatest(F.floor(n / 2), F.lit(1)))
+            return F.struct(at.alias("at"), F.length(line).alias("size"), _key(m, n).alias("key"),
+                            F.xxhash64(_first(m, width)).alias("opening"), F.xxhash64(_first(m, -width)).alias("closing"))
+        return let(_masked(line), lambda m: let(_tokens(m), lambda n: of(m, n)))
+
+    return F.filter(F.transform(_lines(text), parsed), lambda x: x["size"] > 0)
 
-    return F.array_distinct(F.filter(let(_lines(text), with_context), lambda x: x["key"].isNotNull()))
 
+def _unrelated_texts(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each text with enough new lines, from one row ``text, chars, size, opening, closing`` for each line."""
+    ends = lines.select("text", "chars", "size", F.posexplode(F.array("opening", "closing")).alias("end", "words"))
+    first = (ends.groupBy("end", "words", "text", "chars").agg(F.sum("size").alias("size"))
+             .groupBy("end", "words").agg(F.min(F.struct("text", "chars", "size")).alias("f")).select("end", "f.*"))
+    new = lambda end: F.sum(F.when(F.col("end") == end, F.col("size")).otherwise(0))
+    return (first.groupBy("text", "chars").agg(F.least(new(0), new(1)).alias("new"))
+            .where(NEW_PART * F.col("new") >= F.col("chars")).select("text"))
 
-def recurring_templates(keys: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """The ``key`` of each boilerplate template, from one row ``key, context`` for each document that has it."""
-    return (keys.groupBy("key", "context").agg(F.count("*").alias("documents"))
-            .groupBy("key").agg(F.count("context").alias("contexts"), F.sum("documents").alias("documents"))
-            .where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("documents")))
+
+def recurring_templates(lines: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+    """The ``key`` of each boilerplate template, from rows ``text, chars, at, size, key, opening, closing``.
+
+    ``text`` is a hash of the whole text, so lines of exact copies are the same rows.
+    """
+    lines = lines.dropDuplicates(["text", "at"])
+    unrelated = _unrelated_texts(lines).withColumn("unrelated", F.lit(1))
+    return (lines.where("key IS NOT NULL").select("key", "text").distinct().join(unrelated, "text", "left")
+            .groupBy("key").agg(F.count("unrelated").alias("contexts"), F.count("*").alias("texts"))
+            .where((F.col("contexts") >= min_contexts) & (UNRELATED_PART * F.col("contexts") >= F.col("texts")))
             .select("key"))
 
 
@@ -65,9 +98,11 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty texts included. Repeated rows are treated alike. Rows keep all their columns; a column
     named ``dropped_lines`` is replaced.
     """
-    keys = docs.select(F.col(id_col).alias("id"), F.explode(_keys_in_context(F.col(text_col))).alias("k")).select("id", "k.*")
+    text = F.col(text_col)
+    lines = written(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"), F.length(text).alias("chars"),
+                                F.explode(_parsed_lines(text)).alias("l")).select("id", "text", "chars", "l.*"), "parsed-lines")
     # An id has few boilerplate templates: at most as many as its text has lines.
-    marked = (keys.join(recurring_templates(keys.select("key", "context"), min_contexts), "key", "left_semi")
+    marked = (lines.select("id", "key").join(recurring_templates(lines.drop("id"), min_contexts), "key", "left_semi")
               .groupBy("id").agg(F.collect_set("key").alias("recurring")))
     joined = docs.drop("dropped_lines").join(marked, docs[id_col].eqNullSafe(marked["id"]), "left")
     kept = let(_lines(F.col(text_col)), lambda lines: F.filter(
