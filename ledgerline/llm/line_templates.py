@@ -1,9 +1,9 @@
 """Removal of lines that recur across unrelated documents, such as licence notices and navigation text.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by the number of
-tokens, then by the leading tokens. Runs of digits stand for any number, and the last
-quarter of a line's tokens is a variable field, so notices that differ in a date, a version
-or a closing name share one template.
+tokens, then by the leading tokens. Runs of digits stand for any number. In long lines the last
+quarter of the tokens is a variable field, as long as ``MIN_FIXED_TOKENS`` tokens before it identify the line. So
+notices that differ in a date, a version or a closing name share one template, and short lines must recur whole.
 
 A template is boilerplate when at least ``MIN_CONTEXTS`` unrelated texts have it. To count these, texts are
 taken in a fixed order, and one is unrelated to those before it if at least an eighth of it is lines of which
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read, written
 from ledgerline.llm.words import let
 
-MIN_TOKENS = 4
+MIN_TOKENS, MIN_FIXED_TOKENS = 4, 12
 MIN_CONTEXTS = 3
 #: The least part of a text that must be new, and of a template's texts that must be unrelated, as one in so many.
 NEW_PART, UNRELATED_PART = 8, 20
@@ -43,7 +43,7 @@ def _first(masked: Column, n: Column) -> Column:
 
 
 def _key(masked: Column, n: Column) -> Column:
-    return F.when(n >= MIN_TOKENS, F.xxhash64(n, _first(masked, F.ceil(n * 0.75))))
+    return F.when(n >= MIN_TOKENS, F.xxhash64(n, _first(masked, F.greatest(F.ceil(n * 0.75), F.lit(MIN_FIXED_TOKENS)))))
 
 
 def template_key(line: Column) -> Column:
