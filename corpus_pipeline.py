@@ -30,8 +30,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    """Keep one document of each group of near duplicates, linked from a similarity of 0.8."""
+    others = near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -21,6 +21,7 @@ all that links connect. The steps:
 Every comparison is made on full shingle sets. Signatures can miss a link only
 when two sets linked at 0.85 match in under 55 of 100 coordinates, which has a
 chance of about one in a hundred thousand at the threshold itself and less above it.
+For links from 0.8, 45 of 100 are enough, which misses about one in 15,000 at the threshold.
 """
 
 from __future__ import annotations
@@ -54,13 +55,18 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return written(sets.select("doc_id", "p.*"), "shingle-profiles")
 
 
-def _posted(classes: DataFrame) -> DataFrame:
+def _match_percent(percent: int) -> int:
+    """How many of 100 coordinates must match for a link of this similarity: two fewer for each point below ``PERCENT``."""
+    return MATCH_PERCENT - 2 * max(PERCENT - percent, 0)
+
+
+def _posted(classes: DataFrame, percent: int) -> DataFrame:
     """``node, n, rare, value``: the classes that can match another, under their rarest shared values."""
     posts = classes.select("node", "n", F.size("signature").alias("m"), F.explode("signature").alias("value"))
     counts = posts.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     shared = (posts.join(counts, "value").groupBy("node", "n", "m")
               .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared")))  # at most one per bin
-    need = F.ceil(F.col("m") * MATCH_PERCENT / 100).cast("int")
+    need = F.ceil(F.col("m") * _match_percent(percent) / 100).cast("int")
     return (shared.where(F.size("shared") >= need)
             .select("node", "n", (F.col("m") - F.size("shared")).alias("rare"),
                     F.explode(F.slice("shared", F.lit(1), F.size("shared") - need + 1)).alias("s"))
@@ -92,7 +98,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = profiles.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
     classes = (profiles.select(F.col("doc_id").alias("node"), "n", "signature")
                .join(members.select("node"), "node", "left_semi").dropDuplicates(["node"]))
-    posts = pinned(_posted(classes))
+    posts = pinned(_posted(classes, percent))
 
     wanted = posts.select(F.col("node").alias("doc_id")).distinct()
     sets = written(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
