@@ -6,8 +6,9 @@ at least 20 characters that mix letters and digits are tested:
 * Their encoding is inferred (hexadecimal, base 32, base 36 or base 64), and a chi-squared test must not reject that its
   symbols are equally frequent.
 * The serial correlation of neighbouring symbols must not differ from none.
-* The number of runs of capitals, small letters and digits gives a p-value against ordinary names and words, which
-  seldom change between those.
+* A p-value against ordinary names of the same encoding comes from the number of changes between capitals, small letters
+  and digits, which are rarer in names, most of all in those of one case. In base 32 and base 36 it also comes from the
+  letters: random tokens have more rare ones than words do.
 
 Tokens of similar length form one family. In each family the Benjamini-Hochberg rule sets
 the p-value up to which tokens are reported, so that at most a hundredth of the reported
@@ -17,6 +18,7 @@ ones are expected to be ordinary. Short tokens, which are more common and less c
 from __future__ import annotations
 
 from functools import reduce
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,12 @@ KINDS = {
 }
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 FALSE_DISCOVERIES = 0.01
-#: Critical values of the gates, each passed by 999 of 1,000 random tokens; how often ordinary tokens change character class.
-NORMAL_LIMIT, CLASS_CHANGE_RATE = 3.29, 0.3
+#: Critical values of the gates, each passed by 999 of 1,000 random tokens.
+NORMAL_LIMIT = 3.29
+#: How often ordinary tokens of each encoding change character class.
+CLASS_CHANGE_RATES = {16: 0.1, 32: 0.2, 36: 0.2, 64: 0.3}
+#: Letters a to z in 1,000 letters of ordinary text, about the mean of English, French, German and Spanish.
+LETTER_COUNTS = [87, 14, 34, 47, 144, 14, 17, 30, 68, 4, 6, 45, 28, 76, 60, 20, 6, 66, 74, 68, 40, 11, 11, 2, 8, 5]
 
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _ENCODINGS = {r"^([0-9a-f]+|[0-9A-F]+)$": 16, "^[A-Z2-7]+$": 32, "^([a-z0-9]+|[A-Z0-9]+)$": 36}
@@ -76,6 +82,16 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _letter_rarity(token: Column) -> Column:
+    """How much rarer a token's letters are than those of ordinary text, in standard errors."""
+    shares = [c / sum(LETTER_COUNTS) for c in LETTER_COUNTS]
+    mean = -sum(p * log2(p) for p in shares)
+    deviation = sqrt(sum(p * (-log2(p) - mean) ** 2 for p in shares))
+    excess = F.array(*[F.lit((-log2(p) - mean) / deviation) for p in shares])
+    places = F.transform(F.split(F.regexp_replace(F.lower(token), "[^a-z]", ""), ""), lambda c: F.ascii(c) - 97)
+    return let(places, lambda x: F.aggregate(x, F.lit(0.0), lambda a, i: a + F.get(excess, i)) / F.sqrt(F.size(x)))
+
+
 def random_p_value(token: Column) -> Column:
     """The p-value of a token against ordinary names, or null if it is of one kind of character or fails a randomness test."""
     def tested(t: Column) -> Column:
@@ -92,8 +108,10 @@ def random_p_value(token: Column) -> Column:
                         F.lit(0.0), lambda a, v: a + v)
             / F.greatest(F.aggregate(x, F.lit(0.0), lambda a, v: a + (v - mean) * (v - mean)), F.lit(1e-9)) * F.sqrt(n))))
         runs = F.length(reduce(lambda s, r: F.regexp_replace(s, *r), [("[a-z]+", "a"), ("[A-Z]+", "B"), ("[0-9]+", "0")], t)) - 1
-        changes = (runs - (n - 1) * CLASS_CHANGE_RATE) / F.sqrt((n - 1) * CLASS_CHANGE_RATE * (1 - CLASS_CHANGE_RATE))
-        return F.when((chi < NORMAL_LIMIT) & (F.abs(serial) < NORMAL_LIMIT), _upper_tail(changes))
+        rate = reduce(lambda case, r: case.when(symbols == r[0], r[1]), CLASS_CHANGE_RATES.items(), F)
+        changes = (runs - (n - 1) * rate) / F.sqrt((n - 1) * rate * (1 - rate))
+        unlike_names = F.when(symbols.isin(32, 36), (changes + _letter_rarity(t)) / sqrt(2)).otherwise(changes)
+        return F.when((chi < NORMAL_LIMIT) & (F.abs(serial) < NORMAL_LIMIT), _upper_tail(unlike_names))
 
     return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), let(token, tested))
 
