@@ -4,7 +4,8 @@ A short item inside a long document has a tiny similarity with the document as a
 items are partitioned by size, and for each size class documents are searched in overlapping
 windows twice as long as the class's largest item. Any passage of that size then lies whole in one window,
 with a similarity high enough for MinHash: an item and a window that share one of 32 signature
-coordinates are candidates. Each candidate is verified against the shingles of the whole document.
+coordinates are candidates. Items of fewer than ``SHORT_ITEM`` shingles would be too small a part of a window, so
+any shared shingle makes them candidates. Each candidate is verified against the shingles of the whole document.
 
 Words are compared in lower case and without punctuation. Shingles are 64-bit hashes of five words.
 """
@@ -24,6 +25,7 @@ from ledgerline.llm.tables import read
 MIN_CONTAINMENT = 0.8
 COORDINATES = 32
 SHINGLE_WORDS = 5
+SHORT_ITEM = 8
 #: Items are searched for in blocks of about this many characters, one pass over the documents each.
 BLOCK_CHARS = 20_000_000
 
@@ -69,17 +71,29 @@ def _middle_bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(20)) & np.uint64((1 << 20) - 1)
 
 
+def _items_at(index: tuple[np.ndarray, np.ndarray], values: np.ndarray) -> set[int]:
+    """The items that an index of sorted keys has under any of the values."""
+    keys, items = index
+    values = np.unique(values)
+    first, last = np.searchsorted(keys, values), np.searchsorted(keys, values, side="right")
+    return {item for i, j in zip(first[first < last], last[first < last]) for item in items[i:j].tolist()}
+
+
 class ItemIndex:
     """Benchmark items by size class, and by signature coordinate within a class."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.ids, self.shingles = [], []
         values: dict[int, list[tuple[np.ndarray, int]]] = {}
+        short: list[tuple[np.ndarray, int]] = []
         for item_id, text in items:
             own = np.unique(shingle_hashes(text))
             if len(own):
-                size = 1 << max(4, math.ceil(math.log2(len(own))))
-                values.setdefault(size, []).append((_coordinates(own).min(axis=0), len(self.ids)))
+                if len(own) < SHORT_ITEM:
+                    short.append((own, len(self.ids)))
+                else:
+                    size = 1 << max(4, math.ceil(math.log2(len(own))))
+                    values.setdefault(size, []).append((_coordinates(own).min(axis=0), len(self.ids)))
                 self.ids.append(item_id)
                 self.shingles.append(own)
         self.classes = {}
@@ -87,13 +101,18 @@ class ItemIndex:
             keys = np.concatenate([v for v, _ in rows])
             order = np.argsort(keys, kind="stable")
             self.classes[size] = keys[order], np.repeat([i for _, i in rows], COORDINATES)[order]
+        keys = np.concatenate([np.empty(0, np.uint64), *(own for own, _ in short)])
+        order = np.argsort(keys, kind="stable")
+        self.short = keys[order], np.repeat([i for _, i in short], [len(own) for own, _ in short])[order] if short else order
         #: Whether any key has some 20 bits at its middle: it rules out nearly all values of a document at once.
         self.known_bits = np.zeros(1 << 20, dtype=bool)
-        for keys, _ in self.classes.values():
+        for keys, _ in [self.short, *self.classes.values()]:
             self.known_bits[_middle_bits(keys)] = True
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
         found: set[int] = set()
+        if len(self.short[0]):
+            found |= _items_at(self.short, shingles[self.known_bits[_middle_bits(shingles)]])
         if not len(shingles) or not self.classes:
             return found
         least = min(self.classes)
@@ -101,13 +120,10 @@ class ItemIndex:
         part = least * 256
         blocks = np.concatenate([np.minimum.reduceat(_coordinates(x := shingles[i:i + part]), np.arange(0, len(x), least))
                                  for i in range(0, len(shingles), part)])
-        for size, (keys, items) in sorted(self.classes.items()):
+        for size, index in sorted(self.classes.items()):
             own = np.minimum.reduceat(blocks, np.arange(0, len(blocks), size // least))
             windows = np.minimum(own[:-1], own[1:]) if len(own) > 1 else own
-            values = np.unique(windows[self.known_bits[_middle_bits(windows)]])
-            first, last = np.searchsorted(keys, values), np.searchsorted(keys, values, side="right")
-            for i, j in zip(first[first < last], last[first < last]):
-                found.update(items[i:j].tolist())
+            found |= _items_at(index, windows[self.known_bits[_middle_bits(windows)]])
         return found
 
     def contained(self, text: str | None, least: float) -> Iterator[tuple[object, float]]:
