@@ -19,12 +19,14 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
-from math import exp
+from math import log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.llm.tables import read
 
@@ -33,12 +35,12 @@ SAMPLES = 2
 RANK_SHIFT = 10
 BYTE_WEIGHT = 1e-5
 #: Texts are taken in parts of about this many characters, which share the lattices of their words.
-PART_CHARS = 4_000_000
-#: Beginnings less likely than this beside the most likely one can't hold the next segmentation.
+PART_CHARS = 1_000_000
+#: Beginnings whose chance is below exp(NEGLIGIBLE), about 2e-22, beside that of the whole text aren't searched for the next segmentation.
 NEGLIGIBLE = -50.0
 _SPACE, _CHAR_BITS = "▁", 21
-#: A word with the spaces before it. Runs of more than 32 characters are cut there, which keeps weights within what a float holds.
-_WORD = re.compile(f"{_SPACE}{{0,16}}[^{_SPACE}\n]{{1,32}}|{_SPACE}{{1,16}}|\n")
+#: A word with the spaces before it.
+_WORD = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
 
 
 class Segmenter:
@@ -51,9 +53,7 @@ class Segmenter:
         scores = {i: self.processor.get_score(i) for i in ids}
         if all(s == int(s) for s in scores.values()):
             total = sum(1 / (RANK_SHIFT - s) for s in scores.values())
-            weights = {i: 1 / (RANK_SHIFT - s) / total for i, s in scores.items()}
-        else:
-            weights = {i: exp(s) for i, s in scores.items()}
+            scores = {i: -log((RANK_SHIFT - s) * total) for i, s in scores.items()}
         nodes, links = {"": 0}, []
         for piece in map(self.processor.id_to_piece, ids):
             for end in range(1, len(piece) + 1):
@@ -61,16 +61,16 @@ class Segmenter:
                     links.append((nodes[piece[:end - 1]] << _CHAR_BITS | ord(piece[end - 1]), len(nodes)))
                     nodes[piece[:end]] = len(nodes)
         self.links, self.children = np.array(sorted(links)).T.copy()
-        self.piece, self.weight = np.full(len(nodes), -1, dtype=np.int32), np.zeros(len(nodes))
+        self.piece, self.log_weight = np.full(len(nodes), -1, dtype=np.int32), np.zeros(len(nodes))
         for i in ids:
             node = nodes[self.processor.id_to_piece(i)]
-            self.piece[node], self.weight[node] = i, weights[i]
+            self.piece[node], self.log_weight[node] = i, scores[i]
         self.inner = np.zeros(len(nodes), dtype=bool)  # nodes that longer pieces pass through
         self.inner[self.links >> _CHAR_BITS] = True
         self.byte_ids = np.array([self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
 
     def matches(self, chars: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 1 on: the places where a piece of that length begins, its id and its weight.
+        """For each length from 1 on: the places where a piece of that length begins, its id and the logarithm of its weight.
 
         ``left`` counts the characters from a place to its word's end. A character that is no piece is spelled in bytes:
         its id is that of the byte, or the negative of its code point where it takes several bytes.
@@ -82,13 +82,13 @@ class Segmenter:
             known = self.links[link] == wanted
             at, node = at[known], self.children[link[known]]
             whole = self.piece[node] >= 0
-            places, ids, weights = at[whole], self.piece[node[whole]], self.weight[node[whole]]
+            places, ids, weights = at[whole], self.piece[node[whole]], self.log_weight[node[whole]]
             if length == 1:
                 spelled = np.ones(len(chars), dtype=bool)
                 spelled[places] = False
                 spelled = np.flatnonzero(spelled)
                 codes = chars[spelled]
-                places, weights = np.concatenate((places, spelled)), np.concatenate((weights, np.full(len(spelled), BYTE_WEIGHT)))
+                places, weights = np.concatenate((places, spelled)), np.concatenate((weights, np.full(len(spelled), log(BYTE_WEIGHT))))
                 ids = np.concatenate((ids, np.where(codes < 128, self.byte_ids[codes & 127], -codes)))
             yield places, ids, weights
             more = self.inner[node] & (left[at] > length)
@@ -127,7 +127,7 @@ class Lattice:
         chars = np.frombuffer("".join(distinct).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
         left = np.repeat(ends, sizes) - np.arange(len(chars))
         state = np.empty(len(chars), dtype=np.int32)
-        state[np.argsort(left.astype(np.uint8), kind="stable")] = np.arange(len(chars), dtype=np.int32)
+        state[np.argsort(left.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")] = np.arange(len(chars), dtype=np.int32)
         #: The first state of each word of each text.
         begins = dict(zip(distinct, state[ends - sizes].tolist()))
         self.starts = [np.array([begins[word] for word in words], dtype=np.int32) for words in cut]
@@ -138,29 +138,34 @@ class Lattice:
             count[state[places]] += 1
         self.first = np.concatenate(([0], np.cumsum(count)))
         free, total = self.first[:-1].copy(), int(self.first[-1])
-        weight, self.piece, self.onward = np.empty(total), np.empty(total, dtype=np.int32), np.full(total, -1, dtype=np.int32)
+        self.log_p, self.piece, self.onward = np.empty(total), np.empty(total, dtype=np.int32), np.full(total, -1, dtype=np.int32)
         while found:  # the longest pieces, which are mostly the likeliest, come first
             length = len(found)
             places, ids, weights = found.pop()
             own = state[places]
             edge = free[own]
             free[own] += 1
-            weight[edge], self.piece[edge] = weights, ids
+            self.log_p[edge], self.piece[edge] = weights, ids
             inner = left[places] > length
             self.onward[edge[inner]] = state[places[inner] + length]
 
-        ahead = np.ones(len(chars) + 1)  # the weight of all ways from a state to the end; the last is that of the end itself
+        # The log weight of all ways from a state to the end; the last is that of the end itself. Logarithms hold the weights of words of any length.
+        ahead, self.share = np.zeros(len(chars) + 1), np.empty(total)
         begin = 0
         for end in np.cumsum(np.bincount(left)[1:]).tolist():
-            edges = slice(self.first[begin], self.first[end])
-            weight[edges] *= ahead[self.onward[edges]]
-            ahead[begin:end] = np.add.reduceat(weight[edges], self.first[begin:end] - self.first[begin])
+            edges, first = slice(self.first[begin], self.first[end]), self.first[begin:end] - self.first[begin]
+            log_p, sizes = self.log_p[edges], count[begin:end]
+            log_p += ahead[self.onward[edges]]
+            most = np.maximum.reduceat(log_p, first)
+            log_p -= np.repeat(most, sizes)
+            weight = np.exp(log_p)
+            sums = np.add.reduceat(weight, first)
+            log_p -= np.repeat(np.log(sums), sizes)
+            ahead[begin:end] = most + np.log(sums)
+            #: The share of a state's edges up to each edge.
+            upto = np.cumsum(weight / np.repeat(sums, sizes))
+            self.share[edges] = upto - np.repeat(np.arange(end - begin), sizes)
             begin = end
-        weight /= np.repeat(ahead[:-1], count)
-        self.log_p = np.log(weight)
-        #: The share of a state's edges up to each edge.
-        sums = np.concatenate(([0.0], np.cumsum(weight)))
-        self.share = sums[1:] - np.repeat(sums[self.first[:-1]], count)
         self.share[self.first[1:] - 1] = 2.0
 
     def _walk(self, states: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -238,39 +243,45 @@ def _content(path: str) -> bytes:
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
-    """Return ``doc_id, sample, pieces, log_prob, log_inclusion`` for up to ``k`` distinct segmentations of each text.
+    """Return ``doc_id, sample, pieces, log_prob, log_inclusion, restored`` for up to ``k`` distinct segmentations of each text.
 
     The random numbers depend on ``seed`` and the row's id only, so a task that runs again gives the same rows. A text
-    with fewer than ``k`` segmentations gives all of them. A null or empty text gives one without pieces. ``model_file`` is read
+    with fewer than ``k`` segmentations gives all of them. ``restored`` tells whether the pieces decode to the text again. A null or empty text gives one without pieces. ``model_file`` is read
     where this function is called and its content sent to the tasks.
     """
-    model = _content(model_file)
+    model, kind = _content(model_file), docs.schema["doc_id"].dataType
+    names = ["doc_id", "sample", "pieces", "log_prob", "log_inclusion", "restored"]
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _segmenter(model)
-        for frame in frames:
-            sizes = frame["text"].str.len().fillna(0).cumsum() // PART_CHARS
-            for _, part in frame.groupby(sizes.to_numpy()):
-                lattice = Lattice(own, part["text"])
-                rows = [(doc_id, i, *found) for doc_id, words in zip(part["doc_id"].astype(object), lattice.starts)
+        for batch in batches:
+            sizes = np.cumsum(batch.column("size").to_numpy(zero_copy_only=False)) // PART_CHARS
+            bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a):
+                ids, texts = part.column("doc_id"), part.column("text").to_pylist()
+                lattice = Lattice(own, texts)
+                rows = [(at, i, *found, own.decode(found[0].tolist()) == (text or ""))
+                        for at, (doc_id, text, words) in enumerate(zip(ids.to_pylist(), texts, lattice.starts))
                         for i, found in enumerate(lattice.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
-                yield pd.DataFrame(rows, columns=["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
+                del lattice
+                at, sample, pieces, *others = zip(*rows)
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)], dtype=np.int32), np.concatenate(pieces).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(sample, pa.int32()), lists, *map(pa.array, others)], names=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, f"doc_id {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
+    return docs.select("doc_id", "text", F.coalesce(F.length("text"), F.lit(0)).alias("size")).mapInArrow(
+        encode, f"doc_id {kind.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double, restored boolean")
 
 
 def decode_segmentations(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with ``text``, the text that its ``pieces`` spell. Null pieces give a null text."""
-    model = _content(model_file)
+    model, encoded = _content(model_file), encoded.drop("text")
 
-    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.assign(text=[None if p is None else _segmenter(model).decode([int(i) for i in p]) for p in frame["pieces"]])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if p is None else _segmenter(model).decode(p) for p in batch.column("pieces").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    encoded = encoded.drop("text")
-    return encoded.mapInPandas(decode, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema) + ", text string")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
