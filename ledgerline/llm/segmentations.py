@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -35,7 +36,7 @@ SAMPLES = 2
 RANK_SHIFT = 10
 BYTE_WEIGHT = 1e-5
 #: Texts are taken in parts of about this many characters, which share the lattices of their words.
-PART_CHARS = 1_000_000
+PART_CHARS = 2_000_000
 #: Beginnings whose chance is below exp(NEGLIGIBLE), about 2e-22, beside that of the whole text aren't searched for the next segmentation.
 NEGLIGIBLE = -50.0
 _SPACE, _CHAR_BITS = "▁", 21
@@ -61,6 +62,9 @@ class Segmenter:
                     links.append((nodes[piece[:end - 1]] << _CHAR_BITS | ord(piece[end - 1]), len(nodes)))
                     nodes[piece[:end]] = len(nodes)
         self.links, self.children = np.array(sorted(links)).T.copy()
+        self.roots = np.zeros(sys.maxunicode + 1, dtype=np.int32)  # the node of each single character, or 0
+        single = self.links < 1 << _CHAR_BITS
+        self.roots[self.links[single]] = self.children[single]
         self.piece, self.log_weight = np.full(len(nodes), -1, dtype=np.int32), np.zeros(len(nodes))
         for i in ids:
             node = nodes[self.processor.id_to_piece(i)]
@@ -75,12 +79,15 @@ class Segmenter:
         ``left`` counts the characters from a place to its word's end. A character that is no piece is spelled in bytes:
         its id is that of the byte, or the negative of its code point where it takes several bytes.
         """
-        at, node, length = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), dtype=np.int64), 1
-        while len(at):
-            wanted = node << _CHAR_BITS | chars[at + length - 1]
-            link = np.minimum(np.searchsorted(self.links, wanted), len(self.links) - 1)
-            known = self.links[link] == wanted
-            at, node = at[known], self.children[link[known]]
+        node = self.roots[chars].astype(np.int64)
+        at, length = np.flatnonzero(node).astype(np.int32), 1
+        node = node[at]
+        while len(chars) and (len(at) or length == 1):
+            if length > 1:
+                wanted = node << _CHAR_BITS | chars[at + length - 1]
+                link = np.minimum(np.searchsorted(self.links, wanted), len(self.links) - 1)
+                known = self.links[link] == wanted
+                at, node = at[known], self.children[link[known]]
             whole = self.piece[node] >= 0
             places, ids, weights = at[whole], self.piece[node[whole]], self.log_weight[node[whole]]
             if length == 1:
