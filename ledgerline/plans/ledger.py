@@ -8,14 +8,17 @@ reduces results per (feed, line_no) with map-side combinable aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.status import is_failed, is_ok, latest_result_key, micros_since_epoch, status_text
 from ledgerline.functions.text import id_key
 from ledgerline.operators.positions import rank_by
+from ledgerline.operators.state_table import merge_into, read_state
 from ledgerline.plans.common import failed_sql, ok_sql, status_text_sql, table
 from ledgerline.plans.feed_audits import FEED_TABLES, id_key_sql
 from ledgerline.sources.feeds import read_written_feed, write_feed
@@ -302,19 +305,47 @@ def merge_lead_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
         F.max("ok").alias("ok"))
 
 
-def migrated_lead_state(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """State table of migrated leads keyed by lead id, merging every run of the lead client feed."""
-    leads = table(spark, root, "lead_client")
-    results = ledger(spark, root)
-    # Every run's contribution merged into one state; equal to merging the runs one by one.
-    state = merge_lead_state(None, lead_state_updates(leads, results))
-    n_rows = leads.select(id_key("crm_client_id").alias("crm_client_id")).where(F.col("crm_client_id") != "").groupBy(
+LEAD_STATE_SCHEMA = T.StructType([
+    T.StructField("crm_client_id", T.StringType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("first_ok_run", T.IntegerType()), T.StructField("last_run", T.IntegerType()), T.StructField("ok", T.BooleanType()),
+])
+
+
+def _merged_leads(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new state of leads in one. The number of rows is the latest known; the rest doesn't depend on the order of merges."""
+    pairs = old.alias("old").join(new.alias("new"), "crm_client_id", "full_outer")
+    return pairs.select(
+        "crm_client_id", F.coalesce("new.n_rows", "old.n_rows").alias("n_rows"), F.least("old.first_ok_run", "new.first_ok_run").alias("first_ok_run"),
+        F.greatest("old.last_run", "new.last_run").alias("last_run"), F.coalesce(F.greatest("old.ok", "new.ok"), F.lit(False)).alias("ok"))
+
+
+def merge_lead_feed(path: str, leads: DataFrame) -> list[int]:
+    """Bring the leads of a feed and their numbers of rows into the state table at ``path``."""
+    rows = leads.select(id_key("crm_client_id").alias("crm_client_id")).where(F.col("crm_client_id") != "").groupBy(
         "crm_client_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = n_rows.join(state, "crm_client_id", "left").select(
-        "crm_client_id", "n_rows", "first_ok_run", "last_run", F.coalesce("ok", F.lit(False)).alias("ok"))
+    return merge_into(path, rows.selectExpr("*", "cast(null AS int) AS first_ok_run", "cast(null AS int) AS last_run", "false AS ok"),
+                      ["crm_client_id"], _merged_leads, LEAD_STATE_SCHEMA)
+
+
+def merge_lead_run(path: str, leads: DataFrame, results: DataFrame) -> list[int]:
+    """Merge the results of one delivery run, or of several, into the state table at ``path``; only the parts with their leads are written."""
+    changes = merge_lead_state(None, lead_state_updates(leads, results)).withColumn("n_rows", F.lit(None).cast("long"))
+    return merge_into(path, changes, ["crm_client_id"], _merged_leads, LEAD_STATE_SCHEMA)
+
+
+def migrated_lead_state(spark: SparkSession, root: str, path: str | None = None, runs: Sequence[int] | None = None) -> DataFrame:
+    """The state table of migrated leads, keyed by lead id, with the runs of the lead client feed merged one by one.
+
+    The table at ``path`` is kept from call to call: pass the new ``runs`` to merge only those. Merging a run again changes nothing.
+    """
+    leads, results = table(spark, root, "lead_client"), ledger(spark, root).where(F.col("feed") == "lead_client")
     target = path or new_output_path(spark, "migrated_lead_state")
-    out.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    merge_lead_feed(target, leads)
+    if runs is None:
+        runs = [r[0] for r in results.select("run_seq").distinct().orderBy("run_seq").collect()]
+    for run in runs:
+        merge_lead_run(target, leads, results.where(F.col("run_seq") == run))
+    return read_state(spark, target, LEAD_STATE_SCHEMA)
 
 
 MIGRATED_LEAD_STATE_SQL = f"""WITH l AS (SELECT line_no, {id_key_sql('crm_client_id')} AS k FROM lead_client),

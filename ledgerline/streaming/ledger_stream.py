@@ -2,23 +2,21 @@
 
 Both jobs are stateful streaming aggregations with no watermark, because a
 late or repeated result must still count (the state is one row per feed row,
-or per feed and hour). Each micro-batch's updated rows are appended to the
-output table under ``epoch=<id>/attempt=<uuid>``; the table's current content
-is, per key, the row of the highest epoch. A restart from the checkpoint
-replays an unfinished epoch with the same rows, so a second copy changes
-nothing and no result is lost or counted twice. Nothing is ever deleted.
+or per feed and hour). Each micro-batch's updated rows are merged into a state
+table, which holds one row per key and writes only the parts that they touch.
+A restart from the checkpoint replays an unfinished epoch with the same rows, so
+merging them a second time changes nothing and no result is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.status import is_failed, is_ok, latest_result_key, status_text
+from ledgerline.operators.state_table import merge_into, read_state
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("run_seq", T.IntegerType()),
@@ -58,16 +56,10 @@ def hourly_outcome_updates(results: DataFrame) -> DataFrame:
     ).select("feed", F.col("w.start").alias("window_start"), "n_results", "n_ok", "n_failed")
 
 
-def _append_epoch(table_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{table_path}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
-    return write
-
-
-def start_upsert_stream(updates: DataFrame, table_path: str, checkpoint_path: str, name: str | None = None,
+def start_upsert_stream(updates: DataFrame, table_path: str, checkpoint_path: str, keys: list[str], name: str | None = None,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate, appending each epoch's updated rows to ``table_path``."""
-    writer = (updates.writeStream.outputMode("update").foreachBatch(_append_epoch(table_path))
+    """Run a streaming aggregate, merging each epoch's updated rows into the state table at ``table_path``."""
+    writer = (updates.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: merge_into(table_path, batch, keys))
               .option("checkpointLocation", checkpoint_path))
     if name:
         writer = writer.queryName(name)
@@ -78,19 +70,6 @@ def start_upsert_stream(updates: DataFrame, table_path: str, checkpoint_path: st
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current rows of an upsert table: per key, the row written in the highest epoch."""
-    try:
-        written = spark.read.parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    values = [c for c in schema.names if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct("epoch", "attempt"))
-    return written.groupBy(*keys).agg(latest.alias("__v")).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
-
-
 STATUS_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("last_run", T.IntegerType()), T.StructField("import_status", T.StringType()),
@@ -108,15 +87,15 @@ def run_status_stream(spark: SparkSession, source: str, table_path: str, checkpo
                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every ledger file available now into the status table; return the table's current rows."""
     stream = read_ledger_stream(spark, source, file_glob, max_files_per_trigger)
-    query = start_upsert_stream(current_status_updates(stream), table_path, checkpoint_path)
+    query = start_upsert_stream(current_status_updates(stream), table_path, checkpoint_path, ["feed", "line_no"])
     query.awaitTermination()
-    return read_upserted(spark, table_path, ["feed", "line_no"], STATUS_SCHEMA)
+    return read_state(spark, table_path, STATUS_SCHEMA)
 
 
 def run_outcome_stream(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every ledger file available now into the hourly outcome table; return its current rows."""
     stream = read_ledger_stream(spark, source, file_glob, max_files_per_trigger)
-    query = start_upsert_stream(hourly_outcome_updates(stream), table_path, checkpoint_path)
+    query = start_upsert_stream(hourly_outcome_updates(stream), table_path, checkpoint_path, ["feed", "window_start"])
     query.awaitTermination()
-    return read_upserted(spark, table_path, ["feed", "window_start"], OUTCOME_SCHEMA)
+    return read_state(spark, table_path, OUTCOME_SCHEMA)
