@@ -19,17 +19,21 @@ function, from Spark tasks:
   ``stop_on_failure`` a task stops sending after its first failed call, no later
   range is sent, and ``deliver`` raises ``DeliveryFailed`` after the ledger has been written.
 * The ledger is written to a new path and read back: reading the returned
-  DataFrame again never sends again.
+  DataFrame again never sends again. With a ``Journal`` each range joins the stored ledger
+  of all runs as soon as it is sent, so whatever ends a run, the next one sends only the rest.
 
 Delivery is at least once: if an executor is lost mid-task, Spark re-runs the
-task and its batches are sent again. Keep speculation off and give the target
-a stable batch key (the batch id) so it can deduplicate.
+task and its batches are sent again. Keep speculation off. Each call has a key, made from the
+run and the keys of its rows (``call_key(records)``): it is the same when a call is sent again and differs
+between runs and batches, so a target can drop repeats by it. Batch ids begin at 0 in every run and can't serve for that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -38,7 +42,8 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,9 +71,21 @@ class DeliveryFailed(RuntimeError):
         self.ledger_path = ledger_path
 
 
+@dataclass(frozen=True)
+class Journal:
+    """The stored ledger that a run's results join range by range: its folder, and the run's feed, number and row key."""
+
+    path: str
+    feed: str
+    run_seq: int
+    key: str = "line_no"
+
+
 @dataclass(frozen=True)
 class _Plan:
     send: Send
+    run: str
+    keys: tuple
     batch_col: str
     out_names: tuple
     max_attempts: int
@@ -106,6 +123,16 @@ def _call_with_retry(plan: _Plan, batch_id: int, records: pa.Table):
     return plan.max_attempts, None, error
 
 
+def call_key(records: pa.Table) -> str:
+    """The key of the call that sends ``records``, for targets that drop repeated calls."""
+    return records.schema.metadata[b"call_key"].decode()
+
+
+def _with_call_key(plan: _Plan, rows: pa.Table) -> pa.Table:
+    digest = hashlib.sha256(repr((plan.run, [rows.column(k).to_pylist() for k in plan.keys])).encode())
+    return rows.replace_schema_metadata({**(rows.schema.metadata or {}), b"call_key": digest.hexdigest().encode()})
+
+
 def _ledger_batch(plan: _Plan, rows: pa.Table, attempts: int, results, error) -> pa.RecordBatch:
     n = rows.num_rows
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -132,7 +159,7 @@ def _sender(plan: _Plan):
             nonlocal stopped
             if not pending or stopped:
                 return None
-            rows = pa.Table.from_batches(pending)
+            rows = _with_call_key(plan, pa.Table.from_batches(pending))
             attempts, results, error = _call_with_retry(plan, int(current), rows)
             if results is None and plan.stop_on_failure:
                 stopped = True
@@ -163,7 +190,7 @@ def _sender(plan: _Plan):
 def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",), order: Sequence[str] = ("line_no",),
             record: str = "record", batch_col: str = "batch_id", keep: Sequence[str] = (), max_parallel: int = 1,
             max_attempts: int = 1, retry_delay: float = 0.0, stop_on_failure: bool = False,
-            ledger_path: str | None = None, commit_batches: int = 100) -> DataFrame:
+            ledger_path: str | None = None, commit_batches: int = 100, journal: Journal | None = None) -> DataFrame:
     """Send ``rows`` batch by batch and return the written ledger.
 
     The ledger is committed after every ``commit_batches`` batches of each sender.
@@ -172,7 +199,8 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     columns that order rows inside a batch, and the ``record`` column that is
     sent. The ledger has the keys, the ``keep`` columns, the batch id, the
     record, and attempts, status, error, logged_at and call_failed: one row per row sent.
-    Rows of batches never sent (after a stop) are absent.
+    Rows of batches never sent (after a stop) are absent. With a ``journal`` the results are written to
+    the stored ledger only, and the returned rows are put together from it, without ``call_failed``.
     """
     if max_parallel < 1 or max_attempts < 1:
         raise ValueError("max_parallel and max_attempts must be at least 1")
@@ -183,25 +211,49 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     rows.where(F.col(batch_col).isNotNull()).select(*needed).write.parquet(prepared)
     staged = spark.read.parquet(prepared)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
-    plan = _Plan(send, batch_col, out_names, max_attempts, retry_delay, stop_on_failure)
+    run = f"{journal.feed}:{journal.run_seq}:{journal.path}" if journal else uuid.uuid4().hex
+    plan = _Plan(send, run, tuple(keys), batch_col, out_names, max_attempts, retry_delay, stop_on_failure)
     # Ship the task code with the job, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    path = ledger_path or new_output_path(spark, "ledger")
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    path = journal.path if journal else ledger_path or new_output_path(spark, "ledger")
+    if not journal:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+    def written() -> DataFrame:
+        if not journal:
+            return spark.read.schema(schema).parquet(path)
+        results = _run_results(spark, journal)
+        return staged.select(*out_names).join(results, staged[journal.key].cast("long") == results["__key"]).drop("__key")
+
     first, last = staged.agg(F.min(batch_col), F.max(batch_col)).first()
     step = commit_batches * max_parallel
     for begin in range(first, last + 1, step) if first is not None else ():
         part = staged.where(F.col(batch_col).between(begin, begin + step - 1))
         dealt = part.repartitionById(max_parallel, F.pmod(F.col(batch_col), F.lit(max_parallel)).cast("int"))
-        sent = dealt.sortWithinPartitions(batch_col, *order).mapInArrow(_sender(plan), schema)
+        seen = Observation()
+        sent = (dealt.sortWithinPartitions(batch_col, *order).mapInArrow(_sender(plan), schema)
+                .observe(seen, F.min(F.when(F.col("call_failed"), F.col(batch_col))).alias("failed")))
+        if journal:
+            sent = to_stored_ledger(sent, journal.feed, journal.run_seq, journal.key, batch_col)
         sent.write.mode("append").parquet(path)
-        if stop_on_failure:
-            failed = (spark.read.schema(schema).parquet(path).where(F.col("call_failed") & (F.col(batch_col) >= begin))
-                      .agg(F.min(batch_col)).first()[0])
-            if failed is not None:
-                raise DeliveryFailed(f"batch {failed} failed; the run stopped after writing the ledger to {path}",
-                                     spark.read.schema(schema).parquet(path), path)
-    return spark.read.schema(schema).parquet(path)
+        failed = seen.get["failed"] if stop_on_failure else None
+        if failed is not None:
+            raise DeliveryFailed(f"batch {failed} failed; the run stopped after writing the ledger to {path}", written(), path)
+    return written()
+
+
+def _run_results(spark: SparkSession, journal: Journal) -> DataFrame:
+    """The results that a run has in the stored ledger, by ``__key``; none if it has sent nothing."""
+    columns = ["attempts", "status", "error", "logged_at"]
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in RESULT_FIELDS if f.name in columns]
+    try:
+        stored = spark.read.schema(", ".join(["feed string", "run_seq int", "line_no long", *fields])).parquet(journal.path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], ", ".join(["feed string", "run_seq int", "line_no long", *fields]))
+    own = stored.where((F.col("feed") == journal.feed) & (F.col("run_seq") == journal.run_seq))
+    return own.select(F.col("line_no").alias("__key"), *columns)
 
 
 def to_stored_ledger(ledger: DataFrame, feed: str, run_seq: int, key: str = "line_no", batch_col: str = "batch_id") -> DataFrame:
@@ -217,11 +269,6 @@ def next_run_seq(stored: DataFrame, feed: str) -> int:
     return 1 if row is None else int(row) + 1
 
 
-def append_run(stored_path: str, ledger: DataFrame, feed: str, run_seq: int, key: str = "line_no") -> None:
-    """Append one run's results to a stored ledger table (Parquet folder)."""
-    to_stored_ledger(ledger, feed, run_seq, key).write.mode("append").parquet(stored_path)
-
-
 def union_results(*ledgers: DataFrame) -> DataFrame:
     """Concatenate ledgers of several batches, runs or feeds by column name, keeping every row."""
     if not ledgers:

@@ -31,7 +31,7 @@ from ledgerline.functions.text import (
 )
 from ledgerline.operators.batching import batch_by_group, batch_by_rows
 from ledgerline.operators.conform import is_individual
-from ledgerline.operators.delivery import DeliveryFailed, Send, append_run, deliver, next_run_seq, to_stored_ledger
+from ledgerline.operators.delivery import DeliveryFailed, Journal, Send, deliver, next_run_seq, to_stored_ledger
 from ledgerline.operators.positions import rank_by, with_positions
 from ledgerline.plans.common import table
 from ledgerline.plans.export import classified, export_order, live, property_core, with_type_name
@@ -472,26 +472,18 @@ def load_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, ou
 
 
 def resume_feed(spark: SparkSession, feed: DataFrame, spec: FeedSpec, send: Send, stored_ledger: DataFrame,
-                ledger_path: str, raise_on_failure: bool = True) -> DataFrame:
+                ledger_path: str, raise_on_failure: bool = True, **overrides) -> DataFrame:
     """Send only the rows of ``feed`` without a successful result in ``stored_ledger``, as a new run.
 
     Rows are matched to results by ``line_no``. The new run (1 + the feed's
-    largest stored run) is appended to the ledger table at ``ledger_path``;
-    rows done in any earlier run are never resent. Pending rows are numbered
-    again from 0 (``resume_pos``) and batched from there.
+    largest stored run) joins the ledger table at ``ledger_path`` range by range as it is sent;
+    rows done in any earlier run, also one that was lost midway, are never resent. Pending rows are numbered
+    again from 0 (``resume_pos``) and batched from there. ``overrides`` are those of ``deliver``.
     """
     run_seq = next_run_seq(stored_ledger, spec.feed)
     cols = [c for c in feed.columns if c not in spec.exclude]
     rows = rank_by(pending(feed, stored_ledger, spec.feed), "line_no", "resume_pos")
     rows = records(batch_by_rows(rows, spec.batch_size, 0, pos="resume_pos"), cols, spec.cell)
-    failure = None
-    try:
-        ledger = send_rows(rows, send, spec)
-    except DeliveryFailed as exc:
-        failure, ledger = exc, exc.ledger
-    append_run(ledger_path, ledger, spec.feed, run_seq)
-    if failure is not None:
-        if raise_on_failure:
-            raise failure
-        log.error("resumed load of %s failed: %s", spec.feed, failure)
+    ledger = send_rows(rows, send, spec, raise_on_failure=raise_on_failure,
+                       journal=Journal(ledger_path, spec.feed, run_seq), **overrides)
     return ledger.withColumn("run_seq", F.lit(run_seq).cast("int"))

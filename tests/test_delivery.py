@@ -211,3 +211,65 @@ def test_senders_get_even_shares(spark, scratch):
     ledger = deliver(rows(spark, 800, 10), MarkingTarget(scratch), max_parallel=5)
     files = ledger.select("batch_id", F.input_file_name().alias("f")).distinct().groupBy("f").count().collect()
     assert [r["count"] for r in files] == [16] * 5
+
+
+class LostAt(MarkingTarget):
+    """Made-up target for the tests: notes each row sent, and ends its process at one batch, as a lost machine would."""
+
+    def __init__(self, folder, batch=None):
+        super().__init__(folder)
+        self.batch = batch
+
+    def __call__(self, batch_id, attempt, records):
+        import os
+
+        from ledgerline.operators.delivery import call_key
+
+        if batch_id == self.batch:
+            os._exit(1)
+        with open(os.path.join(self.folder, call_key(records)), "x") as f:
+            f.write(" ".join(map(str, records.column("line_no").to_pylist())))
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_a_run_lost_midway_is_resumed_from_the_stored_ledger(spark, scratch):
+    import os
+
+    from ledgerline.plans.loads import FeedSpec, resume_feed
+    from ledgerline.streaming.ledger_stream import LEDGER_SCHEMA
+
+    feed = spark.range(100).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("name"))
+    spec, stored = FeedSpec("contacts", "res.partner", "import_contacts", batch_size=10), f"{scratch}/ledger"
+    sent = []
+    for run in ("first", "second"):
+        os.mkdir(f"{scratch}/{run}")
+    with pytest.raises(Exception, match="(?i)worker|crash|exit"):
+        resume_feed(spark, feed, spec, LostAt(f"{scratch}/first", 5), spark.createDataFrame([], LEDGER_SCHEMA), stored, commit_batches=2)
+    kept = spark.read.parquet(stored)
+    assert sorted(r.line_no for r in kept.collect()) == list(range(40)) and kept.columns == LEDGER_SCHEMA.names
+    rest = resume_feed(spark, feed, spec, LostAt(f"{scratch}/second"), kept, stored, commit_batches=2)
+    assert sorted((r.run_seq, r.line_no, r.status, r.record["name"]) for r in rest.collect()) == [(2, i, "created", str(i)) for i in range(40, 100)]
+    for run in ("first", "second"):  # each call has its own key, and the second run sends nothing that is in the ledger
+        sent.append(sorted(int(n) for name in os.listdir(f"{scratch}/{run}") for n in open(f"{scratch}/{run}/{name}").read().split()))
+    assert sent == [list(range(50)), list(range(40, 100))]
+    assert resume_feed(spark, feed, spec, LostAt(f"{scratch}/second"), spark.read.parquet(stored), stored).collect() == []
+
+
+def test_a_repeated_call_has_the_same_key(spark):
+    class Keys:
+        """Made-up target for the tests: answers with the key of the call, after one failure."""
+
+        def __call__(self, batch_id, attempt, records):
+            from ledgerline.operators.delivery import call_key
+
+            if attempt == 1:
+                raise RuntimeError(call_key(records))
+            return [{"status": call_key(records)}] * records.num_rows
+
+    from ledgerline.operators.delivery import Journal
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="ledgerline-test-", dir="/tmp")
+    once = {r.batch_id: r.error for r in deliver(rows(spark), Keys(), journal=Journal(f"{path}/a", "f", 1)).collect()}
+    again = {r.batch_id: r.error for r in deliver(rows(spark), Keys(), journal=Journal(f"{path}/a", "f", 2)).collect()}
+    assert len({*once.values(), *again.values()}) == 6
