@@ -38,7 +38,7 @@ from ledgerline.plans.export import classified, export_order, live, property_cor
 from ledgerline.plans.feeds import proposal_key, send_order
 from ledgerline.plans.ledger import attach_status, pending
 from ledgerline.session import new_output_path
-from ledgerline.sources.feeds import CORRUPT_COLUMN, write_feed
+from ledgerline.sources.feeds import CORRUPT_COLUMN, read_feed, read_feed_verbatim, read_header, write_feed
 
 log = logging.getLogger("ledgerline.loads")
 
@@ -294,14 +294,11 @@ def load_grouped_feed(df: DataFrame, spec: FeedSpec, send: Send, key: str, *, ke
     Groups are rows sharing ``key_cell(key)`` (by default trimmed, null as ''),
     never split across calls; a call's rows go by group, then by line_no.
     Fails clearly when the key column is absent. Rows that a verbatim read marked
-    as having too many cells are counted in the log and not sent.
+    as having too many cells are not sent; ``without_rejects`` keeps them in a table of their own.
     """
     if key not in df.columns:
         raise ValueError(f"group key column {key!r} is absent from the feed; columns are {df.columns}")
     if CORRUPT_COLUMN in df.columns:
-        too_long = df.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
-        if too_long:
-            log.warning("%s: %d rows have more cells than the header and are not sent", spec.feed, too_long)
         df = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     cols = [c for c in df.columns if c not in spec.exclude]
     rows = batch_by_group(df.withColumn("__key", key_cell(F.col(key))), "__key", spec.batch_size, pos="line_no")
@@ -450,8 +447,6 @@ def load_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, ou
     not sent get '', or with ``keep_statuses`` the status they had. Returns the ledger.
     The status column is never sent.
     """
-    from ledgerline.sources.feeds import read_feed
-
     feed = read_feed(spark, path, multiline=multiline, line_numbers=True)
     if order:
         feed = with_positions(feed, [*order, F.col("line_no")]).drop("line_no").withColumnRenamed("row_pos", "line_no")
@@ -471,6 +466,80 @@ def load_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, ou
     return ledger
 
 
+TOO_MANY_CELLS = "too many cells"
+
+
+def without_rejects(spark: SparkSession, feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Split a verbatim feed into the rows to load and the rejected ones, which are written to a table at ``path``.
+
+    The table has each rejected row's place in the file (``line_no``), the reason (``error``) and its ``text``, to be mended and loaded later.
+    """
+    rejects = feed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        "line_no", F.lit(TOO_MANY_CELLS).alias("error"), F.col(CORRUPT_COLUMN).alias("text"))
+    rejects.write.mode("errorifexists").parquet(path)
+    rejects = spark.read.schema(rejects.schema).parquet(path)
+    n = rejects.count()
+    if n:
+        log.warning("%d rows are rejected and kept in %s", n, path)
+    return feed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN), rejects
+
+
+def load_order_lines_csv(spark: SparkSession, path: str, send: Send, rejects_path: str | None = None,
+                         key: str = "crm_proposal_id", **overrides) -> DataFrame:
+    """Load the order lines of a CSV file as ``load_order_lines`` does, and return one row for each row of the file.
+
+    ``row_pos`` is a row's place in the file. Rows with more cells than the header go to a table of rejected rows and
+    come back with an error only.
+    """
+    staged = new_output_path(spark, "order_lines")  # parsed once, read for groups and for records
+    read_feed_verbatim(spark, path, line_numbers=True).write.parquet(staged)
+    feed, rejects = without_rejects(spark, spark.read.parquet(staged), rejects_path or new_output_path(spark, "rejected_order_lines"))
+    ledger = load_grouped_feed(feed, FEEDS["order_lines"], send, key, **overrides)
+    sent = ledger.select(F.col("line_no").alias("row_pos"), "group_seq", "batch_id", "record", "attempts", "status", "error")
+    return sent.unionByName(rejects.select(F.col("line_no").alias("row_pos"), "error"), allowMissingColumns=True)
+
+
+def reload_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, send: Send, out_path: str, order: Sequence[Column] = (),
+                    status_col: str = "Import Status", raise_on_failure: bool = True, **overrides) -> DataFrame:
+    """Load a CSV file that an earlier load wrote with statuses: the file itself tells which rows are still to be sent.
+
+    Those are the rows whose status is empty or an error. They are sent in ``order``, and all rows are written in that order as
+    a headed CSV at ``out_path``, with new statuses for the rows sent and the old ones for the rest. So loading the
+    written file again sends only what failed. A column ``line_no`` of the file numbers its rows; without one their places do.
+
+    Returns ``line_no, send_pos, batch_id, record, import_status`` for every row, with no batch and record for rows not sent.
+    """
+    header = read_header(spark, path)
+    if status_col not in header:
+        raise ValueError(f"status column {status_col!r} is absent from the file; columns are {header}")
+    feed = read_feed(spark, path, keep_tokens={status_col: ()}, line_numbers="line_no" not in header)
+    feed = feed.withColumn("line_no", F.col("line_no").cast("long"))
+    rows = with_positions(feed, [*order, F.col("line_no")], "send_pos")
+    old = F.coalesce(F.col(f"`{status_col}`"), F.lit(""))
+    due = rank_by(rows.where((old == "") | old.startswith("Error:")), "send_pos")
+    cols = [c for c in feed.columns if c not in (*spec.exclude, status_col)]
+    failure = None
+    try:
+        ledger = send_rows(records(batch_by_rows(due, spec.batch_size), cols, spec.cell), send, spec, order=("send_pos",), **overrides)
+    except DeliveryFailed as exc:
+        failure, ledger = exc, exc.ledger
+    results = ledger.select("line_no", "batch_id", "record", status_text("status", "error").alias("__new"))
+    out = rows.join(results, "line_no", "left").withColumn(status_col, F.coalesce("__new", old))
+    written = [c for c in feed.columns if c != "line_no" or c in header]
+    write_feed(out.orderBy("send_pos").select(*[F.col(f"`{c}`").cast("string") for c in written]), out_path)
+    if failure is not None:
+        if raise_on_failure:
+            raise failure
+        log.error("load of %s failed: %s", path, failure)
+    return out.select("line_no", "send_pos", "batch_id", "record", F.col(f"`{status_col}`").alias("import_status"))
+
+
+def reload_lead_persons_csv(spark: SparkSession, path: str, send: Send, out_path: str | None = None, **overrides) -> DataFrame:
+    """Load a lead contact file again, by contact relationship with missing values last, one call at a time."""
+    return reload_csv_feed(spark, path, FEEDS["lead_persons"], send, out_path or new_output_path(spark, "lead_person_status_csv"),
+                           [F.col("contact_relationship").asc_nulls_last()], **overrides)
+
+
 def resume_feed(spark: SparkSession, feed: DataFrame, spec: FeedSpec, send: Send, stored_ledger: DataFrame,
                 ledger_path: str, raise_on_failure: bool = True, **overrides) -> DataFrame:
     """Send only the rows of ``feed`` without a successful result in ``stored_ledger``, as a new run.

@@ -150,3 +150,32 @@ def test_site_surveys_are_sent_without_control_characters(spark, sf001):
     rows = load_site_surveys(spark, sf001, RefuseBatches()).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/site_survey.parquet").count() > 0
     assert not any(c < " " and c not in "\t\n\r" for r in rows for text in r.record.values() for c in text)
+
+
+def test_rejected_order_lines_are_kept_with_their_place(spark, scratch):
+    from ledgerline.plans.loads import load_order_lines_csv
+
+    # Made-up order lines for the test: one row has a cell too many, and one cell holds a line break.
+    with open(f"{scratch}/lines.csv", "w") as f:
+        f.write('crm_proposal_id,item\nB,"1\n2"\nA,4,extra\nB, 3 \nC\n')
+    got = {r.row_pos: r for r in load_order_lines_csv(spark, f"{scratch}/lines.csv", RefuseBatches(), f"{scratch}/rejects").collect()}
+    assert {i: (r.group_seq, r.record and r.record["item"], r.error) for i, r in got.items()} == {
+        0: (0, "1\n2", None), 1: (None, None, "too many cells"), 2: (0, "3", None), 3: (1, "", None)}
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(1, "too many cells", "A,4,extra")]
+
+
+def test_a_status_file_decides_what_is_sent(spark, scratch):
+    from ledgerline.plans.loads import reload_csv_feed
+
+    # Made-up export for the test.
+    with open(f"{scratch}/feed.csv", "w") as f:
+        f.write("Name,Import Status\nd,created\nc,\nb,Error: refused\na, updated \nNULL,\n")
+    spec = FeedSpec("contacts", "res.partner", "import_contacts", batch_size=2, stop_on_failure=False)
+    load = lambda source, target, out: {r.send_pos: (r.batch_id, r.record, r.import_status) for r in reload_csv_feed(
+        spark, source, spec, target, out, [F.col("Name").asc_nulls_last()]).collect()}
+    assert load(f"{scratch}/feed.csv", RefuseBatches({1}), f"{scratch}/once") == {
+        0: (None, None, " updated "), 1: (0, {"Name": "b"}, "created"), 2: (0, {"Name": "c"}, "created"), 3: (None, None, "created"),
+        4: (1, {"Name": ""}, "Error: refused")}
+    assert [r[2] for _, r in sorted(load(f"{scratch}/once", RefuseBatches(), f"{scratch}/twice").items())] == [" updated "] + ["created"] * 4
+    with pytest.raises(ValueError, match="absent"):
+        reload_csv_feed(spark, f"{scratch}/feed.csv", spec, RefuseBatches(), f"{scratch}/x", status_col="Status")
