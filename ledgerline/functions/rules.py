@@ -80,7 +80,6 @@ PROPERTY_TYPE_RECODES: tuple[tuple[tuple[str, ...], str], ...] = (
     (("Owners home",), "Home"),
     (("Mall/Outlet Mall",), "Mall / Outlet Mall"),
     (("Hotel/Resort", "Resort/Hotel"), "Hotel"),
-    (("Mall/Outlet Mall",), "Mall / Outlet Mall"),
     (("Multi-Family", "Housing"), "MDU"),
     (("Commercial Office Building",), "Office Building"),
     (("Parks/Fairgrounds",), "Park"),

@@ -122,6 +122,19 @@ def project_as(df: DataFrame, columns: Sequence[tuple[str, Column | str]]) -> Da
     return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(n) for (_, e), n in zip(columns, names)])
 
 
+def recode_from(df: DataFrame, col: str, mapping: DataFrame, name: str | None = None) -> DataFrame:
+    """Recode ``col`` by a mapping table, for mappings too large for a list of branches; the result goes to ``name``, by default ``col``.
+
+    ``mapping`` has ``branch``, ``value`` and ``target``. Values compare on ``match_key``, the branch with the least number wins, and values
+    without a branch stay as they are, as with ``recode``. Rows are neither added nor dropped.
+    """
+    first = mapping.where(F.col("value").isNotNull()).groupBy(match_key("value").alias("__key")).agg(
+        F.min_by("target", "branch").alias("__target"), F.lit(True).alias("__mapped"))
+    joined = df.withColumn("__value", match_key(F.col(f"`{col}`"))).join(first, F.col("__value") == F.col("__key"), "left")
+    value = F.when(F.col("__mapped"), F.col("__target")).otherwise(F.col(f"`{col}`"))
+    return joined.withColumn(name or col, value).drop("__value", "__key", "__target", "__mapped")
+
+
 def where_value(df: DataFrame, col: str | Column, value) -> DataFrame:
     c = F.col(col) if isinstance(col, str) else col
     return df.where(c == value)

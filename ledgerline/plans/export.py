@@ -30,6 +30,7 @@ from ledgerline.operators.conform import (
 )
 from ledgerline.operators.positions import with_positions
 from ledgerline.session import new_output_path
+from ledgerline.plans.export_store import changed_parts, read_parts, store_export
 from ledgerline.plans.common import (
     COMPANY_KEYS_SQL,
     EXCLUDED_SQL,
@@ -326,7 +327,8 @@ def property_core(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_property_core(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Core of the property export, written as a table (new path) for the properties load and read back."""
+    """Core of the property export, written as a table (new path) for the properties load and read back. Keys are validated first."""
+    _validate_keys(spark, root)
     target = path or new_output_path(spark, "property_core")
     property_core(spark, root).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -444,22 +446,29 @@ def _labelled(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
         f"crm_client{suffix}", f"crm_client_detail{suffix}", "type_code", "crm_address", "crm_person")])
 
 
+def _validate_keys(spark: SparkSession, root: str, *more: tuple[str, str]) -> None:
+    from ledgerline.plans.source_audits import SOURCE_KEYS, validate_source_keys
+
+    validate_source_keys(spark, root, (*SOURCE_KEYS, *more))
+
+
 def property_export(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
     """The full live-property export, ordered by status with its position, keys validated first."""
     if validate:
-        from ledgerline.plans.source_audits import validate_source_keys
-
-        validate_source_keys(spark, root)
+        _validate_keys(spark, root)
     out = with_positions(_labelled(spark, root), [match_key("Property Status").asc_nulls_first(), F.col("`CRM Client Id`").asc()],
                          "export_pos")
     return out.select("export_pos", *[F.col(f"`{c}`") for c in out.columns if c != "export_pos"])
 
 
 def write_property_export(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the export as a headed CSV folder at ``path`` (a new path) for the properties load; return it read back."""
+    """Write the export as a headed CSV folder at ``path`` (a new path) for the properties load; return it read back.
+
+    The rows lie in export order over the files by name: the export is sorted once, and its pinned partitions are written as they are.
+    """
     from ledgerline.sources.feeds import read_written_feed, write_feed
 
-    out = property_export(spark, root).orderBy("export_pos")
+    out = property_export(spark, root)
     text = out.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in out.columns])
     write_feed(text, path)
     return read_written_feed(spark, path, text.columns)
@@ -475,12 +484,24 @@ def compare_exports(current: DataFrame, previous: DataFrame) -> DataFrame:
     return both.where(~F.col("row").eqNullSafe(F.col("before"))).select("client_id", change.alias("change"), "row")
 
 
-def export_changes(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """What changed since the previous export. Added and changed rows are written as a headed CSV at ``path`` (a new path)."""
+def export_changes(spark: SparkSession, root: str, path: str | None = None, previous: str | None = None,
+                   store: str | None = None) -> DataFrame:
+    """What changed since the previous export. Added and changed rows are written as a headed CSV at ``path`` (a new path).
+
+    The export is kept at ``store``, to be given as ``previous`` the next time; then only the parts that differ are read. Without
+    ``previous`` the source tables' earlier state is exported first. Keys are validated first.
+    """
     from ledgerline.sources.feeds import write_feed
 
+    key, store = "CRM Client Id", store or new_output_path(spark, "property_export")
+    _validate_keys(spark, root, *[("crm_client_prior", "client_id")] * (previous is None))
+    store_export(_labelled(spark, root), store, key)
+    if previous is None:
+        previous = new_output_path(spark, "previous_property_export")
+        store_export(_labelled(spark, root, "_prior"), previous, key)
+    parts = changed_parts(spark, store, previous)
     found = new_output_path(spark, "export_changes")
-    compare_exports(_labelled(spark, root), _labelled(spark, root, "_prior")).write.parquet(found)
+    compare_exports(read_parts(spark, store, parts), read_parts(spark, previous, parts)).write.parquet(found)
     changes = spark.read.parquet(found)
     rows = changes.where("change <> 'removed'").select("row.*")
     write_feed(rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in rows.columns]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,9 +128,10 @@ class SourceKeyError(ValueError):
     """A source key column holds nulls or repeats, so the export would drop or multiply rows."""
 
 
-def validate_source_keys(spark: SparkSession, root: str) -> None:
-    """Raise ``SourceKeyError`` when any source key column has null or repeated values."""
-    bad = source_key_validation(spark, root).where((F.col("n_null_keys") > 0) | (F.col("n_repeated_keys") > 0)).collect()
+def validate_source_keys(spark: SparkSession, root: str, keys: Sequence[tuple[str, str]] = SOURCE_KEYS) -> None:
+    """Raise ``SourceKeyError`` when any of the key columns (table, column) has null or repeated values."""
+    reports = reduce(DataFrame.unionByName, [key_report(table(spark, root, t).select(c), t, c) for t, c in keys])
+    bad = reports.where((F.col("n_null_keys") > 0) | (F.col("n_repeated_keys") > 0)).collect()
     if bad:
         detail = "; ".join(f"{r.table_name}.{r.column_name}: {r.n_null_keys} null, {r.n_repeated_keys} repeated"
                            for r in bad)
