@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, through_pandas
 
 MIN_CONTAINMENT = 0.8
 COORDINATES = 32
@@ -147,8 +147,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, min_containment: flo
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     docs = docs.select("doc_id", "text")
-    kind = docs.select("doc_id").schema.fields + items.select("item_id").schema.fields
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kind) + ", containment double"
+    schema = f"doc_id string, item_id {items.schema['item_id'].dataType.simpleString()}, containment double"
 
     def searched(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
@@ -160,7 +159,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, min_containment: flo
                                     for hit in index.contained(text, min_containment)],
                                    columns=["doc_id", "item_id", "containment"])
 
-        return docs.mapInPandas(search, schema)
+        return through_pandas(docs, search, schema)
 
     found = searched(0)
     for block in range(1, blocks):

@@ -8,15 +8,15 @@ with numpy on a bounded sample of labelled text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, through_pandas
 
 WINDOW = 192
 WIDTHS = (2, 3, 4)
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 #: Training sees at most this many texts of a language, of at most this many characters each, and this many texts in all.
 MAX_TEXTS, MAX_CHARS, MAX_SAMPLE = 600, 1_200, 60_000
 STEPS, BATCH = 700, 96
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(text: str) -> np.ndarray:
@@ -137,8 +137,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             found = [network.predict(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": [x for x, _ in found], "score": [s for _, s in found]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double")
+    return through_pandas(docs.select("doc_id", "text"), predict, "doc_id string, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,15 +103,15 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                 F.explode(_parsed_lines(text)).alias("l")).select("id", "text", "chars", "l.*"), "parsed-lines")
     # An id has few boilerplate templates: at most as many as its text has lines.
     marked = (lines.select("id", "key").join(recurring_templates(lines.drop("id"), min_contexts), "key", "left_semi")
-              .groupBy("id").agg(F.collect_set("key").alias("recurring")))
-    joined = docs.drop("dropped_lines").join(marked, docs[id_col].eqNullSafe(marked["id"]), "left")
+              .groupBy(F.col("id").alias("__line_id")).agg(F.collect_set("key").alias("__recurring")))
+    joined = docs.drop("dropped_lines").join(marked, docs[id_col].eqNullSafe(marked["__line_id"]), "left")
     kept = let(_lines(F.col(text_col)), lambda lines: F.filter(
-        lines, lambda x: ~F.coalesce(F.array_contains("recurring", template_key(x)), F.lit(False))))
-    cut = F.when(F.col("recurring").isNotNull(), let(kept, lambda k: F.struct(
+        lines, lambda x: ~F.coalesce(F.array_contains("__recurring", template_key(x)), F.lit(False))))
+    cut = F.when(F.col("__recurring").isNotNull(), let(kept, lambda k: F.struct(
         F.array_join(k, "\n").alias("text"), (F.size(_lines(F.col(text_col))) - F.size(k)).alias("n"))))
-    columns = [F.coalesce("cut.text", text_col).alias(c) if c == text_col else F.col(c)
+    columns = [F.coalesce("__cut.text", text_col).alias(c) if c == text_col else F.col(f"`{c}`")
                for c in docs.columns if c != "dropped_lines"]
-    return joined.withColumn("cut", cut).select(*columns, F.coalesce("cut.n", F.lit(0)).alias("dropped_lines"))
+    return joined.withColumn("__cut", cut).select(*columns, F.coalesce("__cut.n", F.lit(0)).alias("dropped_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ MAX_CONDITIONS = 4
 MIN_COVER = 8
 MIN_PRECISION = 0.85
 
+STATISTICS = ("n_words", "word_chars", "n_repeat_words", "n_symbols", "n_capitals", "n_marks", "n_dup_lines")
+
 # What the rules may refer to: counts of a text, per word, per character or per line.
 FEATURES = {
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
@@ -54,17 +56,18 @@ def _count(text: Column, characters: str) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with counts of its ``text``; a null text counts as empty."""
+    """``docs`` with counts of its ``text``; a null text counts as empty. Columns with the names of the counts are replaced."""
+    docs = docs.drop(*STATISTICS)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counts = let(words(F.col("text")), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words")))
     return docs.withColumns({
-        "counts": counts, "n_symbols": _count(text, r"[#*$%&|<>]+"), "n_capitals": _count(text, "[A-Z]+"),
+        "__counts": counts, "n_symbols": _count(text, r"[#*$%&|<>]+"), "n_capitals": _count(text, "[A-Z]+"),
         "n_marks": _count(text, "[!?]+"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-    }).select("*", "counts.*").drop("counts")
+    }).select("*", "__counts.*").drop("__counts")
 
 
 @dataclass(frozen=True)
@@ -159,7 +162,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``docs`` with its statistics, ``base_failed`` and ``kept``.
+    """``docs`` with its statistics, ``base_failed`` and ``kept``, which replace columns with their names.
 
     A text fails the fixed limits if it has fewer than 10 words, so also if it is null or empty, or if
     more than 20 of 100 words are in repeated windows. Other texts are kept unless a rule holds.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir, new_output_path
 
@@ -21,6 +24,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def through_pandas(docs: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """``docs.mapInPandas(task, schema)`` with ``doc_id`` as text on the way, since pandas rounds large numbers beside a null."""
+    kind = docs.schema["doc_id"].dataType
+    return docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(task, schema).withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
 def pinned(df: DataFrame) -> DataFrame:
     """``df`` cut from its lineage by a reliable checkpoint, for small tables that a loop goes on from."""
     checkpoint_dir(df.sparkSession)

@@ -18,7 +18,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, through_pandas
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OUTSIDE = -1
@@ -92,9 +92,8 @@ def section_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
                     "section": np.concatenate([p[1] for p in parts]), "start": np.concatenate([p[2][:, 0] for p in parts]),
                     "end": np.concatenate([p[2][:, 1] for p in parts]), "n_tokens": np.concatenate([p[3] for p in parts])})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *["sections"] * own).mapInPandas(
-        count, f"doc_id {kind}, section int, start long, end long, n_tokens long")
+    return through_pandas(docs.select("doc_id", "text", *["sections"] * own), count,
+                          "doc_id string, section int, start long, end long, n_tokens long")
 
 
 def document_line_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:

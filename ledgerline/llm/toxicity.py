@@ -8,22 +8,23 @@ which would reward fitting single examples. The classifier is logistic over the
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, through_pandas
 
 #: Bounds of the training sample and of the words that the classifier may weigh.
 MAX_TOXIC, MAX_UNLABELLED, MAX_WORDS = 4_000, 12_000, 200
 #: A word is weighed if its share among toxic and among unlabelled texts differs by so many standard errors.
 MIN_DIFFERENCE = 4.5
 STEPS = 400
-_WORD = re.compile(r"\w+")
+#: Letters with their marks, numbers and underscores.
+_WORD = regex.compile(r"[\p{L}\p{M}\p{N}_]+")
 
 
 def text_words(text: str | None) -> set[str]:
@@ -112,8 +113,7 @@ def score_toxicity(docs: DataFrame, classifier: WordClassifier) -> DataFrame:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [classifier.score(t) for t in frame["text"]]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(scored, f"doc_id {kind}, score double")
+    return through_pandas(docs.select("doc_id", "text"), scored, "doc_id string, score double")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
