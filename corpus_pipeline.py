@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.benchmark_overlap import find_benchmark_items
 from ledgerline.llm.line_templates import drop_recurring_lines
@@ -18,15 +19,25 @@ from ledgerline.llm.segmentations import sample_segmentations
 from ledgerline.llm.tables import read, written
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one column with all others, so that no name clashes with what a stage computes."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("other_columns"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the text that the stage left."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("other_columns")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that fail the fixed limits or a learned quality rule."""
     rules = fit_quality_rules(docs, read(spark, tables_dir, "labels"))
-    return judge(docs, rules).where("kept").select(docs.columns)
+    return _unpacked(judge(_packed(docs), rules).where("kept"), docs)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take lines that recur across unrelated documents out of each text. ``n_chars`` stays that of the source text."""
-    return drop_recurring_lines(docs).select(docs.columns)
+    return _unpacked(drop_recurring_lines(_packed(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
