@@ -71,6 +71,11 @@ class Segmenter:
             self.piece[node], self.log_weight[node] = i, scores[i]
         self.inner = np.zeros(len(nodes), dtype=bool)  # nodes that longer pieces pass through
         self.inner[self.links >> _CHAR_BITS] = True
+        # What each piece stands for in a text, side by side.
+        spelled = [bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace(_SPACE, " ").encode() if i in scores else b""
+                   for i, piece in enumerate(map(self.processor.id_to_piece, range(self.processor.get_piece_size())))]
+        self.spelling, self.sizes = np.frombuffer(b"".join(spelled), dtype=np.uint8), np.array([len(x) for x in spelled])
+        self.begins = np.cumsum(self.sizes) - self.sizes
         self.byte_ids = np.array([self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
 
     def matches(self, chars: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,6 +118,15 @@ class Segmenter:
         out[np.repeat(odd, sizes)] = self.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
         return out
 
+    def decode_all(self, pieces: list[np.ndarray]) -> Iterator[bytes]:
+        """The texts in UTF-8 that some lists of pieces stand for, each without the space that goes before a text."""
+        ids = np.concatenate(pieces)
+        sizes = self.sizes[ids]
+        ends = np.append(0, np.cumsum(sizes))
+        text = self.spelling[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        bounds = ends[np.cumsum([0, *map(len, pieces)])].tolist()
+        return (text[a + 1:b] for a, b in zip(bounds, bounds[1:]))
+
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
 
@@ -267,11 +281,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, see
             for part in (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a):
                 ids, texts = part.column("doc_id"), part.column("text").to_pylist()
                 lattice = Lattice(own, texts)
-                rows = [(at, i, *found, own.decode(found[0].tolist()) == (text or ""))
-                        for at, (doc_id, text, words) in enumerate(zip(ids.to_pylist(), texts, lattice.starts))
+                rows = [(at, i, *found) for at, (doc_id, words) in enumerate(zip(ids.to_pylist(), lattice.starts))
                         for i, found in enumerate(lattice.sample(words, k, zlib.crc32(f"{seed}:{doc_id}".encode())))]
                 del lattice
                 at, sample, pieces, *others = zip(*rows)
+                sources = [(text or "").encode("utf-8", "replace") for text in texts]
+                others.append([text == sources[i] for i, text in zip(at, own.decode_all(pieces))])
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)], dtype=np.int32), np.concatenate(pieces).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(sample, pa.int32()), lists, *map(pa.array, others)], names=names)
 
