@@ -15,6 +15,7 @@ from ledgerline.functions.rules import (
     key_set,
 )
 from ledgerline.functions.text import MISSING_TOKENS, WHITESPACE
+from ledgerline.session import new_output_path
 from ledgerline.sources.tables import read_table
 
 
@@ -22,6 +23,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as a new Parquet table at ``path`` and read back, so that later steps never run it again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new table in the shared work folder."""
+    return written(df, new_output_path(df.sparkSession, name))
+
+
 def sql_str(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 

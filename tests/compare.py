@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("type_code", "crm_person", "crm_client", "crm_address", "lead_client", "lead_person", "lead_service",
-          "lead_note", "sale_order", "proposal_line", "load_result", "lead_client_later")
+          "lead_note", "sale_order", "proposal_line", "load_result", "lead_client_later", "site_survey")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
