@@ -13,7 +13,8 @@ function, from Spark tasks:
 * The number of calls in flight is at most the number of tasks that send a range,
   i.e. ``max_parallel``, and batches are dealt to them in turn. With ``max_parallel=1``
   one task sorts the range and sends its batches in order.
-* Failed calls are retried inside the task, ``retry_delay`` seconds apart.
+* Failed calls are retried inside the task, ``retry_delay`` seconds apart. With ``halve_by`` a batch whose call
+  still fails is sent again in two halves, and so on, until only single units stay failed.
 * A failed call gives every row of its batch the same error and ``call_failed``. An
   error that the target returns for single rows is an ordinary result. With
   ``stop_on_failure`` a task stops sending after its first failed call, no later
@@ -91,6 +92,7 @@ class _Plan:
     max_attempts: int
     retry_delay: float
     stop_on_failure: bool
+    halve_by: str | None = None
 
 
 def _text(value) -> str | None:
@@ -149,6 +151,24 @@ def _ledger_batch(plan: _Plan, rows: pa.Table, attempts: int, results, error) ->
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
+def _outcomes(plan: _Plan, batch_id: int, rows: pa.Table, earlier: int = 0):
+    """Send ``rows`` and yield (rows, attempts, results, error), in halves if the call fails and units can be told apart.
+
+    ``attempts`` counts every call that carried the rows, those of larger parts (``earlier``) included.
+    """
+    attempts, results, error = _call_with_retry(plan, batch_id, _with_call_key(plan, rows))
+    attempts += earlier
+    if results is None and plan.halve_by:
+        units = rows.column(plan.halve_by).to_numpy()
+        starts = [0, *(np.flatnonzero(units[1:] != units[:-1]) + 1).tolist()]
+        if len(starts) > 1:
+            middle = starts[len(starts) // 2]
+            yield from _outcomes(plan, batch_id, rows.slice(0, middle), attempts)
+            yield from _outcomes(plan, batch_id, rows.slice(middle), attempts)
+            return
+    yield rows, attempts, results, error
+
+
 def _sender(plan: _Plan):
     def run(batches):
         pending: list[pa.RecordBatch] = []
@@ -158,12 +178,12 @@ def _sender(plan: _Plan):
         def flush():
             nonlocal stopped
             if not pending or stopped:
-                return None
-            rows = _with_call_key(plan, pa.Table.from_batches(pending))
-            attempts, results, error = _call_with_retry(plan, int(current), rows)
-            if results is None and plan.stop_on_failure:
-                stopped = True
-            return _ledger_batch(plan, rows, attempts, results, error)
+                return
+            for rows, attempts, results, error in _outcomes(plan, int(current), pa.Table.from_batches(pending)):
+                stopped = stopped or (results is None and plan.stop_on_failure)
+                yield _ledger_batch(plan, rows, attempts, results, error)
+                if stopped:
+                    return
 
         for rb in batches:
             if stopped or rb.num_rows == 0:
@@ -172,17 +192,13 @@ def _sender(plan: _Plan):
             bounds = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)]
             for start, end in zip(bounds[:-1], bounds[1:]):
                 if ids[start] != current:
-                    out = flush()
-                    if out is not None:
-                        yield out
+                    yield from flush()
                     pending = []
                     current = ids[start]
                     if stopped:
                         break
                 pending.append(rb.slice(start, end - start))
-        out = flush()
-        if out is not None:
-            yield out
+        yield from flush()
 
     return run
 
@@ -190,7 +206,8 @@ def _sender(plan: _Plan):
 def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",), order: Sequence[str] = ("line_no",),
             record: str = "record", batch_col: str = "batch_id", keep: Sequence[str] = (), max_parallel: int = 1,
             max_attempts: int = 1, retry_delay: float = 0.0, stop_on_failure: bool = False,
-            ledger_path: str | None = None, commit_batches: int = 100, journal: Journal | None = None) -> DataFrame:
+            ledger_path: str | None = None, commit_batches: int = 100, journal: Journal | None = None,
+            halve_by: str | None = None) -> DataFrame:
     """Send ``rows`` batch by batch and return the written ledger.
 
     The ledger is committed after every ``commit_batches`` batches of each sender.
@@ -201,18 +218,21 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     record, and attempts, status, error, logged_at and call_failed: one row per row sent.
     Rows of batches never sent (after a stop) are absent. With a ``journal`` the results are written to
     the stored ledger only, and the returned rows are put together from it, without ``call_failed``.
+
+    ``halve_by`` names a column of numbers that tells the units of a batch apart, such as rows or whole groups. ``order`` must keep a
+    unit's rows together. Then ``attempts`` counts all calls that carried a row.
     """
     if max_parallel < 1 or max_attempts < 1:
         raise ValueError("max_parallel and max_attempts must be at least 1")
     spark = rows.sparkSession
     out_names = tuple(dict.fromkeys([*keys, *keep, batch_col, record]))
-    needed = list(dict.fromkeys([*out_names, *order]))
+    needed = list(dict.fromkeys([*out_names, *order, *([halve_by] if halve_by else [])]))
     prepared = new_output_path(spark, "prepared_rows")
     rows.where(F.col(batch_col).isNotNull()).select(*needed).write.parquet(prepared)
     staged = spark.read.parquet(prepared)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
     run = f"{journal.feed}:{journal.run_seq}:{journal.path}" if journal else uuid.uuid4().hex
-    plan = _Plan(send, run, tuple(keys), batch_col, out_names, max_attempts, retry_delay, stop_on_failure)
+    plan = _Plan(send, run, tuple(keys), batch_col, out_names, max_attempts, retry_delay, stop_on_failure, halve_by)
     # Ship the task code with the job, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     path = journal.path if journal else ledger_path or new_output_path(spark, "ledger")

@@ -21,8 +21,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.status import status_text
+from ledgerline.functions.status import is_ok, status_text
 from ledgerline.functions.text import (
+    id_key,
     missing_to_empty,
     strip_control_chars,
     to_text,
@@ -31,12 +32,12 @@ from ledgerline.functions.text import (
 )
 from ledgerline.operators.batching import batch_by_group, batch_by_rows
 from ledgerline.operators.conform import is_individual
-from ledgerline.operators.delivery import DeliveryFailed, Journal, Send, deliver, next_run_seq, to_stored_ledger
+from ledgerline.operators.delivery import DeliveryFailed, Journal, Send, deliver, next_run_seq, to_stored_ledger, union_results
 from ledgerline.operators.positions import rank_by, with_positions
-from ledgerline.plans.common import table
+from ledgerline.plans.common import staged, table
 from ledgerline.plans.export import classified, export_order, live, property_core, with_type_name
 from ledgerline.plans.feeds import proposal_key, send_order
-from ledgerline.plans.ledger import attach_status, pending
+from ledgerline.plans.ledger import attach_status, pending, quarantine
 from ledgerline.plans.source_audits import validate_source_keys
 from ledgerline.session import new_output_path
 from ledgerline.sources.feeds import CORRUPT_COLUMN, read_feed, read_feed_verbatim, read_header, write_feed
@@ -350,25 +351,96 @@ def load_opportunities(spark: SparkSession, root: str, send: Send, out_path: str
     return out.select("line_no", "batch_id", "import_status")
 
 
-def resume_lead_history(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None,
-                        raise_on_failure: bool = True) -> DataFrame:
-    """Restart the lead history load: send only rows without a successful result, as a new appended run.
-
-    Results count as earlier ones whether they are in the ``load_result`` table or in runs appended to ``ledger_path`` before.
-    """
+def stored_results(spark: SparkSession, root: str, ledger_path: str | None) -> DataFrame:
+    """The ``load_result`` table with the runs appended to ``ledger_path`` so far, if any."""
     stored = table(spark, root, "load_result")
     if ledger_path:
         try:
-            stored = stored.unionByName(spark.read.parquet(ledger_path))
+            return stored.unionByName(spark.read.parquet(ledger_path))
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
+    return stored
+
+
+def resume_lead_history(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None,
+                        raise_on_failure: bool = True) -> DataFrame:
+    """Restart the lead history load: send only rows without a successful result, as a new appended run.
+
+    Results count as earlier ones whether they are in the ``load_result`` table or in runs appended to ``ledger_path`` before.
+    """
     ledger = resume_feed(spark, table(spark, root, "lead_note"), FEEDS["lead_history"], send,
-                         stored, ledger_path or new_output_path(spark, "load_result"),
+                         stored_results(spark, root, ledger_path), ledger_path or new_output_path(spark, "load_result"),
                          raise_on_failure=raise_on_failure)
     return ledger.select("run_seq", "line_no", "batch_id", "record", "attempts", "status", "error")
 
 
+def migrate_leads(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None, **overrides) -> DataFrame:
+    """Load all lead feeds in one run: lead clients, then the contact persons, services and notes of those that the target accepted.
+
+    Each feed is finished before the next begins, and its results join the ledger at ``ledger_path`` as they are sent. Returns one row per feed row
+    with its ``outcome``: 'created', 'failed', 'held' if its lead was not accepted, or 'orphan' if its lead is not in the lead client feed.
+    """
+    path = ledger_path or new_output_path(spark, "load_result")
+    stored = stored_results(spark, root, path)
+
+    def sent(spec: FeedSpec, rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+        settings = dict(order=(order,), max_attempts=1, stop_on_failure=False) | overrides
+        ledger = send_rows(records(rows, [c for c in columns if c not in spec.exclude], spec.cell), send, spec,
+                           journal=Journal(path, spec.feed, next_run_seq(stored, spec.feed)), **settings)
+        return staged(ledger.select("line_no", "batch_id", "record", is_ok("status").alias("created")), f"{spec.feed}_results")
+
+    def outcomes(feed: str, rows: DataFrame, results: DataFrame, unsent: Column) -> DataFrame:
+        outcome = F.when(F.col("created"), "created").when(~F.col("created"), "failed").otherwise(unsent)
+        return rows.join(results, "line_no", "left").select(F.lit(feed).alias("feed"), "line_no", outcome.alias("outcome"), "batch_id", "record")
+
+    spec = FEEDS["lead_clients"]
+    clients = table(spark, root, spec.feed)
+    results = sent(spec, batch_by_rows(rank_by(clients), spec.batch_size), clients.columns, "row_pos")
+    accepted = clients.select("line_no", id_key("crm_client_id").alias("__lead")).where("__lead <> ''").join(
+        results, "line_no").groupBy("__lead").agg(F.max("created").alias("__accepted"))
+    accepted = staged(accepted, "accepted_leads")
+    out = outcomes(spec.feed, clients.select("line_no"), results, F.lit(None))
+    for loader in ("lead_persons", "lead_services", "lead_history"):
+        spec = FEEDS[loader]
+        feed = table(spark, root, spec.feed)
+        rows = staged(feed.withColumn("__lead", id_key("crm_lead_id")).join(accepted, "__lead", "left").drop("__lead"), spec.feed)
+        due = rows.where("__accepted").drop("__accepted")
+        order = "send_pos" if loader == "lead_persons" else "row_pos"
+        batched = send_order(due) if loader == "lead_persons" else batch_by_rows(rank_by(due), spec.batch_size)
+        results = sent(spec, batched, feed.columns, order)
+        out = out.unionByName(outcomes(spec.feed, rows.select("line_no", "__accepted"), results,
+                                       F.when(F.col("__accepted").isNull(), "orphan").otherwise("held")))
+    return out
+
+
+def resend_failed_rows(spark: SparkSession, root: str, send: Send, ledger_path: str | None = None, **overrides) -> DataFrame:
+    """Send the rows whose latest result is a failure again, in halves where a batch fails, until only rows that the target rejects stay failed.
+
+    Order lines go by whole proposals, and all other feeds by rows. The results join the ledger at ``ledger_path`` as a new run of each feed, so
+    calling this again with that ledger sends only what is still failed. ``calls`` is the number of calls that carried a row.
+    """
+    path = ledger_path or new_output_path(spark, "load_result")
+    stored = stored_results(spark, root, path)
+    failed = staged(quarantine(stored).select("feed", "line_no"), "failed_rows")
+    parts = []
+    for loader in ("lead_clients", "lead_persons", "lead_services", "lead_history", "sale_orders", "order_lines"):
+        spec = FEEDS[loader]
+        feed = table(spark, root, spec.feed)
+        rows = staged(feed.join(failed.where(F.col("feed") == spec.feed).select("line_no"), "line_no", "left_semi"), spec.feed)
+        if spec.groups:
+            unit = "group_seq"
+            batched = batch_by_group(rows.withColumn("__key", proposal_key("crm_proposal_id")), "__key", spec.batch_size, pos="line_no")
+        else:
+            unit = "row_pos"
+            batched = batch_by_rows(rank_by(rows), spec.batch_size)
+        settings = dict(max_attempts=1, stop_on_failure=False) | overrides
+        ledger = send_rows(records(batched, [c for c in feed.columns if c not in spec.exclude], spec.cell), send, spec,
+                           order=(unit, "line_no"), halve_by=unit, journal=Journal(path, spec.feed, next_run_seq(stored, spec.feed)), **settings)
+        parts.append(ledger.select(F.lit(spec.feed).alias("feed"), "line_no", F.col("attempts").alias("calls"), "status", "error"))
+    return union_results(*parts)
+
+
 def union_ledgers(spark: SparkSession, root: str, send: Send) -> DataFrame:
     """The stored ledger with a new sale-order run appended, every row kept."""
     stored = table(spark, root, "load_result")

@@ -273,3 +273,34 @@ def test_a_repeated_call_has_the_same_key(spark):
     once = {r.batch_id: r.error for r in deliver(rows(spark), Keys(), journal=Journal(f"{path}/a", "f", 1)).collect()}
     again = {r.batch_id: r.error for r in deliver(rows(spark), Keys(), journal=Journal(f"{path}/a", "f", 2)).collect()}
     assert len({*once.values(), *again.values()}) == 6
+
+
+class RefuseLines:
+    """Made-up target for the tests: refuses every call that holds one of the given lines."""
+
+    def __init__(self, lines):
+        self.lines = set(lines)
+
+    def __call__(self, batch_id, attempt, records):
+        if self.lines & set(records.column("line_no").to_pylist()):
+            raise RuntimeError("refused")
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_failed_batches_are_halved_down_to_the_rejected_rows(spark):
+    got = {r.line_no: r for r in deliver(rows(spark, 105), RefuseLines({0, 104}), halve_by="line_no", max_parallel=2).collect()}
+    assert len(got) == 105 and [n for n, r in got.items() if r.error] == [n for n in got if n in (0, 104)]
+    # 100 rows: 50, 25, 12, 6, 3, 1. Five rows: 2 and 3, of which the last are 1 and 2, then 1 and 1.
+    assert [got[n].attempts for n in (0, 99, 100, 102, 103, 104)] == [7, 2, 2, 3, 4, 4]
+
+
+def test_halves_never_split_a_unit(spark):
+    units = rows(spark, 90).withColumn("unit", (F.col("line_no") / 30).cast("int"))
+    got = deliver(units, RefuseLines({35}), halve_by="unit", order=("unit", "line_no")).collect()
+    assert len(got) == 90 and {r.line_no for r in got if r.error} == set(range(30, 60))
+
+
+def test_a_stop_on_failure_ends_the_halving_too(spark):
+    with pytest.raises(DeliveryFailed) as info:
+        deliver(rows(spark, 150), RefuseLines({1}), halve_by="line_no", stop_on_failure=True)
+    assert sorted((r.line_no, r.status) for r in info.value.ledger.collect()) == [(0, "created"), (1, None)]

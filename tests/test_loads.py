@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import trim_unicode
-from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, load_grouped_feed, resume_feed, resume_lead_history
+from ledgerline.plans.loads import FEEDS, FeedSpec, load_csv_feed, load_grouped_feed, migrate_leads, resend_failed_rows, resume_feed, resume_lead_history
 from ledgerline.sources import read_feed, read_feed_verbatim, read_written_feed
 
 
@@ -179,3 +179,22 @@ def test_a_status_file_decides_what_is_sent(spark, scratch):
     assert [r[2] for _, r in sorted(load(f"{scratch}/once", RefuseBatches(), f"{scratch}/twice").items())] == [" updated "] + ["created"] * 4
     with pytest.raises(ValueError, match="absent"):
         reload_csv_feed(spark, f"{scratch}/feed.csv", spec, RefuseBatches(), f"{scratch}/x", status_col="Status")
+
+
+def test_resending_again_sends_only_what_is_still_failed(spark, odd_dir, scratch):
+    path = f"{scratch}/ledger"
+    first = resend_failed_rows(spark, odd_dir, RefuseBatches({0}), path)
+    failed = {(r.feed, r.line_no) for r in first.where("status IS NULL").collect()}
+    assert 0 < len(failed) <= first.count()
+    second = resend_failed_rows(spark, odd_dir, RefuseBatches(), path).collect()
+    assert {(r.feed, r.line_no) for r in second} == failed and {r.calls for r in second} == {1}
+    assert resend_failed_rows(spark, odd_dir, RefuseBatches(), path).count() == 0
+
+
+def test_nothing_is_sent_for_leads_that_were_refused(spark, odd_dir, scratch):
+    path = f"{scratch}/ledger"
+    found = migrate_leads(spark, odd_dir, RefuseBatches(range(1000)), path)
+    counts = {(r.feed, r.outcome): r["count"] for r in found.groupBy("feed", "outcome").count().collect()}
+    assert counts.pop(("lead_client", "failed")) == spark.read.parquet(f"{odd_dir}/lead_client.parquet").count()
+    assert {outcome for _, outcome in counts} == {"held", "orphan"}
+    assert {r.feed for r in spark.read.parquet(path).select("feed").distinct().collect()} == {"lead_client"}
