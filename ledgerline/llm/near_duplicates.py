@@ -29,9 +29,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import pinned, read, written
 from ledgerline.llm.words import let, lower_ascii, shingle_set, words
+from ledgerline.operators.components import connected_components
 
 PERCENT = 85
 MATCH_PERCENT = 55
@@ -121,7 +121,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _across(posts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of different groups that may be linked, among classes whose posting lists span groups."""
+    """Pairs ``a, b`` of different groups that may be linked, among classes whose posting lists span groups."""
     placed = posts.join(groups, "node", "left").select(
         "node", "n", "value", F.coalesce("component", "node").alias("component"))
     mixed = (placed.groupBy("value").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
@@ -139,7 +139,10 @@ def _across(posts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int)
                         (F.col("n") - F.col("at")).alias(f"left{x}")) for x in "ab")
     # If this is the first shingle that both have, no more than what is left from here on can be common.
     enough = (100 + percent) * F.least("lefta", "leftb") >= percent * (F.col("na") + F.col("nb"))
-    return a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & enough).select("a", "b").distinct()
+    # Groups that share a shingle meet first, so members of one group never meet each other.
+    groups = side.select("shingle", "component").distinct()
+    met = groups.withColumnRenamed("component", "ga").join(groups.withColumnRenamed("component", "gb"), "shingle").where("ga < gb")
+    return met.join(a, ["shingle", "ga"]).join(b, ["shingle", "gb"]).where(enough).select("a", "b").distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

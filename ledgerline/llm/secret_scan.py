@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read, written
-from ledgerline.llm.words import let
+from ledgerline.llm.words import let, running
 
 # What counts as a secret of each kind, and how many characters the given group must have.
 KINDS = {
@@ -47,22 +47,14 @@ _ENCODINGS = {r"^([0-9a-f]+|[0-9A-F]+)$": 16, "^[A-Z2-7]+$": 32, "^([a-z0-9]+|[A
 
 def matches(text: Column, pattern: str) -> Column:
     """``start, end, found`` of each match from left to right, in code points with the end exclusive."""
-    def placed(pieces: Column) -> Column:
-        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-
-        def step(state: Column, m: Column) -> Column:
-            begin = state["at"] + F.length(m["piece"])
-            end = begin + F.length(m["found"])
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-                begin.alias("start"), end.alias("end"), m["found"].alias("found")))).alias("spans"))
-
-        pairs = let(found, lambda f: F.zip_with(F.slice(pieces, F.lit(1), F.size(f)), f, lambda p, m: F.struct(
-            p.alias("piece"), m.alias("found"))))
-        return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    def placed(found: Column) -> Column:
+        # A match ends after all text between matches and all matches so far; the piece after the last match is left over.
+        lengths = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found, lambda piece, m: F.length(piece) + F.length(m))
+        return F.zip_with(running(lengths, lambda x, y: x + y), found, lambda end, m: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found")))
 
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), let(F.split(text, pattern), placed)).otherwise(nothing)
+    return F.when(F.regexp_like(text, F.lit(pattern)), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(nothing)
 
 
 def _pattern_spans(text: Column) -> Column:
@@ -122,6 +114,21 @@ def _random_tokens(text: Column) -> Column:
     return F.filter(tested, lambda m: m["p"].isNotNull())
 
 
+def _apart(tokens: Column, spans: Column) -> Column:
+    """The tokens that no span touches, by one pass over both in the order of their starts."""
+    both = F.sort_array(F.concat(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("double").alias("p"))),
+        F.transform(tokens, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["p"].alias("p")))))
+
+    def free(rows: Column) -> Column:
+        last_end = running(F.transform(rows, lambda r: F.when(r["p"].isNull(), r["end"]).otherwise(0)), F.greatest)
+        next_start = F.reverse(running(F.reverse(F.transform(rows, lambda r: F.when(r["p"].isNull(), r["start"]).otherwise(2**31 - 1))), F.least))
+        return let(F.struct(last_end.alias("before"), next_start.alias("after")), lambda near: F.filter(rows, lambda r, i: (
+            r["p"].isNotNull() & (F.get(near["before"], i) <= r["start"]) & (F.get(near["after"], i) >= r["end"]))))
+
+    return F.when((F.size(tokens) > 0) & (F.size(spans) > 0), let(both, free)).otherwise(tokens)
+
+
 def _family(length: Column) -> Column:
     """Tokens whose lengths have the same power of two."""
     return F.floor(F.log2(length.cast("double"))).cast("int")
@@ -158,8 +165,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = written(docs.select("doc_id", _pattern_spans(text).alias("pattern_spans"), _random_tokens(text).alias("tokens")),
                     "secret-spans")
-    apart = F.filter("tokens", lambda t: ~F.exists("pattern_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    found = found.withColumn("tokens", apart)
+    found = found.withColumn("tokens", _apart(F.col("tokens"), F.col("pattern_spans")))
     limits = discovery_limits(found.select(F.explode("tokens").alias("t")).select(
         (F.col("t.end") - F.col("t.start")).alias("length"), "t.p"))
     reported = lambda t: reduce(lambda any_of, x: any_of | ((_family(t["end"] - t["start"]) == x[0]) & (_log_p(t["p"]) >= x[1])),

@@ -47,3 +47,25 @@ def shingle_set(tokens: Column, width: int = SHINGLE_WORDS) -> Column:
     """Distinct shingles, ascending. Fewer words than ``width`` make one shingle; no words make none."""
     return let(tokens, lambda w: F.sort_array(F.array_distinct(
         F.when((F.size(w) > 0) & (F.size(w) < width), F.array(F.xxhash64(w))).otherwise(window_hashes(w, width)))))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """``combine`` of the first 1, 2, ... elements of an array, for an associative ``combine`` such as a sum or a maximum.
+
+    Spark copies a growing array at every step that adds to it, so blocks are run through on their own and then carried on from each other.
+    """
+    def scanned(part: Column) -> Column:
+        first = F.slice(part, 1, 1)
+        return F.aggregate(F.slice(part, F.lit(2), F.greatest(F.size(part) - 1, F.lit(0))), first,
+                           lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
+
+    def joined(blocks: Column) -> Column:
+        ends = scanned(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return let(ends, lambda e: F.flatten(F.transform(blocks, lambda b, i: F.when(i == 0, b).otherwise(
+            F.transform(b, lambda v: combine(F.get(e, i - 1), v))))))
+
+    def cut(v: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(v), F.lit(block))
+        return let(F.transform(starts, lambda at: scanned(F.slice(v, at, F.lit(block)))), joined)
+
+    return let(values, lambda v: F.when(F.size(v) > 0, cut(v)).otherwise(v))
