@@ -6,14 +6,16 @@ function, from Spark tasks:
 * The rows of one batch are brought together by a hash shuffle on the batch
   id and streamed to the task in (batch, order) order as Arrow record batches,
   so no batch is packed into a single row.
-* The prepared rows are written once. Ranges of batches are then sent one after
+* The prepared rows are written once, in a folder for each range. Ranges of batches are then sent one after
   the other, and each range's results are committed to the ledger before the next
   range begins. A lost executor resends at most the batches of one range, and a
   failed job leaves the results of all earlier ranges in the ledger.
 * The number of calls in flight is at most the number of tasks that send a range,
   i.e. ``max_parallel``, and batches are dealt to them in turn. With ``max_parallel=1``
   one task sorts the range and sends its batches in order.
-* Failed calls are retried inside the task, ``retry_delay`` seconds apart. With ``halve_by`` a batch whose call
+* Failed calls are retried at least ``retry_delay`` seconds apart. Parallel senders don't wait for that: the batch is
+  sent again together with a later range, and joins the ledger once it is settled. Where batches go in order, or a failure stops the run,
+  the task waits. With ``halve_by`` it waits too, and a batch whose call
   still fails is sent again in two halves, and so on, until only single units stay failed.
 * A failed call gives every row of its batch the same error and ``call_failed``. An
   error that the target returns for single rows is an ordinary result. With
@@ -35,8 +37,8 @@ import datetime as dt
 import hashlib
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import sys
 
@@ -63,6 +65,10 @@ RESULT_FIELDS = (
 )
 
 
+# Marks the one row that a sender returns for a batch that is to be sent again; it never reaches the ledger.
+SEND_AGAIN = "__send_again"
+
+
 class DeliveryFailed(RuntimeError):
     """A batch failed in a run that stops on failure. The ledger was written before this was raised."""
 
@@ -93,36 +99,63 @@ class _Plan:
     retry_delay: float
     stop_on_failure: bool
     halve_by: str | None = None
+    retry_later: bool = False
+    calls_made: Mapping[int, int] = field(default_factory=dict)  # by batch, for those sent again
+
+
+class _BatchRows:
+    """The rows of one batch, added as they arrive, sent as one table and then taken piece by piece for the ledger."""
+
+    def __init__(self):
+        self.held: list[pa.RecordBatch] = []
+        self.rest = None
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        self.held.append(rows)
+
+    def table(self) -> pa.Table:
+        self.pieces = iter(self.held)
+        return pa.Table.from_batches(self.held)
+
+    def take(self, n: int) -> Iterator[pa.RecordBatch]:
+        """The next ``n`` rows."""
+        while n:
+            if not self.rest:
+                self.rest = next(self.pieces)
+            part = self.rest.slice(0, n)
+            self.rest = self.rest.slice(part.num_rows)
+            n -= part.num_rows
+            yield part
 
 
 def _text(value) -> str | None:
     return None if value is None else str(value)
 
 
-def _parse_results(results, n: int) -> list[tuple[str | None, str | None]]:
-    """(status, error) per record; a reply of the wrong shape or length is an error of the whole call."""
+def _parse_results(results, n: int) -> tuple[pa.Array, pa.Array]:
+    """Status and error of each record; a reply of the wrong shape or length is an error of the whole call."""
     results = list(results)
     if len(results) != n:
         raise ValueError(f"target returned {len(results)} results for {n} records")
-    parsed = []
     for r in results:
         if not isinstance(r, Mapping):
             raise ValueError(f"target returned a result that is not a record: {r!r}")
-        parsed.append((_text(r.get("status")), _text(r.get("error"))))
-    return parsed
+    return tuple(pa.array((_text(r.get(name)) for r in results), pa.string(), size=n) for name in ("status", "error"))
 
 
 def _call_with_retry(plan: _Plan, batch_id: int, records: pa.Table):
-    """Returns (attempts, [(status, error)] or None, error text or None)."""
+    """Returns (attempts, (statuses, errors) or None, error text or None)."""
     error = None
-    for attempt in range(1, plan.max_attempts + 1):
+    first = plan.calls_made.get(batch_id, 0) + 1
+    last = first if plan.retry_later else plan.max_attempts
+    for attempt in range(first, last + 1):
         try:
             return attempt, _parse_results(plan.send(batch_id, attempt, records), records.num_rows), None
         except Exception as exc:  # any failure of the call counts, as with a lost connection
             error = str(exc) or type(exc).__name__
-            if attempt < plan.max_attempts and plan.retry_delay > 0:
+            if attempt < last and plan.retry_delay > 0:
                 time.sleep(plan.retry_delay)
-    return plan.max_attempts, None, error
+    return last, None, error
 
 
 def call_key(records: pa.Table) -> str:
@@ -131,24 +164,26 @@ def call_key(records: pa.Table) -> str:
 
 
 def _with_call_key(plan: _Plan, rows: pa.Table) -> pa.Table:
-    digest = hashlib.sha256(repr((plan.run, [rows.column(k).to_pylist() for k in plan.keys])).encode())
+    digest = hashlib.sha256(plan.run.encode())
+    for key in plan.keys:
+        digest.update(b"\n")
+        for chunk in rows.column(key).chunks:
+            digest.update("".join(f"{value!r}," for value in chunk.to_pylist()).encode())
     return rows.replace_schema_metadata({**(rows.schema.metadata or {}), b"call_key": digest.hexdigest().encode()})
 
 
-def _ledger_batch(plan: _Plan, rows: pa.Table, attempts: int, results, error) -> pa.RecordBatch:
-    n = rows.num_rows
+def _ledger_batches(plan: _Plan, pieces: Iterator[pa.RecordBatch], attempts: int, results, error, again: bool = False):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if results is None:
-        status = pa.array([None] * n, pa.string())
-        errors = pa.array([error] * n, pa.string())
-    else:
-        status = pa.array([s for s, _ in results], pa.string())
-        errors = pa.array([e for _, e in results], pa.string())
-    cols = [rows.column(name).combine_chunks() for name in plan.out_names]
-    cols += [pa.array([attempts] * n, pa.int32()), status, errors, pa.array([now] * n, pa.timestamp("us")),
-             pa.array([results is None] * n, pa.bool_())]
-    names = list(plan.out_names) + [f.name for f in RESULT_FIELDS]
-    return pa.RecordBatch.from_arrays(cols, names=names)
+    names = [*plan.out_names, *(f.name for f in RESULT_FIELDS), SEND_AGAIN]
+    done = 0
+    for rows in pieces:
+        n = rows.num_rows
+        status, errors = (pa.nulls(n, pa.string()), pa.repeat(error, n)) if results is None else (r.slice(done, n) for r in results)
+        done += n
+        cols = [rows.column(name) for name in plan.out_names]
+        cols += [pa.repeat(pa.scalar(attempts, pa.int32()), n), status, errors, pa.repeat(pa.scalar(now, pa.timestamp("us")), n),
+                 pa.repeat(results is None, n), pa.repeat(again, n)]
+        yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
 def _outcomes(plan: _Plan, batch_id: int, rows: pa.Table, earlier: int = 0):
@@ -171,17 +206,18 @@ def _outcomes(plan: _Plan, batch_id: int, rows: pa.Table, earlier: int = 0):
 
 def _sender(plan: _Plan):
     def run(batches):
-        pending: list[pa.RecordBatch] = []
+        pending = None
         current = None
         stopped = False
 
         def flush():
             nonlocal stopped
-            if not pending or stopped:
+            if pending is None or stopped:
                 return
-            for rows, attempts, results, error in _outcomes(plan, int(current), pa.Table.from_batches(pending)):
+            for rows, attempts, results, error in _outcomes(plan, int(current), pending.table()):
+                again = results is None and attempts < plan.max_attempts
                 stopped = stopped or (results is None and plan.stop_on_failure)
-                yield _ledger_batch(plan, rows, attempts, results, error)
+                yield from _ledger_batches(plan, pending.take(1 if again else rows.num_rows), attempts, results, error, again)
                 if stopped:
                     return
 
@@ -193,11 +229,11 @@ def _sender(plan: _Plan):
             for start, end in zip(bounds[:-1], bounds[1:]):
                 if ids[start] != current:
                     yield from flush()
-                    pending = []
+                    pending = _BatchRows()
                     current = ids[start]
                     if stopped:
                         break
-                pending.append(rb.slice(start, end - start))
+                pending.add(rb.slice(start, end - start))
         yield from flush()
 
     return run
@@ -227,12 +263,15 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     spark = rows.sparkSession
     out_names = tuple(dict.fromkeys([*keys, *keep, batch_col, record]))
     needed = list(dict.fromkeys([*out_names, *order, *([halve_by] if halve_by else [])]))
+    step = commit_batches * max_parallel
     prepared = new_output_path(spark, "prepared_rows")
-    rows.where(F.col(batch_col).isNotNull()).select(*needed).write.parquet(prepared)
-    staged = spark.read.parquet(prepared)
+    ranged = rows.where(F.col(batch_col).isNotNull()).select(*needed, F.floor(F.col(batch_col) / step).cast("int").alias("commit_range"))
+    ranged.write.partitionBy("commit_range").parquet(prepared)
+    staged = spark.read.schema(ranged.schema).parquet(prepared)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
     run = f"{journal.feed}:{journal.run_seq}:{journal.path}" if journal else uuid.uuid4().hex
-    plan = _Plan(send, run, tuple(keys), batch_col, out_names, max_attempts, retry_delay, stop_on_failure, halve_by)
+    plan = _Plan(send, run, tuple(keys), batch_col, out_names, max_attempts, retry_delay, stop_on_failure, halve_by,
+                 retry_later=max_parallel > 1 and retry_delay > 0 and not stop_on_failure and not halve_by)
     # Ship the task code with the job, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     path = journal.path if journal else ledger_path or new_output_path(spark, "ledger")
@@ -245,20 +284,33 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
         results = _run_results(spark, journal)
         return staged.select(*out_names).join(results, staged[journal.key].cast("long") == results["__key"]).drop("__key")
 
-    first, last = staged.agg(F.min(batch_col), F.max(batch_col)).first()
-    step = commit_batches * max_parallel
-    for begin in range(first, last + 1, step) if first is not None else ():
-        part = staged.where(F.col(batch_col).between(begin, begin + step - 1))
+    ranges = sorted(r[0] for r in staged.select("commit_range").distinct().collect())
+    waiting: dict[int, tuple[int, float]] = {}  # batches to send again: calls made, and when the next is due
+    while ranges or waiting:
+        if not ranges:
+            time.sleep(max(0.0, max(due for _, due in waiting.values()) - time.monotonic()))
+        now = time.monotonic()
+        again = {b: calls for b, (calls, due) in waiting.items() if due <= now or not ranges}
+        fresh, ranges = ranges[:1], ranges[1:]
+        part = staged.where(F.col("commit_range").isin([*fresh, *{b // step for b in again}])).where(
+            F.col("commit_range").isin(fresh) | F.col(batch_col).isin(list(again)))
         dealt = part.repartitionById(max_parallel, F.pmod(F.col(batch_col), F.lit(max_parallel)).cast("int"))
         seen = Observation()
-        sent = (dealt.sortWithinPartitions(batch_col, *order).mapInArrow(_sender(plan), schema)
-                .observe(seen, F.min(F.when(F.col("call_failed"), F.col(batch_col))).alias("failed")))
+        sent = (dealt.sortWithinPartitions(batch_col, *order)
+                .mapInArrow(_sender(replace(plan, calls_made=again)), T.StructType([*schema, T.StructField(SEND_AGAIN, T.BooleanType())]))
+                .observe(seen, F.min(F.when(F.col("call_failed"), F.col(batch_col))).alias("failed"),
+                         F.array_join(F.collect_set(F.when(F.col(SEND_AGAIN), F.col(batch_col).cast("string"))), ",").alias("again"))
+                .where(~F.col(SEND_AGAIN)).drop(SEND_AGAIN))
         if journal:
             sent = to_stored_ledger(sent, journal.feed, journal.run_seq, journal.key, batch_col)
         sent.write.mode("append").parquet(path)
         failed = seen.get["failed"] if stop_on_failure else None
         if failed is not None:
             raise DeliveryFailed(f"batch {failed} failed; the run stopped after writing the ledger to {path}", written(), path)
+        if plan.retry_later:
+            due = time.monotonic() + retry_delay
+            waiting = {b: w for b, w in waiting.items() if b not in again}
+            waiting |= {int(b): (again.get(int(b), 0) + 1, due) for b in seen.get["again"].split(",") if b}
     return written()
 
 

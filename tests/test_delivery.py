@@ -304,3 +304,29 @@ def test_a_stop_on_failure_ends_the_halving_too(spark):
     with pytest.raises(DeliveryFailed) as info:
         deliver(rows(spark, 150), RefuseLines({1}), halve_by="line_no", stop_on_failure=True)
     assert sorted((r.line_no, r.status) for r in info.value.ledger.collect()) == [(0, "created"), (1, None)]
+
+
+class FailsTwice(MarkingTarget):
+    """Made-up target for the tests: notes the time of each call, and fails the first two for every batch."""
+
+    def __call__(self, batch_id, attempt, records):
+        import os
+        import time
+
+        with open(os.path.join(self.folder, f"{batch_id}-{attempt}"), "x") as f:
+            f.write(str(time.time()))
+        if attempt < 3:
+            raise RuntimeError("busy")
+        return [{"status": "created"}] * records.num_rows
+
+
+def test_other_batches_are_sent_while_one_waits_for_its_next_attempt(spark, scratch):
+    import os
+
+    got = deliver(rows(spark, 200, 10), FailsTwice(scratch), max_parallel=2, max_attempts=3, retry_delay=1.0, commit_batches=5).collect()
+    assert sorted((r.line_no, r.attempts, r.status) for r in got) == [(i, 3, "created") for i in range(200)]
+    at = {tuple(map(int, name.split("-"))): float(open(os.path.join(scratch, name)).read()) for name in os.listdir(scratch)}
+    assert len(at) == 60
+    assert all(at[b, n + 1] - at[b, n] >= 1.0 for b in range(20) for n in (1, 2))
+    for part in (range(10), range(10, 20)):
+        assert max(at[b, 1] for b in part) < min(at[b, 2] for b in part)
