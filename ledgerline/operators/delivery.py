@@ -5,7 +5,8 @@ function, from Spark tasks:
 
 * The rows of one batch are brought together by a hash shuffle on the batch
   id and streamed to the task in (batch, order) order as Arrow record batches,
-  so no batch is packed into a single row.
+  so no batch is packed into a single row. A batch too large to hold in memory waits in a
+  file of the task, which ``send`` gets as a memory-mapped table.
 * The prepared rows are written once, in a folder for each range. Ranges of batches are then sent one after
   the other, and each range's results are committed to the ledger before the next
   range begins. A lost executor resends at most the batches of one range, and a
@@ -35,6 +36,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
+import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -68,6 +71,9 @@ RESULT_FIELDS = (
 # Marks the one row that a sender returns for a batch that is to be sent again; it never reaches the ledger.
 SEND_AGAIN = "__send_again"
 
+# A batch with more bytes than this is kept in a file while it is sent.
+HELD_BYTES = 64 << 20
+
 
 class DeliveryFailed(RuntimeError):
     """A batch failed in a run that stops on failure. The ledger was written before this was raised."""
@@ -108,14 +114,35 @@ class _BatchRows:
 
     def __init__(self):
         self.held: list[pa.RecordBatch] = []
-        self.rest = None
+        self.size = 0
+        self.file = self.writer = self.rest = None
 
     def add(self, rows: pa.RecordBatch) -> None:
+        self.size += rows.nbytes
         self.held.append(rows)
+        if self.size <= HELD_BYTES:
+            return
+        if self.file is None:
+            folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+            self.file = tempfile.NamedTemporaryFile(dir=folder or None, prefix="batch-", suffix=".arrow")
+            self.writer = pa.ipc.new_file(self.file.name, rows.schema)
+        for part in self.held:
+            self.writer.write_batch(part)
+        self.held = []
 
     def table(self) -> pa.Table:
-        self.pieces = iter(self.held)
-        return pa.Table.from_batches(self.held)
+        if self.file is None:
+            self.pieces = iter(self.held)
+            return pa.Table.from_batches(self.held)
+        self.writer.close()
+        self.pieces = self._stored()
+        return pa.ipc.open_file(pa.memory_map(self.file.name)).read_all()
+
+    def _stored(self) -> Iterator[pa.RecordBatch]:
+        with pa.OSFile(self.file.name) as source:
+            reader = pa.ipc.open_file(source)
+            for i in range(reader.num_record_batches):
+                yield reader.get_batch(i)
 
     def take(self, n: int) -> Iterator[pa.RecordBatch]:
         """The next ``n`` rows."""
@@ -127,6 +154,10 @@ class _BatchRows:
             n -= part.num_rows
             yield part
 
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+
 
 def _text(value) -> str | None:
     return None if value is None else str(value)
@@ -214,12 +245,15 @@ def _sender(plan: _Plan):
             nonlocal stopped
             if pending is None or stopped:
                 return
-            for rows, attempts, results, error in _outcomes(plan, int(current), pending.table()):
-                again = results is None and attempts < plan.max_attempts
-                stopped = stopped or (results is None and plan.stop_on_failure)
-                yield from _ledger_batches(plan, pending.take(1 if again else rows.num_rows), attempts, results, error, again)
-                if stopped:
-                    return
+            try:
+                for rows, attempts, results, error in _outcomes(plan, int(current), pending.table()):
+                    again = results is None and attempts < plan.max_attempts
+                    stopped = stopped or (results is None and plan.stop_on_failure)
+                    yield from _ledger_batches(plan, pending.take(1 if again else rows.num_rows), attempts, results, error, again)
+                    if stopped:
+                        return
+            finally:
+                pending.close()
 
         for rb in batches:
             if stopped or rb.num_rows == 0:

@@ -330,3 +330,31 @@ def test_other_batches_are_sent_while_one_waits_for_its_next_attempt(spark, scra
     assert all(at[b, n + 1] - at[b, n] >= 1.0 for b in range(20) for n in (1, 2))
     for part in (range(10), range(10, 20)):
         assert max(at[b, 1] for b in part) < min(at[b, 2] for b in part)
+
+
+class MemoryHeld:
+    """Made-up target for the tests: answers with the megabytes that its process holds in Arrow tables."""
+
+    def __call__(self, batch_id, attempt, records):
+        import pyarrow as pa
+
+        return [{"status": str(pa.total_allocated_bytes() >> 20)}] * records.num_rows
+
+
+def test_a_large_batch_is_not_held_in_memory(spark, monkeypatch):
+    from ledgerline.operators import delivery
+
+    monkeypatch.setattr(delivery, "HELD_BYTES", 1 << 20, raising=False)
+    big = rows(spark, 60000, 60000).withColumn("record", F.create_map(F.lit("k"), F.repeat(F.col("line_no").cast("string"), 100)))
+    got = deliver(big, MemoryHeld())
+    assert got.where(F.col("record")["k"] == F.repeat(F.col("line_no").cast("string"), 100)).count() == 60000  # about 29 MB
+    assert max(int(r.status) for r in got.select("status").distinct().collect()) < 15
+
+
+def test_a_large_batch_is_halved_like_a_small_one(spark, monkeypatch):
+    from ledgerline.operators import delivery
+
+    expected = deliver(rows(spark, 105), RefuseLines({0, 104}), halve_by="line_no").drop("logged_at").collect()
+    monkeypatch.setattr(delivery, "HELD_BYTES", 1, raising=False)
+    got = deliver(rows(spark, 105), RefuseLines({0, 104}), halve_by="line_no").drop("logged_at").collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
