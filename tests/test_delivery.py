@@ -332,6 +332,19 @@ def test_other_batches_are_sent_while_one_waits_for_its_next_attempt(spark, scra
         assert max(at[b, 1] for b in part) < min(at[b, 2] for b in part)
 
 
+@pytest.mark.parametrize("held_bytes", [64 << 20, 1])
+def test_a_sender_keeps_failed_batches_until_they_are_settled(spark, monkeypatch, held_bytes):
+    from ledgerline.operators import delivery
+
+    monkeypatch.setattr(delivery, "HELD_BYTES", held_bytes)
+    ledger = deliver(rows(spark, 1000), FlakyTarget(always={4}, first_n={0: 2, 3: 1}), max_parallel=2, max_attempts=3, retry_delay=0.5)
+    got = ledger.withColumn("file", F.input_file_name()).collect()
+    assert len(got) == 1000 and all(r.record == {"k": str(r.line_no)} for r in got)
+    assert {(r.batch_id, r.attempts, r.status) for r in got} == {
+        (b, {0: 3, 3: 2, 4: 3}.get(b, 1), None if b == 4 else "created") for b in range(10)}
+    assert len({r.file for r in got}) == 2  # one file for each sender: the rows were not read and dealt out again
+
+
 class MemoryHeld:
     """Made-up target for the tests: answers with the megabytes that its process holds in Arrow tables."""
 
