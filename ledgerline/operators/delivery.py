@@ -40,7 +40,7 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import sys
@@ -49,7 +49,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -306,6 +306,11 @@ def _sender(plan: _Plan):
     return run
 
 
+def _one_of(column: str, ids: Collection[int]) -> Column:
+    """``column`` is one of ``ids``, as one expression: a range may send hundreds of batches again, and a column object for each takes long."""
+    return F.expr(f"`{column}` IN ({', '.join(map(str, sorted(ids)))})") if ids else F.lit(False)
+
+
 def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",), order: Sequence[str] = ("line_no",),
             record: str = "record", batch_col: str = "batch_id", keep: Sequence[str] = (), max_parallel: int = 1,
             max_attempts: int = 1, retry_delay: float = 0.0, stop_on_failure: bool = False,
@@ -333,7 +338,9 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     step = commit_batches * max_parallel
     prepared = new_output_path(spark, "prepared_rows")
     ranged = rows.where(F.col(batch_col).isNotNull()).select(*needed, F.floor(F.col(batch_col) / step).cast("int").alias("commit_range"))
-    ranged.write.partitionBy("commit_range").parquet(prepared)
+    found = Observation()
+    ranged.observe(found, F.array_join(F.collect_set("commit_range"), ",").alias("ranges")).write.partitionBy("commit_range").parquet(prepared)
+    ranges = sorted(int(r) for r in found.get["ranges"].split(",") if r)
     staged = spark.read.schema(ranged.schema).parquet(prepared)
     schema = T.StructType([staged.schema[n] for n in out_names] + list(RESULT_FIELDS))
     run = f"{journal.feed}:{journal.run_seq}:{journal.path}" if journal else uuid.uuid4().hex
@@ -343,7 +350,7 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     path = journal.path if journal else ledger_path or new_output_path(spark, "ledger")
     if not journal:
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(path)
 
     def written() -> DataFrame:
         if not journal:
@@ -351,14 +358,13 @@ def deliver(rows: DataFrame, send: Send, *, keys: Sequence[str] = ("line_no",),
         results = _run_results(spark, journal)
         return staged.select(*out_names).join(results, staged[journal.key].cast("long") == results["__key"]).drop("__key")
 
-    ranges = sorted(r[0] for r in staged.select("commit_range").distinct().collect())
     waiting: dict[int, tuple[int, float]] = {}  # batches to send again: calls made, and when the next is due
     for fresh in ranges:
         last = fresh == ranges[-1]
         now = time.monotonic()
         again = {b: (calls, max(0.0, due - now)) for b, (calls, due) in waiting.items() if due <= now or last}
-        part = staged.where(F.col("commit_range").isin([fresh, *{b // step for b in again}])).where(
-            (F.col("commit_range") == fresh) | F.col(batch_col).isin(list(again)))
+        part = staged.where(_one_of("commit_range", {fresh, *(b // step for b in again)})).where(
+            _one_of("commit_range", {fresh}) | _one_of(batch_col, again))
         dealt = part.repartitionById(max_parallel, F.pmod(F.col(batch_col), F.lit(max_parallel)).cast("int"))
         seen = Observation()
         sent = (dealt.sortWithinPartitions(batch_col, *order)

@@ -76,3 +76,17 @@ def assert_same(spark_df, con, sql, columns=None):
         only_want = [r for r in want if r not in gs][:5]
         raise AssertionError(
             f"rows differ: spark {len(got)} vs sql {len(want)}\nonly in spark: {only_got}\nonly in sql: {only_want}")
+
+
+def jobs_of(spark, run) -> int:
+    """The number of Spark jobs that ``run()`` starts."""
+    import uuid
+
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -371,3 +371,9 @@ def test_a_large_batch_is_halved_like_a_small_one(spark, monkeypatch):
     monkeypatch.setattr(delivery, "HELD_BYTES", 1, raising=False)
     got = deliver(rows(spark, 105), RefuseLines({0, 104}), halve_by="line_no").drop("logged_at").collect()
     assert sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def test_a_run_takes_no_jobs_to_find_its_ranges(spark):
+    from compare import jobs_of
+
+    assert jobs_of(spark, lambda: deliver(rows(spark), FlakyTarget())) <= 4  # rows prepared, ledger begun, batches dealt out, batches sent
