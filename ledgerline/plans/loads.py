@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -444,9 +446,10 @@ def resend_failed_rows(spark: SparkSession, root: str, send: Send, ledger_path:
 def union_ledgers(spark: SparkSession, root: str, send: Send) -> DataFrame:
     """The stored ledger with a new sale-order run appended, every row kept."""
     stored = table(spark, root, "load_result")
-    run_seq = next_run_seq(stored, "sale_order")
-    new = to_stored_ledger(sale_order_ledger(spark, root, send), "sale_order", run_seq)
-    return stored.unionByName(new)
+    with ThreadPoolExecutor(1) as beside:  # the run's number is found while the orders are sent
+        run_seq = beside.submit(inheritable_thread_target(spark)(next_run_seq), stored, "sale_order")
+        ledger = sale_order_ledger(spark, root, send)
+    return stored.unionByName(to_stored_ledger(ledger, "sale_order", run_seq.result()))
 
 
 # ---------------------------------------------------------------- sizing loads before they run

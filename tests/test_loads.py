@@ -198,3 +198,25 @@ def test_nothing_is_sent_for_leads_that_were_refused(spark, odd_dir, scratch):
     assert counts.pop(("lead_client", "failed")) == spark.read.parquet(f"{odd_dir}/lead_client.parquet").count()
     assert {outcome for _, outcome in counts} == {"held", "orphan"}
     assert {r.feed for r in spark.read.parquet(path).select("feed").distinct().collect()} == {"lead_client"}
+
+
+def test_the_number_of_a_run_is_found_while_it_is_sent(spark, sf0001, monkeypatch):
+    import threading
+
+    from ledgerline.plans import loads
+
+    sending, find, load = threading.Event(), loads.next_run_seq, loads.sale_order_ledger
+
+    def find_later(stored, feed):
+        assert sending.wait(60)
+        return find(stored, feed)
+
+    def load_now(*args):
+        sending.set()
+        return load(*args, retry_delay=0.0)
+
+    monkeypatch.setattr(loads, "next_run_seq", find_later)
+    monkeypatch.setattr(loads, "sale_order_ledger", load_now)
+    stored = spark.read.parquet(f"{sf0001}/load_result.parquet")
+    got = loads.union_ledgers(spark, sf0001, lambda batch_id, attempt, records: [{"status": "created"}] * records.num_rows)
+    assert got.where(f"feed = 'sale_order' AND run_seq = {find(stored, 'sale_order')}").count() == spark.read.parquet(f"{sf0001}/sale_order.parquet").count()
