@@ -321,8 +321,10 @@ def load_properties(spark: SparkSession, root: str, send: Send, size: int = FEED
                     start: int = FEEDS["properties"].start, **overrides) -> DataFrame:
     """Live properties from the export, from position ``start`` in batches of ``size``, five calls in flight, with retry."""
     spec = replace(FEEDS["properties"], batch_size=size, start=start)
-    validate_source_keys(spark, root)
-    core = export_order(property_core(spark, root))
+    with ThreadPoolExecutor(1) as beside:  # the keys are checked while the export is built; nothing is sent before both are done
+        checked = beside.submit(inheritable_thread_target(spark)(validate_source_keys), spark, root)
+        core = export_order(property_core(spark, root))
+        checked.result()
     cols = [c for c in core.columns if c != "export_pos"]
     rows = records(batch_by_rows(core, spec.batch_size, spec.start, pos="export_pos"), cols, spec.cell)
     ledger = send_rows(rows, send, spec, keys=("client_id",), keep=("export_pos",), order=("export_pos",), **overrides)

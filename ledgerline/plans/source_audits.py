@@ -130,11 +130,14 @@ class SourceKeyError(ValueError):
 
 def validate_source_keys(spark: SparkSession, root: str, keys: Sequence[tuple[str, str]] = SOURCE_KEYS) -> None:
     """Raise ``SourceKeyError`` when any of the key columns (table, column) has null or repeated values."""
-    reports = reduce(DataFrame.unionByName, [key_report(table(spark, root, t).select(c), t, c) for t, c in keys])
-    bad = reports.where((F.col("n_null_keys") > 0) | (F.col("n_repeated_keys") > 0)).collect()
+    # All tables are counted together: one grouping by key and one small sum, however many tables there are.
+    values = reduce(DataFrame.union, [table(spark, root, t).select(F.lit(i).alias("i"), F.col(c).cast("string").alias("key"))
+                                      for i, (t, c) in enumerate(keys)])
+    per_key = values.groupBy("i", "key").agg(F.count(F.lit(1)).alias("n"))
+    bad = per_key.where(F.col("key").isNull() | (F.col("n") > 1)).groupBy("i").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("nulls"), F.count("key").alias("repeated")).collect()
     if bad:
-        detail = "; ".join(f"{r.table_name}.{r.column_name}: {r.n_null_keys} null, {r.n_repeated_keys} repeated"
-                           for r in bad)
+        detail = "; ".join(f"{'.'.join(keys[r.i])}: {r.nulls} null, {r.repeated} repeated" for r in sorted(bad))
         raise SourceKeyError(f"source keys are not usable: {detail}")
 
 

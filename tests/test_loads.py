@@ -200,6 +200,14 @@ def test_nothing_is_sent_for_leads_that_were_refused(spark, odd_dir, scratch):
     assert {r.feed for r in spark.read.parquet(path).select("feed").distinct().collect()} == {"lead_client"}
 
 
+def test_source_keys_are_checked_in_few_jobs(spark, sf0001):
+    from compare import jobs_of
+
+    from ledgerline.plans.source_audits import validate_source_keys
+
+    assert jobs_of(spark, lambda: validate_source_keys(spark, sf0001)) <= 8  # four tables opened, then one grouping and one sum
+
+
 def test_the_number_of_a_run_is_found_while_it_is_sent(spark, sf0001, monkeypatch):
     import threading
 
